@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import os
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxpulse.operators import cleaning
 from rxpulse.sources.tables import RawTables
+from rxpulse.storage import ensure_checkpoint_dir, materialize, run_dir, shared_dir
+
+__all__ = ["CleanTables", "ensure_checkpoint_dir", "materialize", "run_dir", "shared_dir"]
 
 
 class CleanTables:
@@ -48,45 +49,3 @@ class CleanTables:
     @cached_property
     def promotion_campaigns(self) -> DataFrame:
         return cleaning.clean_promotions(self.raw.promotion_campaigns)
-
-
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
-
-    A local-mode session without the setting gets a fresh folder under the
-    system temp folder; on a cluster the setting is required, because a
-    machine-local folder is not visible to other executors.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    import tempfile
-
-    local = tempfile.mkdtemp(prefix="rxpulse-")
-    spark.sparkContext.setCheckpointDir(local)
-    return local
-
-
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A new output folder for one run of ``job`` inside the shared folder."""
-    return os.path.join(shared_dir(spark), "rxpulse", job, uuid.uuid4().hex)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure RDD/Dataset checkpoints (used to cut iterative lineage) have a home."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "rxpulse", "checkpoints"))
-    return spark.sparkContext.getCheckpointDir()
-
-
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` and return a DataFrame reading it back.
-
-    This cuts lineage durably: downstream stages re-read files from shared
-    storage rather than recomputing (or losing) cached blocks.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -6,9 +6,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxpulse.operators import cleaning, kpis
+from rxpulse.operators import cleaning, executive, features, kpis, measures, quality, reps
 from rxpulse.plans.context import CleanTables
+from rxpulse.schemas import BASE_TABLES
 from rxpulse.sources.tables import RawTables
+from rxpulse.storage import materialize, run_dir
 
 # Cleaning
 
@@ -105,3 +107,194 @@ def channel_roi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.campaign_efficiency(CleanTables(spark, data_dir).promotion_campaigns)
+
+
+# Executive, territory and promotion KPI tables
+
+
+def average_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return executive.average_growth(CleanTables(spark, data_dir).pharma_sales)
+
+
+def territory_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    return executive.territory_kpis(t.pharma_sales, t.territories)
+
+
+def promotion_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return executive.promotion_kpis(CleanTables(spark, data_dir).promotion_campaigns)
+
+
+# Dashboard measures
+
+
+def sales_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.sales_measures(CleanTables(spark, data_dir).pharma_sales)
+
+
+def revenue_mom(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.revenue_mom(CleanTables(spark, data_dir).pharma_sales)
+
+
+def brand_share_measure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.brand_share_measure(CleanTables(spark, data_dir).pharma_sales)
+
+
+def territory_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    return measures.territory_measures(t.territories, t.hcp_master, t.prescriptions, t.rep_activity)
+
+
+def activity_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.activity_measures(CleanTables(spark, data_dir).rep_activity)
+
+
+def sample_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.sample_measures(CleanTables(spark, data_dir).rep_activity)
+
+
+def coverage_measure(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    return measures.coverage_measure(t.rep_activity, t.hcp_master)
+
+
+def promotion_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.promotion_measures(CleanTables(spark, data_dir).promotion_campaigns)
+
+
+# Data quality and profiling
+
+
+def _cleaned(t: CleanTables, names) -> dict[str, DataFrame]:
+    return {n: getattr(t, n) for n in names}
+
+
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    names = list(BASE_TABLES) + ["drug_label_pages", "atc_sales_wide"]
+    return quality.table_counts({n: getattr(raw, n) for n in names if raw.exists(n)})
+
+
+def orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    return quality.orphan_counts(_cleaned(t, BASE_TABLES))
+
+
+def validate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    tables = _cleaned(t, BASE_TABLES)
+    counts = quality.table_counts(tables)
+    counts.write.mode("overwrite").parquet(run_dir(spark, "validate_warehouse") + "/table_counts")
+    return quality.orphan_keys(tables)
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return quality.constraint_violations({n: getattr(raw, n) for n in BASE_TABLES})
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.value_counts(_cleaned(CleanTables(spark, data_dir), BASE_TABLES))
+
+
+def date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    return quality.date_ranges(t.pharma_sales, t.prescriptions, t.rep_activity)
+
+
+def territory_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    return quality.territory_headcount(t.hcp_master, t.rep_activity)
+
+
+def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.revenue_by_month(CleanTables(spark, data_dir).pharma_sales)
+
+
+def revenue_by_territory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.revenue_by_territory(CleanTables(spark, data_dir).pharma_sales)
+
+
+def price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.price_ranges(CleanTables(spark, data_dir).pharma_sales)
+
+
+def rep_variation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.rep_variation(CleanTables(spark, data_dir).rep_activity)
+
+
+def hcp_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    return quality.hcp_penetration(t.rep_activity, t.hcp_master)
+
+
+def campaign_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = quality.campaign_outcomes(CleanTables(spark, data_dir).promotion_campaigns)
+    quality.campaign_status_counts(out).write.mode("overwrite").parquet(
+        run_dir(spark, "campaign_outcomes") + "/status_counts"
+    )
+    return out
+
+
+# Features
+
+
+def monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.monthly_demand(CleanTables(spark, data_dir).pharma_sales)
+
+
+def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.date_dimension(CleanTables(spark, data_dir).pharma_sales)
+
+
+def build_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = features.demand_features(CleanTables(spark, data_dir).pharma_sales)
+    return materialize(out, run_dir(spark, "build_demand_features") + "/demand_features")
+
+
+def demand_features_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.demand_features(CleanTables(spark, data_dir).pharma_sales, leak_free=True)
+
+
+def build_hcp_rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    out = features.rfm_features(t.prescriptions, t.hcp_master)
+    return materialize(out, run_dir(spark, "build_hcp_rfm_features") + "/hcp_rfm_features")
+
+
+def build_rep_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    out = features.rep_features(t.rep_activity, t.prescriptions, t.hcp_master)
+    return materialize(out, run_dir(spark, "build_rep_features") + "/rep_features")
+
+
+# Rep scoring
+
+
+def _scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    return reps.score_reps(features.rep_features(t.rep_activity, t.prescriptions, t.hcp_master))
+
+
+def score_sales_reps(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_dir(spark, "score_sales_reps")
+    card = materialize(_scorecard(spark, data_dir), out + "/rep_scorecard")
+    reps.top_vs_bottom(card).write.mode("overwrite").parquet(out + "/top_vs_bottom")
+    reps.rep_summary(card).write.mode("overwrite").parquet(out + "/rep_summary")
+    return card
+
+
+def top_vs_bottom(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reps.top_vs_bottom(_scorecard(spark, data_dir))
+
+
+def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reps.score_histogram(_scorecard(spark, data_dir))
+
+
+def rep_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reps.rep_leaderboard(_scorecard(spark, data_dir))
+
+
+def rep_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reps.rep_summary(_scorecard(spark, data_dir))
