@@ -6,7 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxpulse.operators import cleaning, executive, features, kpis, measures, quality, reps
+from rxpulse.operators import cleaning, executive, features, kpis, measures, quality, reps, segmentation
+from rxpulse.plans import models
 from rxpulse.plans.context import CleanTables
 from rxpulse.schemas import BASE_TABLES
 from rxpulse.sources.tables import RawTables
@@ -298,3 +299,58 @@ def rep_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rep_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reps.rep_summary(_scorecard(spark, data_dir))
+
+
+# Segmentation
+
+
+def segment_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = models.run_segmentation(spark, data_dir)
+    return run.hcp_segments.select("hcp_id", "cluster", "segment")
+
+
+def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = models.run_segmentation(spark, data_dir)
+    return spark.read.parquet(run.out_dir + "/segment_summary")
+
+
+def segment_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.segment_measures(models.run_segmentation(spark, data_dir).hcp_segments)
+
+
+def segment_spotlight(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.segment_spotlight(models.run_segmentation(spark, data_dir).hcp_segments)
+
+
+def segment_rx_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    segments = models.run_segmentation(spark, data_dir).hcp_segments
+    return measures.segment_rx_drilldown(segments, CleanTables(spark, data_dir).prescriptions)
+
+
+def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = models.run_segmentation(spark, data_dir)
+    seg = run.segmentation
+    return segmentation.silhouette(seg.segments, segmentation.scaled_columns(seg.scaled))
+
+
+def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    rfm = materialize(features.rfm_features(t.prescriptions, t.hcp_master), run_dir(spark, "k_sweep") + "/rfm")
+    scaled = segmentation.standardize_features(rfm)
+    return materialize(segmentation.k_sweep(scaled), run_dir(spark, "k_sweep") + "/k_sweep")
+
+
+# Forecasting
+
+
+def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.run_forecast(spark, data_dir, "series").demand_forecasts
+
+
+def forecast_demand_time_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.run_forecast(spark, data_dir, "time").demand_forecasts
+
+
+def forecast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = models.run_forecast(spark, data_dir, "series")
+    return measures.forecast_measures(run.territory_forecasts, run.demand_forecasts)
