@@ -322,3 +322,48 @@ def campaign_outcomes(promos: DataFrame) -> DataFrame:
 
 def campaign_status_counts(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("status").agg(F.count(F.lit(1)).alias("campaigns"))
+
+
+def kpi_invariants(
+    target_penetration: DataFrame,
+    campaign_efficiency: DataFrame,
+    activity: DataFrame,
+    brand_share: DataFrame,
+    territory_kpis: DataFrame,
+    channel_roi: DataFrame,
+    campaign_lift: DataFrame,
+    segments: DataFrame,
+) -> DataFrame:
+    """The dashboard's sanity rules: (rule_name, observed, passed); a NULL observation fails."""
+
+    def one(df: DataFrame, name: str, observed, passes) -> DataFrame:
+        obs = df.agg(observed.cast("double").alias("observed"))
+        return obs.select(F.lit(name).alias("rule_name"), "observed", F.coalesce(passes(F.col("observed")), F.lit(False)).alias("passed"))
+
+    bs = brand_share.agg(F.sum("revenue_share_pct").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    ts = territory_kpis.agg(F.sum("revenue_contribution_pct").alias("_s"), F.count(F.lit(1)).alias("_n"))
+
+    def share_rule(df: DataFrame, name: str) -> DataFrame:
+        return df.select(
+            F.lit(name).alias("rule_name"),
+            F.col("_s").cast("double").alias("observed"),
+            F.coalesce(F.abs(F.col("_s") - 100) <= F.lit(0.005) * F.col("_n"), F.lit(False)).alias("passed"),
+        )
+
+    gap = channel_roi.agg(F.sum("incremental_revenue").alias("_a")).crossJoin(
+        campaign_lift.agg(F.sum("incremental_revenue").alias("_b"))
+    )
+    rules = [
+        one(target_penetration, "max_target_penetration_pct", F.max("target_penetration_pct"), lambda o: o <= 100),
+        one(campaign_efficiency, "max_reach_rate_pct", F.max("reach_rate_pct"), lambda o: o <= 100),
+        one(activity, "overall_avg_duration", F.avg("duration_minutes"), lambda o: (o >= 10) & (o <= 90)),
+        share_rule(bs, "brand_share_total"),
+        share_rule(ts, "territory_share_total"),
+        gap.select(
+            F.lit("channel_increment_gap").alias("rule_name"),
+            (F.col("_a") - F.col("_b")).cast("double").alias("observed"),
+            F.coalesce(F.col("_a") - F.col("_b") == 0, F.lit(False)).alias("passed"),
+        ),
+        one(segments, "segment_count", F.countDistinct("segment"), lambda o: o == 5),
+    ]
+    return _union(rules)

@@ -6,8 +6,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxpulse.operators import cleaning, executive, features, kpis, measures, quality, reps, segmentation
-from rxpulse.plans import models
+from rxpulse.operators import cleaning, executive, features, kpis, measures, quality, reps, rollups, segmentation
+from rxpulse.plans import batch, models
+from rxpulse.sources import wide_sales
 from rxpulse.plans.context import CleanTables
 from rxpulse.schemas import BASE_TABLES
 from rxpulse.sources.tables import RawTables
@@ -354,3 +355,66 @@ def forecast_demand_time_holdout(spark: SparkSession, data_dir: str) -> DataFram
 def forecast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     run = models.run_forecast(spark, data_dir, "series")
     return measures.forecast_measures(run.territory_forecasts, run.demand_forecasts)
+
+
+# Sources
+
+
+def ingest_drug_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    ref = batch.drug_reference(spark, data_dir)
+    return materialize(ref, run_dir(spark, "ingest_drug_labels") + "/drug_reference")
+
+
+def unpivot_atc_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wide_sales.unpivot_sales(RawTables(spark, data_dir).atc_sales_wide)
+
+
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.load_warehouse(spark, data_dir, run_dir(spark, "load_warehouse"))
+
+
+def reconcile_loaded_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.reconcile_loaded_counts(spark, data_dir, run_dir(spark, "reconcile_loaded_counts"))
+
+
+def clean_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.clean_raw_tables(spark, data_dir, run_dir(spark, "clean_raw_tables"))
+
+
+def compute_kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.compute_kpi_tables(spark, CleanTables(spark, data_dir), run_dir(spark, "compute_kpi_tables"))
+
+
+def nightly_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.nightly_run(spark, data_dir)
+
+
+# Sketches and rollups
+
+
+def approx_hcps_touched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.approx_hcps_touched(CleanTables(spark, data_dir).rep_activity)
+
+
+def approx_unit_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.approx_unit_price_quantiles(CleanTables(spark, data_dir).pharma_sales)
+
+
+def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    return rollups.sales_rollup(t.pharma_sales, t.territories)
+
+
+def kpi_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    segments = models.run_segmentation(spark, data_dir).hcp_segments
+    return quality.kpi_invariants(
+        target_penetration=kpis.target_penetration(t.territories, t.rep_activity),
+        campaign_efficiency=kpis.campaign_efficiency(t.promotion_campaigns),
+        activity=t.rep_activity,
+        brand_share=kpis.brand_share(t.pharma_sales),
+        territory_kpis=executive.territory_kpis(t.pharma_sales, t.territories),
+        channel_roi=kpis.channel_roi(t.promotion_campaigns),
+        campaign_lift=kpis.campaign_lift(t.promotion_campaigns),
+        segments=segments,
+    )
