@@ -48,7 +48,7 @@ def monthly_demand(sales: DataFrame) -> DataFrame:
             F.coalesce(F.sum("units_sold"), F.lit(0)).cast("bigint").alias("units_sold"),
             F.sum("revenue").cast(MONEY).alias("revenue"),
             F.count("revenue").alias("n_transactions"),
-            F.avg(F.col("unit_price").cast("double")).alias("avg_unit_price"),
+            F.avg("unit_price").cast("double").alias("avg_unit_price"),
         )
     )
 
