@@ -127,7 +127,7 @@ def rfm_features(rx: DataFrame, hcps: DataFrame | None = None) -> DataFrame:
         F.min("prescription_date").alias("_first"),
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("total_value"), F.lit(0)).cast(MONEY).alias("monetary"),
-        F.round(F.avg(F.col("total_value").cast("double")), 2).alias("avg_rx_value"),
+        F.round(F.avg("total_value"), 2).cast("double").alias("avg_rx_value"),
         F.countDistinct("drug_name").alias("unique_drugs"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
     )
