@@ -62,7 +62,7 @@ def test_histogram_and_leaderboard(spark):
     hist = reps.score_histogram(card).collect()
     assert len(hist) == 20 and sum(r.rep_count for r in hist) == 5
     assert hist[-1].rep_count == 1 and hist[0].rep_count == 1 and hist[1].rep_count == 2
-    board = reps.rep_leaderboard(card, 3).collect()
+    board = reps.rep_leaderboard(reps.performance_tiers(card), 3).collect()
     assert [(r.position, r.rep_id) for r in board] == [(1, "R03"), (2, "R04"), (3, "R01")]
 
 
