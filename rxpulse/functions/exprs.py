@@ -8,7 +8,7 @@ zero divisor, divisor floored at one, and zero on a zero or missing divisor.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -76,19 +76,15 @@ def round_half_even(c: ColumnOrName, places: int) -> Column:
 
 
 def first_by_order(df: DataFrame, key: str | list[str], order: str = "line_no") -> DataFrame:
-    """Keep the row with the lowest ``order`` per key, columns and their order unchanged.
-
-    Written as ``min_by(struct(row), order)`` in a ``groupBy`` rather than a
-    ``row_number`` window: the aggregate combines map-side, so a key that holds
-    a large share of the rows is reduced before the shuffle instead of landing
-    whole in one task.  Rows tied on ``order`` are copies, so any of them is
-    the first.
+    """Keep the row with the lowest ``order`` per key, columns unchanged.
+
+    Written as ``row_number() = 1`` over a key-partitioned window.  Catalyst
+    turns this into a window group limit that also runs before the shuffle,
+    so each task forwards only its first row per key (a key holding a large
+    share of the rows is reduced map-side), and columns a consumer never uses
+    are pruned from the scan.  Rows tied on ``order`` are copies, so any of
+    them is the first.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    rest = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(
-        F.min_by(F.struct(*[F.col(c) for c in rest]), F.col(order)).alias("_first")
-    )
-    return picked.select(*[F.col(k) for k in keys], *[F.col("_first." + c).alias(c) for c in rest]).select(
-        *df.columns
-    )
+    w = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_last())
+    return df.withColumn("_first_rn", F.row_number().over(w)).where(F.col("_first_rn") == 1).drop("_first_rn")
