@@ -24,6 +24,7 @@ DERIVED = {
     "clean_promotion_campaigns": "clean_promotions",
     "rep_features": "build_rep_features",
     "rep_scorecard": "score_sales_reps",
+    "drug_reference": "ingest_drug_labels",
 }
 
 
