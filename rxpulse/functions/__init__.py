@@ -1,6 +1,7 @@
 """Column expressions shared by the operators."""
 
 from rxpulse.functions.exprs import (
+    attach_row,
     clip_between,
     clip_low,
     dec_ratio,
@@ -14,6 +15,7 @@ from rxpulse.functions.exprs import (
 )
 
 __all__ = [
+    "attach_row",
     "clip_between",
     "clip_low",
     "dec_ratio",

@@ -88,3 +88,17 @@ def first_by_order(df: DataFrame, key: str | list[str], order: str = "line_no")
     keys = [key] if isinstance(key, str) else list(key)
     w = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_last())
     return df.withColumn("_first_rn", F.row_number().over(w)).where(F.col("_first_rn") == 1).drop("_first_rn")
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate (totals, bounds, statistics) to every row of ``df``.
+
+    The one-row side is broadcast and matched on a constant key, so each task
+    reads it once; its size is one row by construction, whatever the data size.
+    """
+    key = "_attach_key"
+    return (
+        df.withColumn(key, F.lit(1))
+        .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
+        .drop(key)
+    )

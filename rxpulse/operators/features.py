@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxpulse.functions import div_floor1
+from rxpulse.functions import attach_row, div_floor1
 from rxpulse.operators.kpis import rx_by_territory
 
 MONEY = "decimal(38,2)"
@@ -73,15 +73,15 @@ def calendar_features(df: DataFrame, month_col: str = "year_month") -> DataFrame
 def encode_categories(df: DataFrame, cols: dict[str, str]) -> DataFrame:
     """``out = 0-based position of value among the sorted distinct values`` for each ``col: out``.
 
-    The distinct value lists are small (drugs, territories), so the code
-    tables are broadcast; they are still sorted with a partitionless window
-    only after reduction to distinct values.
+    The code tables hold one row per distinct value (drugs, territories), so
+    the partitionless window that numbers them sorts a short list; the join
+    back is left to adaptive execution, which broadcasts it when it is small.
     """
     for col, out in cols.items():
         codes = df.select(col).distinct().select(
             col, (F.row_number().over(Window.orderBy(F.col(col).asc())) - 1).cast("int").alias(out)
         )
-        df = df.join(F.broadcast(codes), df[col].eqNullSafe(codes[col]), "left").drop(codes[col])
+        df = df.join(codes, df[col].eqNullSafe(codes[col]), "left").drop(codes[col])
     return df
 
 
@@ -132,7 +132,7 @@ def rfm_features(rx: DataFrame, hcps: DataFrame | None = None) -> DataFrame:
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
     )
     ref = rx.agg(F.max("prescription_date").alias("_ref"))
-    out = per.crossJoin(F.broadcast(ref)).select(
+    out = attach_row(per, ref).select(
         "hcp_id",
         F.datediff("_ref", "_last").cast("int").alias("recency"),
         "frequency",

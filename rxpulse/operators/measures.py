@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxpulse.functions import div_or_zero
+from rxpulse.functions import attach_row, div_or_zero
 from rxpulse.operators.executive import monthly_revenue_calendar
 from rxpulse.operators.kpis import rx_by_territory
 
@@ -108,7 +108,7 @@ def segment_measures(segments: DataFrame) -> DataFrame:
         F.sum("monetary").alias("_m"),
     )
     total = segments.agg(F.sum("monetary").alias("_all"))
-    return per.crossJoin(F.broadcast(total)).select(
+    return attach_row(per, total).select(
         "segment",
         "hcp_count",
         "avg_frequency",
@@ -128,7 +128,7 @@ def segment_spotlight(segments: DataFrame) -> DataFrame:
         F.countDistinct("hcp_id").alias("_hcps"),
     )
     total = segments.agg(F.sum("monetary").alias("_all"))
-    return per.crossJoin(F.broadcast(total)).select(
+    return attach_row(per, total).select(
         "territory_id",
         "champions_count",
         "at_risk_count",

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxpulse.functions import div_or_null
+from rxpulse.functions import attach_row, div_or_null
 
 MONEY = "decimal(38,2)"
 
@@ -262,7 +262,7 @@ def revenue_by_territory(sales: DataFrame) -> DataFrame:
     """Revenue per non-NULL territory with its unrounded share of all such revenue."""
     per = sales.where(F.col("territory_id").isNotNull()).groupBy("territory_id").agg(F.sum("revenue").cast(MONEY).alias("revenue"))
     total = per.agg(F.sum("revenue").alias("_all"))
-    return per.crossJoin(F.broadcast(total)).select(
+    return attach_row(per, total).select(
         "territory_id", "revenue", (F.col("revenue").cast("double") * 100 / F.col("_all").cast("double")).alias("share_pct")
     )
 
@@ -297,7 +297,7 @@ def hcp_penetration(activity: DataFrame, hcps: DataFrame) -> DataFrame:
     """Distinct HCPs touched over master HCP rows (one row)."""
     t = activity.agg(F.countDistinct("hcp_id").alias("touched_hcps"))
     h = hcps.agg(F.count(F.lit(1)).alias("total_hcps"))
-    return t.crossJoin(h).select("touched_hcps", "total_hcps", div_or_null("touched_hcps", "total_hcps").alias("penetration"))
+    return attach_row(t, h).select("touched_hcps", "total_hcps", div_or_null("touched_hcps", "total_hcps").alias("penetration"))
 
 
 def campaign_outcomes(promos: DataFrame) -> DataFrame:
@@ -350,8 +350,9 @@ def kpi_invariants(
             F.coalesce(F.abs(F.col("_s") - 100) <= F.lit(0.005) * F.col("_n"), F.lit(False)).alias("passed"),
         )
 
-    gap = channel_roi.agg(F.sum("incremental_revenue").alias("_a")).crossJoin(
-        campaign_lift.agg(F.sum("incremental_revenue").alias("_b"))
+    gap = attach_row(
+        channel_roi.agg(F.sum("incremental_revenue").alias("_a")),
+        campaign_lift.agg(F.sum("incremental_revenue").alias("_b")),
     )
     rules = [
         one(target_penetration, "max_target_penetration_pct", F.max("target_penetration_pct"), lambda o: o <= 100),

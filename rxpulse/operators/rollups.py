@@ -38,11 +38,11 @@ def approx_unit_price_quantiles(sales: DataFrame, accuracy: int = 1000) -> DataF
 def sales_rollup(sales: DataFrame, territories: DataFrame) -> DataFrame:
     """Revenue, units and transactions over (region, territory, quarter) with subtotals and a grand total.
 
-    The territory dimension is at most a few hundred rows and does not grow
-    with the facts, so it is broadcast to the sales scan.
+    The territory dimension is small; adaptive execution broadcasts it to the
+    sales scan after checking its size at run time.
     """
     dims = territories.select("territory_id", "region")
-    j = sales.join(F.broadcast(dims), "territory_id", "left").select(
+    j = sales.join(dims, "territory_id", "left").select(
         "region",
         F.when(F.col("region").isNotNull(), F.col("territory_id")).alias("territory_id"),
         F.trunc("sale_date", "quarter").alias("quarter_start"),
