@@ -23,10 +23,12 @@ def _count_if(cond) -> F.Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def sales_measures(sales: DataFrame) -> DataFrame:
-    """Per (month, territory) plus one total row per month (territory NULL, is_total true)."""
+def sales_measures(sales: DataFrame, by=("year_month", "territory_id")) -> DataFrame:
+    """Sales measures at grain ``by`` plus a total row per value of all but the last key
+    (last key NULL, is_total true).  The default grain is (month, territory)."""
+    by = list(by)
     m = sales.withColumn("year_month", F.trunc("sale_date", "month"))
-    agg = m.groupingSets([["year_month", "territory_id"], ["year_month"]], "year_month", "territory_id").agg(
+    agg = m.groupingSets([by, by[:-1]], *by).agg(
         F.grouping_id().alias("_gid"),
         F.sum("revenue").cast(MONEY).alias("total_revenue"),
         F.sum("units_sold").cast("bigint").alias("total_units_sold"),
@@ -36,8 +38,7 @@ def sales_measures(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sales_transactions"),
     )
     return agg.select(
-        "year_month",
-        "territory_id",
+        *by,
         (F.col("_gid") == 1).alias("is_total"),
         "total_revenue",
         "total_units_sold",
@@ -60,14 +61,20 @@ def revenue_mom(sales: DataFrame) -> DataFrame:
     )
 
 
-def brand_share_measure(sales: DataFrame) -> DataFrame:
-    """Each drug's share of its territory's revenue; the divisor ignores the drug filter."""
-    per = sales.groupBy("territory_id", "drug_name").agg(F.sum("revenue").cast(MONEY).alias("revenue"))
-    terr = per.groupBy(F.col("territory_id").alias("_t")).agg(
+def brand_share_measure(sales: DataFrame, by=("territory_id",)) -> DataFrame:
+    """Each drug's share of the revenue of its ``by`` group (territory by default);
+    the divisor ignores the drug filter and keeps the ``by`` keys."""
+    by = list(by)
+    per = sales.groupBy(*by, "drug_name").agg(F.sum("revenue").cast(MONEY).alias("revenue"))
+    terr = per.groupBy(*[F.col(c).alias(f"_by_{c}") for c in by]).agg(
         F.sum("revenue").cast(MONEY).alias("territory_revenue")
     )
-    return per.join(terr, F.col("territory_id").eqNullSafe(F.col("_t"))).select(
-        "territory_id",
+    cond = None
+    for c in by:
+        e = F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+        cond = e if cond is None else cond & e
+    return per.join(terr, cond).select(
+        *by,
         "drug_name",
         "revenue",
         "territory_revenue",
@@ -98,9 +105,10 @@ def territory_measures(territories: DataFrame, hcps: DataFrame, rx: DataFrame, a
     )
 
 
-def segment_measures(segments: DataFrame) -> DataFrame:
-    """Per segment: HCPs, mean frequency, recency, monetary and share of all segmented revenue."""
-    per = segments.groupBy("segment").agg(
+def segment_measures(segments: DataFrame, by=("segment",)) -> DataFrame:
+    """Per ``by`` group (segment by default): HCPs, mean frequency, recency, monetary and
+    share of all segmented revenue, whatever filter applies to the groups."""
+    per = segments.groupBy(*by).agg(
         F.countDistinct("hcp_id").alias("hcp_count"),
         F.avg(F.col("frequency").cast("double")).alias("avg_frequency"),
         F.avg(F.col("recency").cast("double")).alias("avg_recency"),
@@ -109,7 +117,7 @@ def segment_measures(segments: DataFrame) -> DataFrame:
     )
     total = segments.agg(F.sum("monetary").alias("_all"))
     return attach_row(per, total).select(
-        "segment",
+        *by,
         "hcp_count",
         "avg_frequency",
         "avg_recency",
@@ -161,10 +169,11 @@ def segment_rx_drilldown(segments: DataFrame, rx: DataFrame) -> DataFrame:
     )
 
 
-def activity_measures(activity: DataFrame) -> DataFrame:
-    """Per territory: reps, activities, positive rate, mean duration, HCPs touched, counts by type."""
+def activity_measures(activity: DataFrame, by=("territory_id",)) -> DataFrame:
+    """Per ``by`` group (territory by default): reps, activities, positive rate, mean duration,
+    HCPs touched, counts by type."""
     t = F.col("activity_type")
-    agg = activity.groupBy("territory_id").agg(
+    agg = activity.groupBy(*by).agg(
         F.countDistinct("rep_id").alias("total_reps"),
         F.count(F.lit(1)).alias("total_activities"),
         _count_if(F.col("outcome") == "Positive").alias("_pos"),
@@ -176,7 +185,7 @@ def activity_measures(activity: DataFrame) -> DataFrame:
         _count_if(t == "Sample Drop").alias("total_sample_drops"),
     )
     return agg.select(
-        "territory_id",
+        *by,
         "total_reps",
         "total_activities",
         div_or_zero("_pos", "total_activities").alias("positive_outcome_rate"),
@@ -189,10 +198,11 @@ def activity_measures(activity: DataFrame) -> DataFrame:
     )
 
 
-def sample_measures(activity: DataFrame) -> DataFrame:
-    """Per rep: samples distributed and positive outcome rate over Sample Drop activities."""
+def sample_measures(activity: DataFrame, by=("rep_id",)) -> DataFrame:
+    """Per ``by`` group (rep by default): samples distributed and positive outcome rate over
+    Sample Drop activities."""
     drop = F.col("activity_type") == "Sample Drop"
-    agg = activity.groupBy("rep_id").agg(
+    agg = activity.groupBy(*by).agg(
         F.coalesce(F.sum(F.when(drop, F.col("samples_left"))), F.lit(0)).cast("bigint").alias(
             "total_samples_distributed"
         ),
@@ -200,7 +210,7 @@ def sample_measures(activity: DataFrame) -> DataFrame:
         _count_if(drop).alias("_drops"),
     )
     return agg.select(
-        "rep_id", "total_samples_distributed", div_or_zero("_pos", "_drops").alias("positive_sample_outcome_rate")
+        *by, "total_samples_distributed", div_or_zero("_pos", "_drops").alias("positive_sample_outcome_rate")
     )
 
 
@@ -219,9 +229,9 @@ def coverage_measure(activity: DataFrame, hcps: DataFrame) -> DataFrame:
     )
 
 
-def promotion_measures(promos: DataFrame) -> DataFrame:
-    """Promotion measures per channel, every ratio a ratio of sums."""
-    agg = promos.groupBy("channel").agg(
+def promotion_measures(promos: DataFrame, by=("channel",)) -> DataFrame:
+    """Promotion measures per ``by`` group (channel by default), every ratio a ratio of sums."""
+    agg = promos.groupBy(*by).agg(
         F.sum("budget").cast(MONEY).alias("total_budget"),
         (F.sum("revenue_after") - F.sum("revenue_before")).cast(MONEY).alias("incremental_revenue"),
         (F.sum("prescriptions_after") - F.sum("prescriptions_before")).cast("bigint").alias("rx_lift"),
@@ -230,7 +240,7 @@ def promotion_measures(promos: DataFrame) -> DataFrame:
         F.sum("hcps_targeted").alias("_targeted"),
     )
     return agg.select(
-        "channel",
+        *by,
         "total_budget",
         "incremental_revenue",
         div_or_zero("incremental_revenue", "total_budget").alias("roi_multiple"),

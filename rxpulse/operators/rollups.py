@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 MONEY = "decimal(38,2)"
 
 
-def approx_hcps_touched(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per (activity month, territory): exact activity count and an HLL++ estimate of distinct HCPs."""
+def approx_hcps_touched(activity: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Per (activity month, territory): exact activity count and an HLL++ estimate of distinct HCPs.
+
+    With rsd 0.02 the sketch has 4,096 registers (about 3 KB per group) and a
+    relative standard error near 1.7%, so 5% is about three standard errors;
+    small counts are kept exactly by the sketch's sparse mode.
+    """
     return activity.groupBy(F.trunc("activity_date", "month").alias("year_month"), "territory_id").agg(
         F.count(F.lit(1)).alias("activities"),
         F.approx_count_distinct("hcp_id", rsd).cast("bigint").alias("hcps_touched_estimate"),

@@ -418,3 +418,26 @@ def kpi_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
         campaign_lift=kpis.campaign_lift(t.promotion_campaigns),
         segments=segments,
     )
+
+
+# Model outputs as reports
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(models.run_forecast(spark, data_dir, "series").out_dir + "/feature_importance")
+
+
+def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.run_forecast(spark, data_dir, "series").metrics
+
+
+def territory_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.run_forecast(spark, data_dir, "series").territory_forecasts
+
+
+def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.json(models.run_segmentation(spark, data_dir).out_dir + "/metrics")
+
+
+def campaign_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.campaign_status_counts(quality.campaign_outcomes(CleanTables(spark, data_dir).promotion_campaigns))
