@@ -274,8 +274,18 @@ def build_rep_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rep scorecard over rep features written once to the shared folder.
+
+    Scoring reads the feature table three times (bounds, rows, quartiles);
+    reading a stored table avoids recomputing the features from the facts
+    each time.
+    """
     t = CleanTables(spark, data_dir)
-    return reps.score_reps(features.rep_features(t.rep_activity, t.prescriptions, t.hcp_master))
+    rep_features = materialize(
+        features.rep_features(t.rep_activity, t.prescriptions, t.hcp_master),
+        run_dir(spark, "rep_scorecard") + "/rep_features",
+    )
+    return reps.score_reps(rep_features)
 
 
 def score_sales_reps(spark: SparkSession, data_dir: str) -> DataFrame:
