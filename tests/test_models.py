@@ -167,3 +167,30 @@ def test_segmentation_laws(spark, sf001):
     assert segs.groupby("cluster")["segment"].nunique().max() == 1
     metrics = spark.read.json(run.out_dir + "/metrics").first()
     assert -1 <= metrics.silhouette <= 1 and metrics.k == 5
+
+
+def test_inertia_matches_brute_force(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(0, 1, (60, 2))
+    lab = rng.integers(0, 3, 60)
+    got = segmentation.inertia(_points(spark, x, lab), ["z_a", "z_b"]).first().inertia
+    want = sum(((x[lab == c] - x[lab == c].mean(axis=0)) ** 2).sum() for c in set(lab))
+    assert got == pytest.approx(want, rel=1e-9)
+
+
+def test_forecast_outputs_agree(spark, sf0001):
+    from rxpulse.operators import measures
+    from rxpulse.plans import models
+
+    run = models.run_forecast(spark, sf0001, "series", settings=forecasting.TreeSettings(rounds=5))
+    fc = run.demand_forecasts.toPandas()
+    terr = run.territory_forecasts.toPandas()
+    got = measures.forecast_measures(run.territory_forecasts, run.demand_forecasts).toPandas().set_index("territory_id")
+    var = (fc.groupby("territory_id")["predicted"].sum() - fc.groupby("territory_id")["actual"].sum()).to_dict()
+    for t in terr["territory_id"]:
+        assert got.loc[t, "variance_to_actuals"] == var.get(t, 0)
+    assert got["forecasted_units"].sum() == terr["total_forecasted_units"].sum()
+    imp = spark.read.parquet(run.out_dir + "/feature_importance").toPandas()
+    assert len(imp) == 14 and abs(imp["importance"].sum() - 100) < 0.2
+    assert list(imp["importance"]) == sorted(imp["importance"], reverse=True)
+    assert sorted(terr["rank"].unique()) == list(range(1, terr["rank"].max() + 1))
