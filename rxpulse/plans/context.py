@@ -8,17 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxpulse.operators import cleaning
 from rxpulse.sources.tables import RawTables
-from rxpulse.storage import ensure_checkpoint_dir, materialize, run_dir, shared_dir
-
-__all__ = ["CleanTables", "ensure_checkpoint_dir", "materialize", "run_dir", "shared_dir"]
 
 
 class CleanTables:
     """Cleaned views of one data folder's raw tables, built lazily.
 
     The cleaned DataFrames are plain lazy plans; a job that reuses one many
-    times writes it out first (see ``materialize``) instead of caching in
-    executor memory, so a lost executor costs a re-read, not a recompute.
+    times writes it out first (``rxpulse.storage.materialize``) instead of
+    caching in executor memory, so a lost executor costs a re-read, not a
+    recompute.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
