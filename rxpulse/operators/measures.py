@@ -145,24 +145,25 @@ def segment_spotlight(segments: DataFrame) -> DataFrame:
     )
 
 
-def segment_rx_drilldown(segments: DataFrame, rx: DataFrame) -> DataFrame:
-    """Rx value, count and mean value per prescription by segment and drug.
+def segment_rx_drilldown(segments: DataFrame, rx: DataFrame, by: str = "drug_name") -> DataFrame:
+    """Rx value, count and mean value per prescription by segment and drug (or ``by``,
+    e.g. therapeutic_class).
 
-    Prescriptions are reduced to (HCP, drug) partial sums before meeting the
+    Prescriptions are reduced to (HCP, ``by``) partial sums before meeting the
     per-HCP segment table, so the join moves summaries, not prescriptions.
     """
-    per = rx.groupBy("hcp_id", "drug_name").agg(
+    per = rx.groupBy("hcp_id", by).agg(
         F.sum("total_value").alias("_v"),
         F.count(F.lit(1)).alias("_n"),
         F.count("total_value").alias("_nv"),
     )
     j = per.join(segments.select("hcp_id", "segment"), "hcp_id")
-    agg = j.groupBy("segment", "drug_name").agg(
+    agg = j.groupBy("segment", by).agg(
         F.sum("_v").alias("_v"), F.sum("_n").alias("_n"), F.sum("_nv").alias("_nv")
     )
     return agg.select(
         "segment",
-        "drug_name",
+        by,
         F.col("_v").cast(MONEY).alias("total_rx_value"),
         F.col("_n").cast("bigint").alias("prescription_count"),
         F.try_divide(F.col("_v").cast("double"), F.col("_nv").cast("double")).alias("avg_rx_per_transaction"),

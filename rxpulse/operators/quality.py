@@ -28,6 +28,13 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def catalog_table_counts(spark, database: str | None = None) -> DataFrame:
+    """(tbl, cnt) for every table of a catalog database (the current one by default)."""
+    tables = [t.name for t in spark.catalog.listTables(database) if not t.isTemporary]
+    prefix = f"{database}." if database else ""
+    return table_counts({t: spark.table(prefix + t) for t in tables})
+
+
 def _orphan_rows(child: DataFrame, key: str, parent: DataFrame, parent_key: str, null_is_orphan: bool) -> DataFrame:
     keys = child.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
     if not null_is_orphan:

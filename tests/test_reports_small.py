@@ -143,3 +143,26 @@ def test_cleaning_is_idempotent_on_keys(spark, sf0001):
     raw = read_raw(spark, sf0001, "hcp_master")
     once = cleaning.clean_hcps(raw)
     assert once.count() == once.select("hcp_id").distinct().count()
+
+
+def test_average_growth_by_quarter(spark):
+    s = clean_sales(
+        spark,
+        [(dt.date(2024, 1, 5), "A", "T", 1, D("1"), D("100.00")), (dt.date(2024, 4, 5), "A", "T", 1, D("1"), D("150.00")),
+         (dt.date(2024, 12, 5), "A", "T", 1, D("1"), D("75.00"))],
+    )
+    # Q1 100, Q2 150, Q3 0, Q4 75: steps +50%, -100%, 0 -> 75 is infinite
+    assert executive.average_growth(s, period="quarter").first().revenue_growth_pct is None
+    two = s.where("sale_date < '2024-07-01'")
+    assert executive.average_growth(two, period="quarter").first().revenue_growth_pct == 50.0
+
+
+def test_catalog_table_counts(spark):
+    spark.createDataFrame([(1,), (2,)], "x int").createOrReplaceTempView("scratch_view")
+    import tempfile
+
+    location = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS rxpulse_catalog_test LOCATION '{location}'")
+    spark.createDataFrame([(1,), (1,), (3,)], "x int").write.mode("overwrite").saveAsTable("rxpulse_catalog_test.small")
+    out = {r.tbl: r.cnt for r in quality.catalog_table_counts(spark, "rxpulse_catalog_test").collect()}
+    assert out == {"small": 3}
