@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxpulse.operators import cleaning
 from rxpulse.sources.tables import RawTables
@@ -28,6 +29,21 @@ class CleanTables:
     def pharma_sales(self) -> DataFrame:
         return cleaning.clean_sales(self.raw.pharma_sales)
 
+    def sales_between(self, start, end) -> DataFrame:
+        """Cleaned sales dated in [start, end), with the range also applied to the raw text.
+
+        A valid sale date is exactly ``yyyy-MM-dd``, which orders like the date
+        itself, so the same range on the raw text keeps every row the cleaned
+        filter keeps.  That text predicate reaches the Parquet scan, where
+        row-group statistics skip data outside the window; copies of a row share
+        their text, so filtering before deduplication changes nothing.
+        """
+        raw = self.raw.pharma_sales
+        text = F.col("sale_date")
+        windowed = raw.where((text >= F.lit(start.isoformat())) & (text < F.lit(end.isoformat())))
+        cleaned = cleaning.clean_sales(windowed)
+        return cleaned.where((F.col("sale_date") >= F.lit(start)) & (F.col("sale_date") < F.lit(end)))
+
     @cached_property
     def hcp_master(self) -> DataFrame:
         return cleaning.clean_hcps(self.raw.hcp_master)

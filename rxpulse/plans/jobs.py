@@ -68,7 +68,7 @@ def brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def quota_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window revenue of every territory against its annual quota, with gap, % and band."""
     t = CleanTables(spark, data_dir)
-    return kpis.quota_attainment(t.pharma_sales, t.territories)
+    return kpis.quota_attainment(t.sales_between(kpis.DEFAULT_START, kpis.DEFAULT_END), t.territories)
 
 
 def territory_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,8 @@ def rep_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def rep_territory_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rep activity beside its territory's windowed sales and all-time prescription value."""
     t = CleanTables(spark, data_dir)
-    return kpis.rep_territory_value(t.rep_activity, t.pharma_sales, t.hcp_master, t.prescriptions)
+    sales = t.sales_between(kpis.DEFAULT_START, kpis.DEFAULT_END)
+    return kpis.rep_territory_value(t.rep_activity, sales, t.hcp_master, t.prescriptions)
 
 
 def sample_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:

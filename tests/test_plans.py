@@ -60,3 +60,8 @@ def test_partitioning_does_not_change_results(spark, sf0001, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert sorted(map(str, a)) == sorted(map(str, b))
+
+
+def test_sales_window_reaches_the_scan(spark, sf0001):
+    plan = _plan(jobs.quota_attainment(spark, sf0001))
+    assert "GreaterThanOrEqual(sale_date,2024-01-01)" in plan and "LessThan(sale_date,2026-01-01)" in plan
