@@ -36,6 +36,7 @@ def run_segmentation(
     metrics.write.mode("overwrite").json(out_dir + "/metrics")
     seg.fit.model.write().overwrite().save(out_dir + "/kmeans_model")
     seg.stats.write.mode("overwrite").parquet(out_dir + "/scaling_stats")
+    seg.scaled.unpersist()
     return SegmentationRun(out_dir, seg, hcp_segments)
 
 
