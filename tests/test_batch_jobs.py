@@ -36,3 +36,16 @@ def test_nightly_run_resumes_after_completed_stages(spark, sf0001):
     second = {r.stage: r.rows for r in batch.nightly_run(spark, sf0001, out, TreeSettings(rounds=5)).collect()}
     assert second == first
     assert time.time() - start < 60  # every stage is found complete and skipped
+
+
+def test_kpi_invariants_agree_with_reports(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from rxpulse.plans import jobs
+
+    rules = {r.rule_name: r for r in jobs.kpi_invariants(spark, sf0001).collect()}
+    assert len(rules) == 7
+    brand_total = jobs.brand_share(spark, sf0001).agg(F.sum("revenue_share_pct")).first()[0]
+    assert rules["brand_share_total"].observed == brand_total
+    assert rules["segment_count"].observed == 5.0 and rules["segment_count"].passed
+    assert rules["channel_increment_gap"].observed == 0.0 and rules["channel_increment_gap"].passed

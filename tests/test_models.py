@@ -194,3 +194,16 @@ def test_forecast_outputs_agree(spark, sf0001):
     assert len(imp) == 14 and abs(imp["importance"].sum() - 100) < 0.2
     assert list(imp["importance"]) == sorted(imp["importance"], reverse=True)
     assert sorted(terr["rank"].unique()) == list(range(1, terr["rank"].max() + 1))
+
+
+def test_k_sweep_reports_assignment_inertia(spark):
+    rng = np.random.default_rng(2)
+    x = np.vstack([rng.normal(c, 0.3, (30, 2)) for c in ([0, 0], [4, 0], [0, 4])])
+    rows = [(f"H{i}", float(a), float(b)) for i, (a, b) in enumerate(x)]
+    df = spark.createDataFrame(rows, "hcp_id string, recency double, frequency double")
+    scaled = segmentation.standardize_features(df, cols=["recency", "frequency"])
+    out = {r.k: r for r in segmentation.k_sweep(scaled, ks=range(2, 5), restarts=2).collect()}
+    assert sorted(out) == [2, 3, 4]
+    assert all(-1 <= r.silhouette <= 1 for r in out.values())
+    assert out[3].inertia < out[2].inertia
+    assert out[3].silhouette == max(r.silhouette for r in out.values())
