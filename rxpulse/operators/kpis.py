@@ -363,3 +363,50 @@ def campaign_efficiency(promos: DataFrame) -> DataFrame:
         dec_ratio(inc_rev, "hcps_reached", 2).alias("incremental_revenue_per_hcp"),
         pct("hcps_reached", "hcps_targeted").alias("reach_rate_pct"),
     )
+
+
+def campaign_window_sales(sales: DataFrame, promos: DataFrame) -> DataFrame:
+    """Sales of each campaign's drug during the campaign against the same number of days before it.
+
+    Sales are first reduced to one row per (drug, day), so the range join
+    touches at most twice a campaign's length in rows per campaign, however
+    many sales a drug has.  Campaigns without valid dates, ending before they
+    start, or whose drug never sold keep a row with zero or NULL figures.
+    """
+    daily = sales.groupBy("drug_name", "sale_date").agg(
+        F.sum("revenue").alias("_rev"), F.coalesce(F.sum("units_sold"), F.lit(0)).alias("_units")
+    )
+    days = F.datediff("end_date", "start_date") + 1
+    c = promos.select(
+        "campaign_id",
+        F.col("drug_name").alias("_drug"),
+        "start_date",
+        "end_date",
+        F.when(days > 0, days).cast("int").alias("window_days"),
+    ).withColumn("_pre", F.date_sub("start_date", F.col("window_days")))
+    j = c.join(
+        daily,
+        (daily["drug_name"] == c["_drug"]) & (daily["sale_date"] >= c["_pre"]) & (daily["sale_date"] <= c["end_date"]),
+        "left",
+    )
+    during = F.col("sale_date") >= F.col("start_date")
+    agg = j.groupBy("campaign_id", "_drug", "start_date", "end_date", "window_days").agg(
+        F.coalesce(F.sum(F.when(~during, F.col("_rev"))), F.lit(0)).cast(MONEY).alias("revenue_before"),
+        F.coalesce(F.sum(F.when(during, F.col("_rev"))), F.lit(0)).cast(MONEY).alias("revenue_during"),
+        F.coalesce(F.sum(F.when(~during, F.col("_units"))), F.lit(0)).cast("bigint").alias("units_before"),
+        F.coalesce(F.sum(F.when(during, F.col("_units"))), F.lit(0)).cast("bigint").alias("units_during"),
+    )
+    return agg.select(
+        "campaign_id",
+        F.col("_drug").alias("drug_name"),
+        "start_date",
+        "end_date",
+        "window_days",
+        "revenue_before",
+        "revenue_during",
+        "units_before",
+        "units_during",
+        F.when(F.col("revenue_before") != 0, pct(F.col("revenue_during") - F.col("revenue_before"), F.col("revenue_before"))).alias(
+            "revenue_change_pct"
+        ),
+    )

@@ -534,3 +534,9 @@ def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of campaigns per outcome status."""
     return quality.campaign_status_counts(quality.campaign_outcomes(CleanTables(spark, data_dir).promotion_campaigns))
+
+
+def campaign_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of each campaign's drug during the campaign against the same span before it."""
+    t = CleanTables(spark, data_dir)
+    return kpis.campaign_window_sales(t.pharma_sales, t.promotion_campaigns)
