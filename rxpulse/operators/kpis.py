@@ -410,3 +410,26 @@ def campaign_window_sales(sales: DataFrame, promos: DataFrame) -> DataFrame:
             "revenue_change_pct"
         ),
     )
+
+
+def territory_rx_trend(rx: DataFrame, hcps: DataFrame) -> DataFrame:
+    """Monthly prescription value and count per territory (through the prescriber's
+    master territory), with growth against the territory's previous month with
+    prescriptions.
+
+    Prescriptions are reduced to (HCP, month) sums before the join to the
+    prescriber dimension; the growth window is partitioned by territory and
+    runs over at most one row per month.
+    """
+    per = rx.groupBy("hcp_id", F.trunc("prescription_date", "month").alias("year_month")).agg(
+        F.sum("total_value").alias("_v"), F.count(F.lit(1)).alias("_n")
+    )
+    monthly = (
+        per.join(hcps.select("hcp_id", "territory_id"), "hcp_id")
+        .groupBy("territory_id", "year_month")
+        .agg(F.sum("_v").cast(MONEY).alias("rx_value"), F.sum("_n").cast("bigint").alias("rx_count"))
+    )
+    prev = F.lag("rx_value").over(Window.partitionBy("territory_id").orderBy("year_month"))
+    return monthly.select(
+        "territory_id", "year_month", "rx_value", "rx_count", _growth_pct(F.col("rx_value"), prev).alias("value_growth_pct")
+    )

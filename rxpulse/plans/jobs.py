@@ -540,3 +540,9 @@ def campaign_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales of each campaign's drug during the campaign against the same span before it."""
     t = CleanTables(spark, data_dir)
     return kpis.campaign_window_sales(t.pharma_sales, t.promotion_campaigns)
+
+
+def territory_rx_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly prescription value and count per territory, with growth."""
+    t = CleanTables(spark, data_dir)
+    return kpis.territory_rx_trend(t.prescriptions, t.hcp_master)
