@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxpulse.functions import dec_ratio, pct
+from rxpulse.functions import attach_row, dec_ratio, pct
 
 MONEY = "decimal(38,2)"
 DEFAULT_START = dt.date(2024, 1, 1)
@@ -433,3 +433,46 @@ def territory_rx_trend(rx: DataFrame, hcps: DataFrame) -> DataFrame:
     return monthly.select(
         "territory_id", "year_month", "rx_value", "rx_count", _growth_pct(F.col("rx_value"), prev).alias("value_growth_pct")
     )
+
+
+def hcp_engagement_gaps(
+    rx: DataFrame, activity: DataFrame, hcps: DataFrame, quiet_days: int = 90, top_n: int = 50
+) -> DataFrame:
+    """Per territory, the ``top_n`` prescribers by prescription value that no rep has
+    touched in the last ``quiet_days`` days of activity data.
+
+    The reference day is the last activity date of the whole table (a one-row
+    aggregate).  Both facts are reduced to one row per HCP before they meet;
+    the per-territory top-n is a window group limit, which keeps at most
+    ``top_n`` rows per territory in every task before the shuffle, so a large
+    territory never gathers all its prescribers in one task.
+    """
+    ref = activity.agg(F.max("activity_date").alias("_ref"))
+    touched = activity.where(F.col("hcp_id").isNotNull()).groupBy("hcp_id").agg(
+        F.max("activity_date").alias("last_activity_date")
+    )
+    prescribing = rx.groupBy("hcp_id").agg(
+        F.sum("total_value").cast(MONEY).alias("rx_value"),
+        F.count(F.lit(1)).alias("rx_count"),
+        F.max("prescription_date").alias("last_prescription_date"),
+    )
+    j = attach_row(prescribing.join(touched, "hcp_id", "left"), ref).join(
+        hcps.select("hcp_id", "territory_id"), "hcp_id", "left"
+    )
+    quiet = j.where(
+        F.col("last_activity_date").isNull() | (F.col("last_activity_date") <= F.date_sub("_ref", quiet_days))
+    )
+    w = Window.partitionBy("territory_id").orderBy(F.col("rx_value").desc(), F.col("hcp_id").asc())
+    ranked = quiet.withColumn("value_rank_in_territory", F.row_number().over(w)).where(
+        F.col("value_rank_in_territory") <= top_n
+    )
+    return ranked.select(
+        "territory_id",
+        "hcp_id",
+        "rx_value",
+        "rx_count",
+        "last_prescription_date",
+        "last_activity_date",
+        F.datediff("_ref", "last_activity_date").alias("days_since_activity"),
+        F.col("value_rank_in_territory").cast("int"),
+    )

@@ -546,3 +546,9 @@ def territory_rx_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly prescription value and count per territory, with growth."""
     t = CleanTables(spark, data_dir)
     return kpis.territory_rx_trend(t.prescriptions, t.hcp_master)
+
+
+def hcp_engagement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per territory, the top prescribers by value that reps have not touched in 90 days."""
+    t = CleanTables(spark, data_dir)
+    return kpis.hcp_engagement_gaps(t.prescriptions, t.rep_activity, t.hcp_master)
