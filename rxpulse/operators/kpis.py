@@ -441,7 +441,7 @@ def hcp_engagement_gaps(
     """Per territory, the ``top_n`` prescribers by prescription value that no rep has
     touched in the last ``quiet_days`` days of activity data.
 
-    The reference day is the last activity date of the whole table (a one-row
+    The anchor day is the last activity date of the whole table (a one-row
     aggregate).  Both facts are reduced to one row per HCP before they meet;
     the per-territory top-n is a window group limit, which keeps at most
     ``top_n`` rows per territory in every task before the shuffle, so a large
