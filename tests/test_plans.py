@@ -65,3 +65,18 @@ def test_partitioning_does_not_change_results(spark, sf0001, name):
 def test_sales_window_reaches_the_scan(spark, sf0001):
     plan = _plan(jobs.quota_attainment(spark, sf0001))
     assert "GreaterThanOrEqual(sale_date,2024-01-01)" in plan and "LessThan(sale_date,2026-01-01)" in plan
+
+
+def test_hot_key_is_reduced_before_the_shuffle(spark):
+    from rxpulse.operators import cleaning
+    from rxpulse.schemas import raw_schema
+
+    # made-up prescriptions: one id carries a third of all rows
+    rows = [(f"RX-{i}", "H1", "A", "C", "2024-01-01", 1, None, None, i) for i in range(200)]
+    rows += [("RX-HOT", "H2", "B", "C", "2024-01-02", 2, None, None, 1000 + i) for i in range(100)]
+    raw = spark.createDataFrame(rows, raw_schema("prescriptions")).repartition(4)
+    out = cleaning.clean_prescriptions(raw)
+    plan = _plan(out)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    hot = out.where("prescription_id = 'RX-HOT'").collect()
+    assert len(hot) == 1 and hot[0].quantity == 2 and out.count() == 201
