@@ -166,3 +166,25 @@ def test_catalog_table_counts(spark):
     spark.createDataFrame([(1,), (1,), (3,)], "x int").write.mode("overwrite").saveAsTable("rxpulse_catalog_test.small")
     out = {r.tbl: r.cnt for r in quality.catalog_table_counts(spark, "rxpulse_catalog_test").collect()}
     assert out == {"small": 3}
+
+
+def test_average_growth_skips_zero_to_zero(spark):
+    s = clean_sales(
+        spark,
+        [(dt.date(2024, 1, 5), "A", "T", 1, D("1"), D("100.00")), (dt.date(2024, 4, 5), "A", "T", 1, D("1"), D("0.00"))],
+    )
+    # Jan 100, Feb 0, Mar 0, Apr 0: one step of -100%, the 0 -> 0 steps are skipped
+    assert executive.average_growth(s).first().revenue_growth_pct == -100.0
+
+
+def test_territory_kpis_floor_and_untapped(spark):
+    t = territories(spark, [("T1", "n", "North", None, 1, 10, D("0.50")), ("T2", "n", "South", None, 1, 10, D("500.00"))])
+    day = dt.date(2024, 1, 1)
+    s = clean_sales(
+        spark,
+        [(day, "A", "T1", 1, D("1"), D("2.00")), (day, "A", "T2", None, D("1"), D("100.00")), (day, "A", "T9", 1, D("1"), D("2.00"))],
+    )
+    out = {r.territory_id: r for r in executive.territory_kpis(s, t).collect()}
+    assert out["T1"].quota_attainment == 2.0 and out["T1"].untapped_potential == D("0.00")
+    assert out["T2"].untapped_potential == D("400.00") and out["T2"].total_units == 0 and out["T2"].rank == 1
+    assert out["T9"].annual_quota is None and out["T9"].quota_attainment is None and out["T9"].rank == 2
