@@ -528,7 +528,8 @@ def territory_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """k, silhouette, prescriber total and counts per segment of the segmentation."""
-    return spark.read.json(models.run_segmentation(spark, data_dir).out_dir + "/metrics")
+    out_dir = models.run_segmentation(spark, data_dir).out_dir
+    return spark.read.schema(segmentation.METRICS_SCHEMA).json(out_dir + "/metrics")
 
 
 def campaign_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,11 @@
 """Model jobs: prescriber segmentation and demand forecasting, with their
-written outputs (tables, metrics, saved models)."""
+written outputs (tables, metrics, saved models).
+
+Several reports read the outputs of one model run.  Within a Spark
+application, a finished run is reused by every report that asks for the
+same data folder and settings while the input files are unchanged (same
+names, sizes and modification times); otherwise the model is fitted again.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +16,34 @@ from pyspark.sql import functions as F
 
 from rxpulse.operators import features, forecasting, segmentation
 from rxpulse.plans.context import CleanTables
+from rxpulse.sources.tables import table_path
 from rxpulse.storage import ensure_checkpoint_dir, materialize, run_dir
 
+# (application id, job, data folder, settings, input fingerprint) -> finished run folder
+_FINISHED: dict[tuple, str] = {}
+
+
+def _fingerprint(spark: SparkSession, data_dir: str, tables: list[str]) -> tuple:
+    """Names, sizes and modification times of the input tables' files."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for t in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, t))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            out.append((t, None))
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            out.append((t, f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out, key=str))
+
+
+def _run_key(spark: SparkSession, job: str, data_dir: str, settings, tables: list[str]) -> tuple:
+    return (spark.sparkContext.applicationId, job, data_dir, repr(settings), _fingerprint(spark, data_dir, tables))
+
 
 @dataclass
 class SegmentationRun:
@@ -20,10 +52,28 @@ class SegmentationRun:
     hcp_segments: DataFrame
 
 
+def _stored_segmentation(spark: SparkSession, out_dir: str) -> SegmentationRun:
+    from pyspark.ml.clustering import KMeansModel
+
+    rfm = spark.read.parquet(out_dir + "/hcp_rfm_features")
+    stats = spark.read.parquet(out_dir + "/scaling_stats")
+    model = KMeansModel.load(out_dir + "/kmeans_model")
+    hcp_segments = spark.read.parquet(out_dir + "/hcp_segments")
+    scaled = segmentation.standardize_features(rfm, stats)
+    segments = scaled.join(hcp_segments.select("hcp_id", "cluster", "segment"), "hcp_id")
+    fit = segmentation.ClusterFit(model, len(model.clusterCenters()), -1, float("nan"))
+    return SegmentationRun(out_dir, segmentation.Segmentation(scaled, stats, fit, segments), hcp_segments)
+
+
 def run_segmentation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rfm: DataFrame | None = None
 ) -> SegmentationRun:
     """Cluster prescribers and write hcp_segments, segment_summary, metrics, model and scaling stats."""
+    key = None
+    if out_dir is None and rfm is None:
+        key = _run_key(spark, "segmentation", data_dir, None, ["prescriptions", "hcp_master"])
+        if key in _FINISHED:
+            return _stored_segmentation(spark, _FINISHED[key])
     out_dir = out_dir or run_dir(spark, "segment_prescribers")
     if rfm is None:
         t = CleanTables(spark, data_dir)
@@ -37,6 +87,8 @@ def run_segmentation(
     seg.fit.model.write().overwrite().save(out_dir + "/kmeans_model")
     seg.stats.write.mode("overwrite").parquet(out_dir + "/scaling_stats")
     seg.scaled.unpersist()
+    if key is not None:
+        _FINISHED[key] = out_dir
     return SegmentationRun(out_dir, seg, hcp_segments)
 
 
@@ -58,6 +110,17 @@ def run_forecast(
 ) -> ForecastRun:
     """Train on all but the holdout, score it, write forecasts, metrics, importances,
     territory forecasts and the model."""
+    key = None
+    if out_dir is None and demand is None:
+        key = _run_key(spark, f"forecast-{order}", data_dir, settings, ["pharma_sales"])
+        if key in _FINISHED:
+            done = _FINISHED[key]
+            return ForecastRun(
+                done,
+                spark.read.parquet(done + "/demand_forecasts"),
+                spark.read.parquet(done + "/territory_forecasts"),
+                spark.read.schema(forecasting.METRICS_SCHEMA).json(done + "/metrics"),
+            )
     ensure_checkpoint_dir(spark)
     out_dir = out_dir or run_dir(spark, "forecast_demand" if order == "series" else "forecast_demand_time_holdout")
     if demand is None:
@@ -80,4 +143,6 @@ def run_forecast(
     forecasting.feature_importance(spark, model).write.mode("overwrite").parquet(out_dir + "/feature_importance")
     terr = materialize(forecasting.territory_forecasts(model, matrix), out_dir + "/territory_forecasts")
     model.write().overwrite().save(out_dir + "/model")
+    if key is not None:
+        _FINISHED[key] = out_dir
     return ForecastRun(out_dir, spark.read.parquet(out_dir + "/demand_forecasts"), terr, metrics)

@@ -207,3 +207,23 @@ def test_k_sweep_reports_assignment_inertia(spark):
     assert all(-1 <= r.silhouette <= 1 for r in out.values())
     assert out[3].inertia < out[2].inertia
     assert out[3].silhouette == max(r.silhouette for r in out.values())
+
+
+def test_finished_runs_are_reused_while_inputs_are_unchanged(spark, sf0001):
+    import os
+    import shutil
+    import tempfile
+
+    from rxpulse.plans import models
+
+    first = models.run_segmentation(spark, sf0001)
+    assert models.run_segmentation(spark, sf0001).out_dir == first.out_dir
+    copy = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for t in ["prescriptions", "hcp_master"]:
+        shutil.copy(os.path.join(sf0001, f"{t}.parquet"), os.path.join(copy, f"{t}.parquet"))
+    other = models.run_segmentation(spark, copy)
+    assert other.out_dir != first.out_dir
+    again = models.run_segmentation(spark, copy)
+    assert again.out_dir == other.out_dir
+    os.utime(os.path.join(copy, "hcp_master.parquet"), (1, 1))  # the input changed: fit again
+    assert models.run_segmentation(spark, copy).out_dir != other.out_dir
