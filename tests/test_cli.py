@@ -18,3 +18,10 @@ def test_write_report(spark, sf0001):
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "scorecard")
     assert main(["sales_scorecard", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 1
+
+
+def test_every_report_says_what_it_returns():
+    from rxpulse.__main__ import reports
+
+    missing = [name for name, fn in reports().items() if not (fn.__doc__ or "").strip()]
+    assert not missing
