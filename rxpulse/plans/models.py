@@ -41,6 +41,17 @@ def _fingerprint(spark: SparkSession, data_dir: str, tables: list[str]) -> tuple
     return tuple(sorted(out, key=str))
 
 
+def _still_there(spark: SparkSession, out_dir: str, outputs: list[str]) -> bool:
+    """True while every named output of a finished run is still complete on storage."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for name in outputs:
+        marker = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{name}/_SUCCESS")
+        if not marker.getFileSystem(conf).exists(marker):
+            return False
+    return True
+
+
 def _run_key(spark: SparkSession, job: str, data_dir: str, settings, tables: list[str]) -> tuple:
     return (spark.sparkContext.applicationId, job, data_dir, repr(settings), _fingerprint(spark, data_dir, tables))
 
@@ -72,7 +83,8 @@ def run_segmentation(
     key = None
     if out_dir is None and rfm is None:
         key = _run_key(spark, "segmentation", data_dir, None, ["prescriptions", "hcp_master"])
-        if key in _FINISHED:
+        stored = ["hcp_rfm_features", "scaling_stats", "hcp_segments", "segment_summary", "metrics"]
+        if key in _FINISHED and _still_there(spark, _FINISHED[key], stored):
             return _stored_segmentation(spark, _FINISHED[key])
     out_dir = out_dir or run_dir(spark, "segment_prescribers")
     if rfm is None:
@@ -113,7 +125,8 @@ def run_forecast(
     key = None
     if out_dir is None and demand is None:
         key = _run_key(spark, f"forecast-{order}", data_dir, settings, ["pharma_sales"])
-        if key in _FINISHED:
+        stored = ["demand_forecasts", "territory_forecasts", "metrics", "feature_importance"]
+        if key in _FINISHED and _still_there(spark, _FINISHED[key], stored):
             done = _FINISHED[key]
             return ForecastRun(
                 done,
