@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxpulse.llm.byte_bpe import round_trip
 from rxpulse.llm.compression_classifier import CompressionModel, fit_compression_model, score_quality
+from rxpulse.llm.packing import cut_pieces, pack
 from rxpulse.llm.quality_rules import LineModel, apply_quality_rules, fit_line_model
 from rxpulse.llm.samples import fold, labelled_texts
 from rxpulse.llm.sharding import place_on_shards
+from rxpulse.llm.storage import stored
+from rxpulse.llm.token_counts import count_tokens
 
 LINE_SAMPLE_PER_LABEL = 500
 """Labelled documents of each quality on which the line model is trained."""
@@ -63,3 +67,21 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shard of every document among 64, spread by document so that a large source is split."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "source")
     return place_on_shards(docs, "doc_id", [f"shard-{i:03d}" for i in range(64)])
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and how much of it fits into 4096 tokens."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return count_tokens(docs, limit=4096).drop("text")
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 2048 tokens."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return pack(stored(cut_pieces(docs, 2048)), 2048)
+
+
+def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return round_trip(docs, digest=True).drop("text")
