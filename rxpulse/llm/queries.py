@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxpulse.llm.byte_bpe import round_trip
 from rxpulse.llm.compression_classifier import CompressionModel, fit_compression_model, score_quality
+from rxpulse.llm.ngram_join import near_duplicates
 from rxpulse.llm.packing import cut_pieces, pack
 from rxpulse.llm.quality_rules import LineModel, apply_quality_rules, fit_line_model
 from rxpulse.llm.samples import fold, labelled_texts
@@ -85,3 +86,8 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
     return round_trip(docs, digest=True).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shingle count and near-duplicate group of every document."""
+    return near_duplicates(table(spark, sf_dir, "documents").select("doc_id", "text"))
