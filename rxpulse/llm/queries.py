@@ -9,6 +9,7 @@ from rxpulse.llm.byte_bpe import round_trip
 from rxpulse.llm.compression_classifier import CompressionModel, fit_compression_model, score_quality
 from rxpulse.llm.ngram_join import near_duplicates
 from rxpulse.llm.packing import cut_pieces, pack
+from rxpulse.llm.ppm import score_likelihood
 from rxpulse.llm.quality_rules import LineModel, apply_quality_rules, fit_line_model
 from rxpulse.llm.samples import fold, labelled_texts
 from rxpulse.llm.sharding import place_on_shards
@@ -91,3 +92,11 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shingle count and near-duplicate group of every document."""
     return near_duplicates(table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document; those in fold 1 (``held_out``) aren't learnt from."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = score_likelihood(docs, docs.where((fold("doc_id") != 1) | F.col("doc_id").isNull()))
+    held_out = F.coalesce(fold("doc_id") == 1, F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
