@@ -63,7 +63,7 @@ def _shared_at_least(n: Column) -> Column:
 SIGNATURE = "struct<n: bigint, node: bigint, rare: array<bigint>>"
 
 
-def _signatures(levels: np.ndarray, size: int, percent: int):  # noqa: ANN202
+def _signatures(levels: np.ndarray, size: int, percent: int):
     @F.arrow_udf(SIGNATURE)
     def signature(column: pa.Array) -> pa.Array:
         sizes, nodes, rare = [], [], [np.zeros(0, dtype=np.uint64)]
@@ -84,7 +84,7 @@ def _signatures(levels: np.ndarray, size: int, percent: int):  # noqa: ANN202
     return signature.asNondeterministic()
 
 
-def _shingle_arrays(size: int):  # noqa: ANN202
+def _shingle_arrays(size: int):
     @F.arrow_udf("array<bigint>")
     def shingles(column: pa.Array) -> pa.Array:
         sets = [np.zeros(0, dtype=np.uint64), *(s for block in text_blocks(column) for s in shingle_sets(block, size))]

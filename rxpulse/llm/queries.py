@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxpulse.llm.byte_bpe import round_trip
 from rxpulse.llm.compression_classifier import CompressionModel, fit_compression_model, score_quality
+from rxpulse.llm.knn_join import nearest_neighbours, quantised
 from rxpulse.llm.ngram_join import near_duplicates
 from rxpulse.llm.packing import cut_pieces, pack
 from rxpulse.llm.ppm import score_likelihood
@@ -100,3 +101,8 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = score_likelihood(docs, docs.where((fold("doc_id") != 1) | F.col("doc_id").isNull()))
     held_out = F.coalesce(fold("doc_id") == 1, F.lit(False)).alias("held_out")
     return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 best neighbours by inner product of every twentieth vector."""
+    return nearest_neighbours(quantised(table(spark, sf_dir, "embeddings")))

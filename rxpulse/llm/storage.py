@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df``, written once to the session's checkpoint folder and read from there ever after.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share: the session's checkpoint folder.
 
-    The folder is the one in ``spark.checkpoint.dir``; only where that is unset, as in a local session,
-    a new temporary folder is taken.
+    Only where ``spark.checkpoint.dir`` is unset, as in a local session, a new temporary folder is taken.
     """
-    spark = df.sparkSession
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="run-"))
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="run-"))
+    return context.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, written once to the shared folder and read from there ever after."""
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
