@@ -87,7 +87,7 @@ LONG_WORD = 64
 BATCH_BYTES = 512 << 10
 """About this many bytes of words enter one query."""
 
-MOST_WORDS = 400_000
+MOST_WORDS = 900_000
 """Coded words that a worker keeps before it starts afresh."""
 
 DECODE = """
@@ -168,7 +168,7 @@ class ByteBpe:
 @lru_cache(maxsize=1)
 def _codec(path: str) -> tuple[ByteBpe, SegmentMemo]:
     codec = ByteBpe(path)
-    return codec, SegmentMemo(codec.encode_segments, most=300_000)
+    return codec, SegmentMemo(codec.encode_segments, most=800_000)
 
 
 def _segments(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from functools import lru_cache
 
@@ -126,11 +127,11 @@ def _memo(path: str) -> SegmentMemo:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def ids(words: list[bytes]) -> list[np.ndarray]:
+    def ids(words: list[bytes]) -> list[bytes]:
         coded = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(x.ids, dtype=np.uint32) for x in coded]
+        return [array("I", x.ids).tobytes() for x in coded]
 
-    return SegmentMemo(ids, most=500_000)
+    return SegmentMemo(ids, most=1_500_000)
 
 
 PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>"
@@ -144,8 +145,8 @@ def _cut(column: pa.Array, path: str, capacity: int) -> pa.Array:
         starts, ends, first = block.word_spans()
         at, which = memo.distinct(LOWER_ASCII[block.data], starts, ends)  # the vocabulary has no capitals
         known = [memo.values[k] for k in at.tolist()]
-        pool = np.concatenate([*known, np.zeros(0, dtype=np.uint32)])
-        length = np.fromiter(map(len, known), dtype=np.int64, count=len(known))
+        pool = np.frombuffer(b"".join(known), dtype=np.uint32)
+        length = np.fromiter(map(len, known), dtype=np.int64, count=len(known)) // 4
         begin, count = (np.cumsum(length) - length)[which], length[which]
         before = np.concatenate([[0], np.cumsum(count)])
         ids = pool[np.arange(before[-1]) + np.repeat(begin - before[:-1], count)]

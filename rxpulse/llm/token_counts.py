@@ -35,7 +35,7 @@ def _memo(path: str) -> SegmentMemo:
     for i in range(pieces.get_piece_size()):
         if "▁" in pieces.id_to_piece(i).lstrip("▁"):
             raise ValueError(f"{path}: a piece spans the start of a word, so prefix counts don't add up")
-    return SegmentMemo(lambda new: [len(x) for x in pieces.encode([s.decode() for s in new], num_threads=1)])
+    return SegmentMemo(lambda new: [len(x) for x in pieces.encode([s.decode() for s in new], num_threads=1)], 1_500_000)
 
 
 def prefix_table(texts: Texts, model: str | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
