@@ -19,8 +19,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from rxpulse.llm.components import connected_components
 from rxpulse.llm.storage import stored
@@ -29,8 +30,11 @@ from rxpulse.llm.words import mix, shingle_sets, text_blocks
 SLOT_BITS = 20
 """Shingle frequencies are estimated in 2**20 slots; the estimate only orders columns and never changes results."""
 
+BLOCK_ROWS = 1_000
+"""About this many documents are in a block of rows when overlaps are accumulated over all columns."""
+
 FIRST_BLOCK = 4
-GROWTH = 4
+GROWTH = 16
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -49,15 +53,18 @@ def _frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
 
-    counts = texts.mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    load = np.zeros(1 << SLOT_BITS)
-    load[counts["slot"].to_numpy()] = counts["n"].to_numpy()
-    return np.log2(np.maximum(load / max(load.mean(), 1), 1)).astype(np.uint8)
+    counts = stored(texts.mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")))
+    mean = max((counts.agg(F.sum("n")).first()[0] or 0) / (1 << SLOT_BITS), 1)
+    loaded = counts.where(F.col("n") >= 2 * mean).toArrow()
+    levels = np.zeros(1 << SLOT_BITS, dtype=np.uint8)
+    levels[loaded["slot"].to_numpy()] = np.log2(loaded["n"].to_numpy() / mean)
+    return levels
 
 
-def _shared_at_least(n: Column) -> Column:
-    """How many shingles of the first column block a document of ``n`` shingles shares with any similar one."""
-    return F.floor(n / 40) + 1
+# A document of n shingles has n // 20 + 1 more of them in the first column block than would make it share one with
+# every similar document, so it shares that many.  Its n // 60 most frequent ones there are then passed over, since
+# they make most pairs; the bound on the shared ones falls by as many for either document.
+SURPLUS, PASSED_OVER = 20, 60
 
 
 SIGNATURE = "struct<n: bigint, node: bigint, rare: array<bigint>>"
@@ -74,7 +81,7 @@ def _signatures(levels: np.ndarray, size: int, percent: int):
                 nodes.append(int(mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(n)]))[0]))
                 # ascending order is from rare to frequent
                 ordered = (levels[_slots(shingles)].astype(np.uint64) << np.uint64(58)) | (mix(shingles) >> np.uint64(6))
-                first = min(n, n - -(-percent * n // 100) + n // 40 + 1)
+                first = min(n, n - -(-percent * n // 100) + n // SURPLUS + 1)
                 rare.append(np.partition(ordered, first - 1)[:first] if n else ordered)
         edges = np.cumsum([len(r) for r in rare])
         lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.concatenate(rare).view(np.int64)))
@@ -108,12 +115,47 @@ def _likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     return marked.join(F.broadcast(bits), "_word").where(hit).drop("_word", "_slot", "_bits")
 
 
-def _labels(links: DataFrame) -> DataFrame:
-    """The least node within two links of each linked node."""
-    both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.unionAll(both.select("a", F.col("a").alias("b"))).distinct()
-    near = both.groupBy("a").agg(F.min("b").alias("near")).withColumnRenamed("a", "b")
-    return both.join(near, "b").groupBy(F.col("a").alias("node")).agg(F.min("near").alias("label"))
+def _similar_pairs(pairs: DataFrame, sets: DataFrame, blocks: int, percent: int) -> DataFrame:
+    """Links ``a``-``b`` that connect all similar ``pairs``, from products of blocks of rows.
+
+    A block pair gets each of its documents once, however many pairs it is in, and compares no two
+    documents that it has found connected.
+    """
+    block = {side: F.pmod(F.col(side), F.lit(blocks)) for side in ("a", "b")}
+    placed = pairs.withColumns({"block_a": block["a"], "block_b": block["b"]})
+    names = ("row_block", "column_block", "node")
+    rows_in, columns_in = (placed.select("block_a", "block_b", side).distinct().toDF(*names) for side in ("a", "b"))
+    needed = rows_in.unionAll(columns_in).distinct()
+
+    def product(asked: pa.Table, rows: pa.Table) -> pa.Table:
+        shingles = rows["shingles"].combine_chunks()
+        edges = shingles.offsets.to_numpy().astype(np.int64)
+        values = shingles.values.to_numpy().view(np.uint64)
+        place = {node: i for i, node in enumerate(rows["node"].to_pylist())}
+        left = np.array([place[x] for x in asked["a"].to_pylist()])
+        right = np.array([place[x] for x in asked["b"].to_pylist()])
+        group, size = np.arange(len(rows)), np.diff(edges)
+        order = np.argsort(left, kind="stable")
+        links = []
+        for others in np.split(order, np.flatnonzero(np.diff(left[order])) + 1):
+            one = left[others[0]]
+            others = right[others]
+            others = others[group[others] != group[one]]
+            if not len(others):
+                continue
+            row = values[edges[one] : edges[one + 1]]
+            many = np.concatenate([values[edges[o] : edges[o + 1]] for o in others])
+            hit = row[np.minimum(np.searchsorted(row, many), len(row) - 1)] == many
+            overlap = np.add.reduceat(hit.astype(np.int64), np.cumsum(size[others]) - size[others])
+            for other in others[100 * overlap >= percent * (len(row) + size[others] - overlap)].tolist():
+                if group[other] != group[one]:
+                    group[group == group[other]] = group[one]
+                    links.append((one, other))
+        at = np.array(links, dtype=np.int64).reshape(len(links), 2)
+        return pa.table({"a": rows["node"].take(pa.array(at[:, 0])), "b": rows["node"].take(pa.array(at[:, 1]))})
+
+    held = needed.join(sets, "node").groupBy("row_block", "column_block")
+    return placed.groupBy("block_a", "block_b").cogroup(held).applyInArrow(product, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -131,21 +173,23 @@ def near_duplicates(docs: DataFrame, text: str = "text", size: int = 5, percent:
     rows = signed.where("n > 0 and doc_id is not null").dropDuplicates(["node"])
     rare = rows.select("node", "n", F.explode("rare").alias("key"))
     lists = rare.groupBy("key").agg(F.count("*").alias("m")).where("m > 1")
-    members = stored(rare.join(lists, "key"))
+    frequent_first = Window.partitionBy("node").orderBy(F.desc("m"), "key")
+    members = rare.join(lists, "key").withColumn("place", F.row_number().over(frequent_first))
+    members = stored(members.where(F.col("place") > F.floor(F.col("n") / PASSED_OVER)).drop("place"))
     longest = members.agg(F.max("m")).first()[0] or 0
     owners = signed.where("n > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
 
-    links = None
+    links = roots = None
     done, block = 0.0, float(FIRST_BLOCK)
     while longest and done < longest:
         # Nodes are random numbers, so this range holds about ``block - done`` members of the longest list.
         low = int(-(2**63) + 2**64 * min(done / longest, 1))
         high = int(-(2**63) + 2**64 * min(block / longest, 1))
         known = members
-        if links is None:
+        if roots is None:
             known = known.withColumn("label", F.col("node"))
         else:
-            known = known.join(_labels(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
+            known = known.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
         left = known.where(F.col("node") >= low)
         if high < 2**63:
             left = left.where(F.col("node") < high)
@@ -153,25 +197,24 @@ def near_duplicates(docs: DataFrame, text: str = "text", size: int = 5, percent:
         right = known.select("key", F.col("node").alias("b"), F.col("n").alias("n_b"), "label")
         fits = "a < b and label_a <> label and 100 * least(n_a, n_b) >= {0} * greatest(n_a, n_b)".format(percent)
         shared = left.join(right, "key").where(fits).groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared"))
-        pairs = stored(shared.where(F.col("shared") >= _shared_at_least(F.least("n_a", "n_b"))).drop("shared"))
+        bound = F.floor(F.least("n_a", "n_b") / SURPLUS) + 1
+        bound = bound - F.floor(F.col("n_a") / PASSED_OVER) - F.floor(F.col("n_b") / PASSED_OVER)
+        pairs = stored(shared.where(F.col("shared") >= bound).drop("shared"))
         if not pairs.isEmpty():
             wanted = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
             wanted = stored(wanted.join(owners, "node"))
             sets = _likely(texts, "doc_id", wanted).join(wanted, "doc_id")
             sets = sets.select("node", _shingle_arrays(size)("text").alias("shingles")).dropDuplicates(["node"])
             sets = stored(sets)
-            both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-            overlap = F.size(F.array_intersect("set_a", "set_b"))
-            similar = 100 * F.col("overlap") >= percent * (F.col("n_a") + F.col("n_b") - F.col("overlap"))
-            found = both.select("a", "b", "n_a", "n_b", overlap.alias("overlap")).where(similar).select("a", "b")
+            found = _similar_pairs(pairs, sets, -(-sets.count() // BLOCK_ROWS), percent)
             links = stored(found if links is None else links.unionAll(found))
+            roots = stored(connected_components(links))
         done, block = block, block * GROWTH
 
     groups = signed.select("doc_id", F.col("n").alias("n_shingles"), "node")
-    if links is None:
+    if roots is None:
         groups = groups.withColumn("root", F.col("node"))
     else:
-        roots = connected_components(links)
         groups = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = groups.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
     own = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
