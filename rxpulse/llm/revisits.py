@@ -36,7 +36,7 @@ def _lower_names(headers: Column) -> Column:
     return F.map_from_entries(last)
 
 
-def resolve_revisits(captures: DataFrame, span: str = "1 day") -> DataFrame:
+def resolve_revisits(captures: DataFrame, span_seconds: int = 86_400) -> DataFrame:
     """``captures`` with ``canonical_url``, ``resolution``, ``source_id`` and ``merged_headers``.
 
     ``captures`` has ``capture_id``, ``url``, ``captured_at``, ``status`` and ``headers`` (a map).
@@ -46,16 +46,17 @@ def resolve_revisits(captures: DataFrame, span: str = "1 day") -> DataFrame:
     of several full responses at one time the one with the greatest id counts.  Captures without URL or time match
     nothing.  Repeated rows are resolved each, and columns with the names of results are replaced.
 
-    The latest full response is carried from one ``span`` of time to the next before captures are compared within
+    The latest full response is carried from one span of ``span_seconds`` to the next before captures are compared within
     their span, so a URL that is captured very often is spread over many tasks.
     """
     results = ("canonical_url", "resolution", "source_id", "merged_headers")
+    at = F.unix_micros(F.col("captured_at").cast("timestamp"))
     rows = captures.drop(*results).withColumns(
         {
             "canonical_url": canonical_url("url"),
             "_headers": _lower_names(F.col("headers")),
-            "_at": F.unix_micros(F.col("captured_at").cast("timestamp")),
-            "_span": F.window(F.col("captured_at").cast("timestamp"), span)["start"],
+            "_at": at,
+            "_span": F.floor(at / (1_000_000 * span_seconds)),
         }
     )
     placed = rows.where("canonical_url is not null and captured_at is not null")
