@@ -4,6 +4,7 @@ from rxpulse.functions.exprs import (
     attach_row,
     clip_between,
     clip_low,
+    dec_mean,
     dec_ratio,
     div_floor1,
     div_or_null,
@@ -11,6 +12,7 @@ from rxpulse.functions.exprs import (
     first_by_order,
     iso_date,
     pct,
+    plain_mean,
     round_half_even,
 )
 
@@ -18,6 +20,7 @@ __all__ = [
     "attach_row",
     "clip_between",
     "clip_low",
+    "dec_mean",
     "dec_ratio",
     "div_floor1",
     "div_or_null",
@@ -25,5 +28,6 @@ __all__ = [
     "first_by_order",
     "iso_date",
     "pct",
+    "plain_mean",
     "round_half_even",
 ]

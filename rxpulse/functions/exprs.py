@@ -60,13 +60,26 @@ def pct(a: ColumnOrName, b: ColumnOrName, places: int = 2) -> Column:
 
 
 def dec_ratio(a: ColumnOrName, b: ColumnOrName, places: int, scale: int = 1) -> Column:
-    """scale × a / b in exact decimal arithmetic, rounded half away from zero, as double.
+    """scale × a / b rounded once, half away from zero, as double.
 
-    NULL when b is 0 or either side is NULL.  Working in decimals means a true
-    tie such as 0.125 rounds up, which binary doubles cannot promise.
+    NULL when b is 0 or either side is NULL.  The quotient is found in whole units
+    of the last place, so no earlier rounding of the division can tip it over.
     """
-    num = _c(a).cast("decimal(30,4)") * F.lit(scale).cast("decimal(30,4)") if scale != 1 else _c(a).cast("decimal(30,4)")
-    return F.round(F.try_divide(num, _c(b).cast("decimal(30,4)")), places).cast("double")
+    num, den = _c(a).cast("decimal(30,4)"), _c(b).cast("decimal(30,4)")
+    doubled = F.abs(num) * F.lit(2 * scale * 10**places).cast("decimal(7,0)")
+    units = F.call_function("div", doubled + F.abs(den), F.abs(den) * F.lit(2).cast("decimal(1,0)"))
+    signed = F.when((num < 0) == (den < 0), units).otherwise(-units)
+    return F.when(den != 0, signed.cast("double") / F.lit(float(10**places)))
+
+
+def dec_mean(c: ColumnOrName, places: int) -> Column:
+    """Mean of the non-NULL values, rounded once, half away from zero, as double."""
+    return dec_ratio(F.sum(_c(c)), F.count(_c(c)), places)
+
+
+def plain_mean(c: ColumnOrName) -> Column:
+    """Unrounded mean of the non-NULL values as double, from their exact decimal sum."""
+    return F.try_divide(F.sum(_c(c)).cast("double"), F.count(_c(c)))
 
 
 def round_half_even(c: ColumnOrName, places: int) -> Column:

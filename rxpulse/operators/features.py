@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxpulse.functions import attach_row, div_floor1
+from rxpulse.functions import attach_row, dec_mean, div_floor1, plain_mean
 from rxpulse.operators.kpis import rx_by_territory
 
 MONEY = "decimal(38,2)"
@@ -48,7 +48,7 @@ def monthly_demand(sales: DataFrame) -> DataFrame:
             F.coalesce(F.sum("units_sold"), F.lit(0)).cast("bigint").alias("units_sold"),
             F.sum("revenue").cast(MONEY).alias("revenue"),
             F.count("revenue").alias("n_transactions"),
-            F.avg("unit_price").cast("double").alias("avg_unit_price"),
+            plain_mean("unit_price").alias("avg_unit_price"),
         )
     )
 
@@ -127,7 +127,7 @@ def rfm_features(rx: DataFrame, hcps: DataFrame | None = None) -> DataFrame:
         F.min("prescription_date").alias("_first"),
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("total_value"), F.lit(0)).cast(MONEY).alias("monetary"),
-        F.round(F.avg("total_value"), 2).cast("double").alias("avg_rx_value"),
+        dec_mean("total_value", 2).alias("avg_rx_value"),
         F.countDistinct("drug_name").alias("unique_drugs"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
     )

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxpulse.functions import attach_row, dec_ratio, pct
+from rxpulse.functions import attach_row, dec_mean, dec_ratio, pct
 
 MONEY = "decimal(38,2)"
 DEFAULT_START = dt.date(2024, 1, 1)
@@ -37,7 +37,7 @@ def sales_scorecard(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sales_transactions"),
         F.countDistinct("territory_id").alias("active_territories"),
         F.countDistinct("drug_name").alias("active_brands"),
-        F.round(F.avg("unit_price"), 2).cast("decimal(16,2)").alias("avg_unit_price"),
+        dec_mean("unit_price", 2).cast("decimal(16,2)").alias("avg_unit_price"),
     )
 
 
@@ -241,7 +241,7 @@ def rep_productivity(activity: DataFrame) -> DataFrame:
     return activity.groupBy(*REP_KEY).agg(
         F.count(F.lit(1)).alias("total_activities"),
         F.countDistinct("hcp_id").alias("unique_hcps_touched"),
-        F.round(F.avg(F.col("duration_minutes").cast("decimal(12,0)")), 1).cast("double").alias(
+        dec_mean("duration_minutes", 1).alias(
             "avg_duration_minutes"
         ),
         _count_if(t == "Visit").alias("visits"),
@@ -278,7 +278,7 @@ def sample_efficiency(activity: DataFrame) -> DataFrame:
     return drops.groupBy(*REP_KEY).agg(
         F.count(F.lit(1)).alias("sample_drop_events"),
         F.sum("samples_left").cast("bigint").alias("total_samples_distributed"),
-        F.round(F.avg(F.col("samples_left").cast("decimal(12,0)")), 2).cast("double").alias("avg_samples_per_drop"),
+        dec_mean("samples_left", 2).alias("avg_samples_per_drop"),
         pct(_count_if(F.col("outcome") == "Positive"), F.count(F.lit(1))).alias(
             "positive_sample_outcome_rate_pct"
         ),

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxpulse.functions import attach_row, div_or_null
+from rxpulse.functions import attach_row, dec_mean, div_or_null
 
 MONEY = "decimal(38,2)"
 
@@ -270,7 +270,7 @@ def revenue_by_territory(sales: DataFrame) -> DataFrame:
     per = sales.where(F.col("territory_id").isNotNull()).groupBy("territory_id").agg(F.sum("revenue").cast(MONEY).alias("revenue"))
     total = per.agg(F.sum("revenue").alias("_all"))
     return attach_row(per, total).select(
-        "territory_id", "revenue", (F.col("revenue").cast("double") * 100 / F.col("_all").cast("double")).alias("share_pct")
+        "territory_id", "revenue", F.try_divide(F.col("revenue").cast("double") * 100, F.col("_all").cast("double")).alias("share_pct")
     )
 
 
@@ -281,7 +281,7 @@ def price_ranges(sales: DataFrame) -> DataFrame:
         .groupBy("drug_name")
         .agg(
             F.round(F.min("unit_price"), 0).cast("double").alias("min_price"),
-            F.round(F.avg("unit_price"), 0).cast("double").alias("avg_price"),
+            dec_mean("unit_price", 0).alias("avg_price"),
             F.round(F.max("unit_price"), 0).cast("double").alias("max_price"),
         )
     )
@@ -311,10 +311,11 @@ def campaign_outcomes(promos: DataFrame) -> DataFrame:
     """SUCCESS / NEUTRAL / FAILED by revenue ROI, with the prescription lift %."""
     uplift = F.col("revenue_after") - F.col("revenue_before")
     roi = F.try_divide(uplift.cast("double"), F.col("budget").cast("double"))
+    gain, spent = F.when(F.col("budget") < 0, -uplift).otherwise(uplift), F.abs("budget")
     status = (
         F.when((F.col("budget") == 0) & uplift.isNotNull(), F.when(uplift > 0, "SUCCESS").otherwise("FAILED"))
-        .when(roi > 0.5, "SUCCESS")
-        .when(roi > -0.1, "NEUTRAL")
+        .when(gain * 2 > spent, "SUCCESS")
+        .when(gain * 10 > -spent, "NEUTRAL")
         .otherwise("FAILED")
     )
     lift = F.col("prescriptions_after") - F.col("prescriptions_before")

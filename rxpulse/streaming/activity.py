@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rxpulse.functions import pct
+from rxpulse.functions import dec_ratio, pct
 from rxpulse.operators.cleaning import ACTIVITY_SOURCE_COLUMNS, clean_activity_rows
 from rxpulse.streaming.common import latest_per_key, run_until_drained, use_rocksdb_state, write_batch_partition
 
@@ -76,9 +76,7 @@ def read_rep_counts(spark: SparkSession, result_dir: str) -> DataFrame:
         *REP_KEY,
         F.col("total_activities").cast("bigint"),
         F.col("unique_hcps_touched").cast("bigint"),
-        F.round(F.try_divide(F.col("_ds").cast("decimal(30,4)"), F.col("_dn").cast("decimal(30,4)")), 1)
-        .cast("double")
-        .alias("avg_duration_minutes"),
+        dec_ratio("_ds", "_dn", 1).alias("avg_duration_minutes"),
         F.col("visits").cast("bigint"),
         F.col("phone_calls").cast("bigint"),
         F.col("virtual_meetings").cast("bigint"),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rxpulse.functions import plain_mean
 from rxpulse.operators.cleaning import SALES_SOURCE_COLUMNS, clean_sales_rows
 from rxpulse.streaming.common import latest_per_key, run_until_drained, use_rocksdb_state, write_batch_partition
 
@@ -64,7 +65,7 @@ def demand_state(raw_stream: DataFrame) -> DataFrame:
         F.sum("units_sold").alias("units_sum"),
         F.sum("revenue").alias("revenue_sum"),
         F.count("revenue").alias("n_transactions"),
-        F.avg("unit_price").cast("double").alias("avg_unit_price"),
+        plain_mean("unit_price").alias("avg_unit_price"),
     )
 
 

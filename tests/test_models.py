@@ -40,12 +40,12 @@ def test_silhouette_matches_brute_force(spark):
     assert got.silhouette == pytest.approx(_brute_silhouette(x, lab), abs=1e-9)
 
 
-def test_silhouette_sampled_anchors_close(spark):
+def test_silhouette_same_for_any_block_size(spark):
     rng = np.random.default_rng(3)
     x = np.vstack([rng.normal(0, 1, (300, 2)), rng.normal(4, 1, (300, 2))])
     lab = np.array([0] * 300 + [1] * 300)
-    got = segmentation.silhouette(_points(spark, x, lab), ["z_a", "z_b"], max_anchors=200).first().silhouette
-    assert abs(got - _brute_silhouette(x, lab)) < 0.05
+    got = segmentation.silhouette(_points(spark, x, lab), ["z_a", "z_b"], block_rows=70).first().silhouette
+    assert got == pytest.approx(_brute_silhouette(x, lab), abs=1e-9)
 
 
 def test_kmeans_recovers_planted_clusters_and_nearest_mean(spark):
