@@ -19,7 +19,7 @@ cand AS (
            json_extract_string(res, '$.openfda.generic_name[0]') AS generic_name,
            json_extract_string(res, '$.openfda.manufacturer_name[0]') AS manufacturer,
            json_extract_string(prd, '$.dosage_form') AS product_type,
-           CASE WHEN json_type(prd, '$.route') IS NULL OR json_type(prd, '$.route') = 'NULL' THEN ''
+           CASE WHEN json_type(prd, '$.route') IS NULL THEN ''
                 WHEN json_type(prd, '$.route') = 'ARRAY' THEN json_extract_string(prd, '$.route[0]')
                 ELSE json_extract_string(prd, '$.route') END AS route,
            json_extract_string(res, '$.openfda.pharm_class_epc[0]') AS pharm_class,

@@ -40,11 +40,12 @@ def test_flatten_labels_rules(spark):
         "meta": {"skip": 2, "limit": 2, "total": 4},
         "results": [
             {"set_id": "c", "products": [{"brand_name": "Alpha", "dosage_form": "GEL", "route": "TOPICAL"}]},
-            {"set_id": "d", "products": [{"brand_name": "Beta", "route": []}, {"brand_name": "Gamma"}]},
+            {"set_id": "d", "products": [{"brand_name": "Beta", "route": []}, {"brand_name": "Gamma"}, {"brand_name": "Delta", "route": None}]},
         ],
     }
     out = {r.brand_name: r for r in labels.flatten_drug_labels(_pages(spark, [page1, page2])).collect()}
-    assert set(out) == {"Alpha", "ALPHA", "Beta", "Gamma"}
+    assert set(out) == {"Alpha", "ALPHA", "Beta", "Gamma", "Delta"}
+    assert out["Gamma"].route == "" and out["Delta"].route is None
     assert out["Alpha"].route == "ORAL" and out["Alpha"].product_type == "TABLET" and out["Alpha"].generic_name == "G1"
     assert out["Alpha"].pharm_class is None and out["ALPHA"].route == "INTRAVENOUS"
     assert out["Beta"].route is None and out["Gamma"].route == "" and out["Gamma"].manufacturer is None
