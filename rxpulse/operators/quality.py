@@ -80,9 +80,9 @@ def orphan_keys(tables: dict[str, DataFrame], checks=KEY_CHECKS) -> DataFrame:
     """Distinct child values missing from the parent set (EXCEPT DISTINCT; NULL equals NULL), PASS or FAIL."""
     rows = []
     for name, child, ccol, parent, pcol in checks:
-        missing = (
-            tables[child].select(F.col(ccol).alias("_k")).subtract(tables[parent].select(F.col(pcol).alias("_k")))
-        )
+        # distinct on both sides first, so that keys are compared and not rows: some keys hold a tenth of a fact table
+        children = tables[child].select(F.col(ccol).alias("_k")).distinct()
+        missing = children.subtract(tables[parent].select(F.col(pcol).alias("_k")).distinct())
         rows.append(missing.agg(F.count(F.lit(1)).alias("missing_keys")).select(F.lit(name).alias("check_name"), "missing_keys"))
     return _union(rows).select(
         "check_name", "missing_keys", F.when(F.col("missing_keys") == 0, "PASS").otherwise("FAIL").alias("status")
