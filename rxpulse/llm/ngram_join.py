@@ -30,11 +30,14 @@ from rxpulse.llm.words import mix, shingle_sets, text_blocks
 SLOT_BITS = 20
 """Shingle frequencies are estimated in 2**20 slots; the estimate only orders columns and never changes results."""
 
-BLOCK_ROWS = 1_000
+BLOCK_ROWS = 2_000
 """About this many documents are in a block of rows when overlaps are accumulated over all columns."""
 
-FIRST_BLOCK = 4
-GROWTH = 16
+PART_ROWS = 2_000
+"""Rows of the left factor that one task multiplies with a family of columns."""
+
+FIRST_BLOCK = 16
+GROWTH = 256
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -101,6 +104,54 @@ def _shingle_arrays(size: int):
     return shingles.asNondeterministic()
 
 
+def _members(rows: DataFrame) -> DataFrame:
+    """The first column block by families of columns: ``family``, ``node``, ``n``, its ``keys`` there, ``longest``.
+
+    Columns with the same first and last document form a family.  Copies of a text share most of their columns
+    in a few families, so that an overlap is added up from a few products, not one per shingle.
+    """
+    rare = rows.select("node", "n", F.explode("rare").alias("key"))
+    lists = rare.groupBy("key").agg(F.count("*").alias("m"), F.xxhash64(F.min("node"), F.max("node")).alias("family"))
+    frequent_first = Window.partitionBy("node").orderBy(F.desc("m"), "key")
+    placed = rare.join(lists.where("m > 1"), "key").withColumn("place", F.row_number().over(frequent_first))
+    used = placed.where(F.col("place") > F.floor(F.col("n") / PASSED_OVER))
+    return used.groupBy("node", "n", "family").agg(F.collect_list("key").alias("keys"), F.max("m").alias("longest"))
+
+
+def _overlaps(known: DataFrame, low: int, high: int, percent: int) -> DataFrame:
+    """Number of ``shared`` columns of the first block for documents ``a`` < ``b`` of fitting size, ``a`` in a range.
+
+    Pairs with one ``label`` are connected and left out.  In a family, only pairs with a document outside its
+    most frequent label are formed; many such documents are spread over parts.
+    """
+    sizes = known.groupBy("family", "label").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy("family").agg(F.max_by("label", F.struct("size", "label")).alias("main"), F.count("*").alias("labels"))
+    known = known.join(mixed.where("labels > 1").drop("labels"), "family").withColumn("outside", F.expr("label <> main"))
+    left = known.where(F.col("node") >= low)
+    if high < 2**63:
+        left = left.where(F.col("node") < high)
+    parts = left.groupBy("family", "outside").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
+    left = left.join(parts, ["family", "outside"]).select(
+        "family",
+        F.col("outside").alias("all"),
+        F.expr("cast(pmod(xxhash64(node), parts) as int)").alias("part"),
+        *(F.col(name).alias(f"{name}_a") for name in ("node", "n", "label", "keys")),
+    )
+    # Documents outside the main label meet all others, those inside only the ones outside.
+    right = known.withColumn("all", F.explode(F.expr("if(outside, array(true, false), array(true))"))).drop("outside")
+    right = right.join(parts.withColumnRenamed("outside", "all"), ["family", "all"])
+    right = right.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
+    fits = f"node_a < node and label_a <> label and 100 * least(n_a, n) >= {percent} * greatest(n_a, n)"
+    pairs = left.join(right, ["family", "all", "part"]).where(fits).select(
+        F.col("node_a").alias("a"),
+        F.col("node").alias("b"),
+        "n_a",
+        F.col("n").alias("n_b"),
+        F.size(F.array_intersect("keys_a", "keys")).alias("shared"),
+    )
+    return pairs.where("shared > 0").groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
+
+
 def _likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """``rows`` whose key may be in ``wanted``: all that are, and few others.
 
@@ -171,15 +222,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", size: int = 5, percent:
     signed = texts.select("doc_id", _signatures(levels, size, percent)("text").alias("s")).select("doc_id", "s.*")
     signed = stored(signed)
     rows = signed.where("n > 0 and doc_id is not null").dropDuplicates(["node"])
-    rare = rows.select("node", "n", F.explode("rare").alias("key"))
-    lists = rare.groupBy("key").agg(F.count("*").alias("m")).where("m > 1")
-    frequent_first = Window.partitionBy("node").orderBy(F.desc("m"), "key")
-    members = rare.join(lists, "key").withColumn("place", F.row_number().over(frequent_first))
-    members = stored(members.where(F.col("place") > F.floor(F.col("n") / PASSED_OVER)).drop("place"))
-    longest = members.agg(F.max("m")).first()[0] or 0
+    members = stored(_members(rows))
+    longest = members.agg(F.max("longest")).first()[0] or 0
     owners = signed.where("n > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
 
-    links = roots = None
+    roots = None
     done, block = 0.0, float(FIRST_BLOCK)
     while longest and done < longest:
         # Nodes are random numbers, so this range holds about ``block - done`` members of the longest list.
@@ -190,16 +237,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", size: int = 5, percent:
             known = known.withColumn("label", F.col("node"))
         else:
             known = known.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
-        left = known.where(F.col("node") >= low)
-        if high < 2**63:
-            left = left.where(F.col("node") < high)
-        left = left.select("key", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("label").alias("label_a"))
-        right = known.select("key", F.col("node").alias("b"), F.col("n").alias("n_b"), "label")
-        fits = "a < b and label_a <> label and 100 * least(n_a, n_b) >= {0} * greatest(n_a, n_b)".format(percent)
-        shared = left.join(right, "key").where(fits).groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared"))
+        shared = _overlaps(known, low, high, percent)
         bound = F.floor(F.least("n_a", "n_b") / SURPLUS) + 1
         bound = bound - F.floor(F.col("n_a") / PASSED_OVER) - F.floor(F.col("n_b") / PASSED_OVER)
-        pairs = stored(shared.where(F.col("shared") >= bound).drop("shared"))
+        pairs = stored(shared.where(F.col("shared") >= bound).select("a", "b"))
         if not pairs.isEmpty():
             wanted = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
             wanted = stored(wanted.join(owners, "node"))
@@ -207,8 +248,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", size: int = 5, percent:
             sets = sets.select("node", _shingle_arrays(size)("text").alias("shingles")).dropDuplicates(["node"])
             sets = stored(sets)
             found = _similar_pairs(pairs, sets, -(-sets.count() // BLOCK_ROWS), percent)
-            links = stored(found if links is None else links.unionAll(found))
-            roots = stored(connected_components(links))
+            # Earlier components enter as stars around their roots.
+            roots = stored(connected_components(found if roots is None else found.unionAll(roots)))
         done, block = block, block * GROWTH
 
     groups = signed.select("doc_id", F.col("n").alias("n_shingles"), "node")
