@@ -28,14 +28,21 @@ def sales_measures(sales: DataFrame, by=("year_month", "territory_id")) -> DataF
     (last key NULL, is_total true).  The default grain is (month, territory)."""
     by = list(by)
     m = sales.withColumn("year_month", F.trunc("sale_date", "month"))
-    agg = m.groupingSets([by, by[:-1]], *by).agg(
+    # Subtotals and distinct counts copy rows, so they start from sums, not from single sales.
+    parts = m.groupBy(*dict.fromkeys([*by, "territory_id", "drug_name"])).agg(
+        F.sum("revenue").alias("_revenue"),
+        F.sum("units_sold").alias("_units"),
+        F.count("revenue").alias("_with_revenue"),
+        F.count(F.lit(1)).alias("_sales"),
+    )
+    agg = parts.groupingSets([by, by[:-1]], *by).agg(
         F.grouping_id().alias("_gid"),
-        F.sum("revenue").cast(MONEY).alias("total_revenue"),
-        F.sum("units_sold").cast("bigint").alias("total_units_sold"),
-        F.avg(F.col("revenue").cast("double")).alias("avg_transaction"),
+        F.sum("_revenue").cast(MONEY).alias("total_revenue"),
+        F.sum("_units").cast("bigint").alias("total_units_sold"),
+        F.try_divide(F.sum("_revenue").cast("double"), F.sum("_with_revenue")).alias("avg_transaction"),
         F.countDistinct("territory_id").alias("active_territories"),
         F.countDistinct("drug_name").alias("active_brands"),
-        F.count(F.lit(1)).alias("sales_transactions"),
+        F.sum("_sales").alias("sales_transactions"),
     )
     return agg.select(
         *by,
@@ -174,16 +181,27 @@ def activity_measures(activity: DataFrame, by=("territory_id",)) -> DataFrame:
     """Per ``by`` group (territory by default): reps, activities, positive rate, mean duration,
     HCPs touched, counts by type."""
     t = F.col("activity_type")
-    agg = activity.groupBy(*by).agg(
-        F.countDistinct("rep_id").alias("total_reps"),
-        F.count(F.lit(1)).alias("total_activities"),
+    # The two distinct counts copy rows, so they start from counts per rep and HCP, not from single activities.
+    parts = activity.groupBy(*dict.fromkeys([*by, "rep_id", "hcp_id"])).agg(
+        F.count(F.lit(1)).alias("_n"),
         _count_if(F.col("outcome") == "Positive").alias("_pos"),
-        F.avg(F.col("duration_minutes").cast("double")).alias("avg_duration"),
+        F.sum(F.col("duration_minutes").cast("double")).alias("_minutes"),
+        F.count("duration_minutes").alias("_timed"),
+        _count_if(t == "Visit").alias("_visits"),
+        _count_if(t == "Phone Call").alias("_calls"),
+        _count_if(t == "Virtual Meeting").alias("_meetings"),
+        _count_if(t == "Sample Drop").alias("_drops"),
+    )
+    agg = parts.groupBy(*by).agg(
+        F.countDistinct("rep_id").alias("total_reps"),
+        F.sum("_n").alias("total_activities"),
+        F.sum("_pos").alias("_pos"),
+        F.try_divide(F.sum("_minutes"), F.sum("_timed")).alias("avg_duration"),
         F.countDistinct("hcp_id").alias("unique_hcps_touched"),
-        _count_if(t == "Visit").alias("total_visits"),
-        _count_if(t == "Phone Call").alias("total_phone_calls"),
-        _count_if(t == "Virtual Meeting").alias("total_virtual_meetings"),
-        _count_if(t == "Sample Drop").alias("total_sample_drops"),
+        F.sum("_visits").alias("total_visits"),
+        F.sum("_calls").alias("total_phone_calls"),
+        F.sum("_meetings").alias("total_virtual_meetings"),
+        F.sum("_drops").alias("total_sample_drops"),
     )
     return agg.select(
         *by,

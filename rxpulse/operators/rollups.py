@@ -43,22 +43,21 @@ def approx_unit_price_quantiles(sales: DataFrame, accuracy: int = 1000) -> DataF
 def sales_rollup(sales: DataFrame, territories: DataFrame) -> DataFrame:
     """Revenue, units and transactions over (region, territory, quarter) with subtotals and a grand total.
 
-    The territory dimension is small; adaptive execution broadcasts it to the
-    sales scan after checking its size at run time.
+    Sales are summed per territory and quarter before they meet the territories, so only sums are copied
+    for the subtotals.
     """
+    per = sales.groupBy("territory_id", F.trunc("sale_date", "quarter").alias("quarter_start")).agg(
+        F.sum("revenue").alias("_revenue"), F.sum("units_sold").alias("_units"), F.count(F.lit(1)).alias("_sales")
+    )
     dims = territories.select("territory_id", "region")
-    j = sales.join(dims, "territory_id", "left").select(
-        "region",
-        F.when(F.col("region").isNotNull(), F.col("territory_id")).alias("territory_id"),
-        F.trunc("sale_date", "quarter").alias("quarter_start"),
-        "revenue",
-        "units_sold",
+    j = per.join(dims, "territory_id", "left").withColumn(
+        "territory_id", F.when(F.col("region").isNotNull(), F.col("territory_id"))
     )
     agg = j.rollup("region", "territory_id", "quarter_start").agg(
         F.grouping_id().alias("_gid"),
-        F.sum("revenue").cast(MONEY).alias("revenue"),
-        F.sum("units_sold").cast("bigint").alias("units"),
-        F.count(F.lit(1)).alias("transactions"),
+        F.sum("_revenue").cast(MONEY).alias("revenue"),
+        F.sum("_units").cast("bigint").alias("units"),
+        F.sum("_sales").alias("transactions"),
     )
     level = F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2).when(F.col("_gid") == 3, 1).otherwise(0)
     return agg.select(
