@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rxpulse.functions import attach_row, dec_mean, div_floor1, plain_mean
 from rxpulse.operators.kpis import rx_by_territory
+from rxpulse.storage import materialize, run_dir
 
 MONEY = "decimal(38,2)"
 SERIES = ["drug_name", "territory_id"]
@@ -90,9 +91,12 @@ def demand_features(sales: DataFrame, leak_free: bool = False) -> DataFrame:
 
     Lags count rows, not months (missing months are not filled).  With
     ``leak_free`` the rolling statistics use only the three preceding rows and
-    price and transaction count come from the previous row.
+    price and transaction count come from the previous row.  The monthly table
+    is written once to the run's folder, so the series and both code lists
+    share one pass over the sales.
     """
-    monthly = monthly_demand(sales)
+    spark = sales.sparkSession
+    monthly = materialize(monthly_demand(sales), run_dir(spark, "monthly_demand"))
     w = Window.partitionBy(*SERIES).orderBy("year_month")
     frame = w.rowsBetween(-3, -1) if leak_free else w.rowsBetween(-2, 0)
     units = F.col("units_sold")
@@ -120,7 +124,8 @@ def rfm_features(rx: DataFrame, hcps: DataFrame | None = None) -> DataFrame:
     """Recency, frequency, monetary and related features per prescribing HCP.
 
     Recency is measured against the last date of the whole table, a one-row
-    aggregate broadcast to every HCP row.
+    aggregate broadcast to every HCP row.  It comes from the per-HCP figures,
+    written once, so the prescriptions are read a single time.
     """
     per = rx.groupBy("hcp_id").agg(
         F.max("prescription_date").alias("_last"),
@@ -131,7 +136,8 @@ def rfm_features(rx: DataFrame, hcps: DataFrame | None = None) -> DataFrame:
         F.countDistinct("drug_name").alias("unique_drugs"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
     )
-    ref = rx.agg(F.max("prescription_date").alias("_ref"))
+    per = materialize(per, run_dir(rx.sparkSession, "prescriptions_per_hcp"))
+    ref = per.agg(F.max("_last").alias("_ref"))
     out = attach_row(per, ref).select(
         "hcp_id",
         F.datediff("_ref", "_last").cast("int").alias("recency"),

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from rxpulse.operators import features
 from rxpulse.plans import jobs
+from rxpulse.plans.context import CleanTables
 
 REPORTS = [
     "clean_sales",
@@ -67,6 +69,14 @@ def test_sales_window_reaches_the_scan(spark, sf0001):
     assert "GreaterThanOrEqual(sale_date,2024-01-01)" in plan and "LessThan(sale_date,2026-01-01)" in plan
 
 
+def test_features_read_each_fact_once(spark, sf0001):
+    # The plans start from the stored aggregates; the facts were read to write those.
+    assert "pharma_sales" not in _plan(jobs.demand_features_leak_free(spark, sf0001))
+    tables = CleanTables(spark, sf0001)
+    plan = _plan(features.rfm_features(tables.prescriptions, tables.hcp_master))
+    assert "prescriptions.parquet" not in plan and "hcp_master.parquet" in plan
+
+
 def test_hot_key_is_reduced_before_the_shuffle(spark):
     from rxpulse.operators import cleaning
     from rxpulse.schemas import raw_schema
