@@ -140,10 +140,10 @@ def nightly_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         lambda: features.rep_features(t.rep_activity, t.prescriptions, t.hcp_master),
     )
     seg_dir = os.path.join(out_dir, "segmentation")
-    if not _done(spark, os.path.join(seg_dir, "hcp_segments")):
+    if not _done(spark, os.path.join(seg_dir, models.LAST_SEGMENTATION_OUTPUT)):
         models.run_segmentation(spark, data_dir, seg_dir, rfm=rfm)
     fc_dir = os.path.join(out_dir, "forecast")
-    if not _done(spark, os.path.join(fc_dir, "demand_forecasts")):
+    if not _done(spark, os.path.join(fc_dir, models.LAST_FORECAST_OUTPUT)):
         models.run_forecast(spark, data_dir, "series", fc_dir, forecast_settings or forecasting.TreeSettings(), demand=demand)
     outputs = [
         ("clean", os.path.join(clean_dir, "pharma_sales")),

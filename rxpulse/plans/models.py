@@ -19,6 +19,10 @@ from rxpulse.plans.context import CleanTables
 from rxpulse.sources.tables import table_path
 from rxpulse.storage import ensure_checkpoint_dir, materialize, run_dir
 
+# Each run writes this output last, so a run that has it has all the others.
+LAST_SEGMENTATION_OUTPUT = "scaling_stats"
+LAST_FORECAST_OUTPUT = "territory_forecasts"
+
 # (application id, job, data folder, settings, input fingerprint) -> finished run folder
 _FINISHED: dict[tuple, str] = {}
 
@@ -97,7 +101,7 @@ def run_segmentation(
     metrics = segmentation.segment_metrics(seg)
     metrics.write.mode("overwrite").json(out_dir + "/metrics")
     seg.fit.model.write().overwrite().save(out_dir + "/kmeans_model")
-    seg.stats.write.mode("overwrite").parquet(out_dir + "/scaling_stats")
+    seg.stats.write.mode("overwrite").parquet(f"{out_dir}/{LAST_SEGMENTATION_OUTPUT}")
     seg.scaled.unpersist()
     if key is not None:
         _FINISHED[key] = out_dir
@@ -154,8 +158,8 @@ def run_forecast(
     metrics = forecasting.forecast_metrics(scored, train_mean)
     metrics.write.mode("overwrite").json(out_dir + "/metrics")
     forecasting.feature_importance(spark, model).write.mode("overwrite").parquet(out_dir + "/feature_importance")
-    terr = materialize(forecasting.territory_forecasts(model, matrix), out_dir + "/territory_forecasts")
     model.write().overwrite().save(out_dir + "/model")
+    terr = materialize(forecasting.territory_forecasts(model, matrix), f"{out_dir}/{LAST_FORECAST_OUTPUT}")
     if key is not None:
         _FINISHED[key] = out_dir
     return ForecastRun(out_dir, spark.read.parquet(out_dir + "/demand_forecasts"), terr, metrics)

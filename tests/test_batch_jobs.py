@@ -7,6 +7,9 @@ import os
 import tempfile
 import time
 
+import pytest
+
+from rxpulse.operators import forecasting, segmentation
 from rxpulse.operators.forecasting import TreeSettings
 from rxpulse.plans import batch
 
@@ -38,6 +41,25 @@ def test_nightly_run_resumes_after_completed_stages(spark, sf0001):
     assert time.time() - start < 60  # every stage is found complete and skipped
 
 
+def test_nightly_run_completes_model_stages_that_were_stopped(spark, sf0001, monkeypatch):
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "nightly")
+
+    def stop(*_):
+        raise InterruptedError
+
+    # Each is called after its stage has written the first table.
+    for module, step in [(segmentation, "segment_summary"), (forecasting, "forecast_metrics")]:
+        with monkeypatch.context() as patch:
+            patch.setattr(module, step, stop)
+            with pytest.raises(InterruptedError):
+                batch.nightly_run(spark, sf0001, out, TreeSettings(rounds=2))
+    batch.nightly_run(spark, sf0001, out, TreeSettings(rounds=2))
+    segments = ["hcp_segments", "segment_summary", "metrics", "kmeans_model", "scaling_stats"]
+    forecast = ["demand_forecasts", "metrics", "feature_importance", "model", "territory_forecasts"]
+    assert set(segments) <= set(os.listdir(os.path.join(out, "segmentation")))
+    assert set(forecast) <= set(os.listdir(os.path.join(out, "forecast")))
+
+
 def test_kpi_invariants_agree_with_reports(spark, sf0001):
     from pyspark.sql import functions as F
 
