@@ -116,8 +116,8 @@ def windows(word_hashes: np.ndarray, first_word: np.ndarray, size: int) -> tuple
     """Hashes of every ``size`` consecutive words that start at each word, and whether the window fits its text."""
     n = len(word_hashes)
     out = np.zeros(n, dtype=np.uint64)
-    for k, factor in enumerate(powers(size + 1)[1:]):
-        out[: n - k] += word_hashes[k:] * factor if k else word_hashes * factor
+    for k, factor in enumerate(powers(size + 1)[1 : n + 1]):  # a window has at most all words
+        out[: n - k] += word_hashes[k:] * factor
     last = np.repeat(first_word[1:], np.diff(first_word))
     return mix(out), np.arange(n) + size <= last
 

@@ -79,6 +79,15 @@ def test_near_duplicates_equal_brute_force(docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("text", ["one two", "one two three"])
+def test_near_duplicates_of_a_lone_short_text(spark, text):
+    alone = spark.createDataFrame([(7, text)], "doc_id bigint, text string").coalesce(1)
+    assert [tuple(r) for r in near_duplicates(alone).collect()] == [(7, 1, 7)]
+    # the second partition holds nothing but the short text
+    apart = spark.createDataFrame([(8, "a b c d e f g"), (9, text)], "doc_id bigint, text string").repartitionByRange(2, "doc_id")
+    assert sorted(map(tuple, near_duplicates(apart).collect())) == [(8, 3, 8), (9, 1, 9)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (100, 100)], "a bigint, b bigint")
     assert {(r.node, r.root) for r in connected_components(links).collect()} == {(i, 0) for i in range(41)} | {(99, 99), (100, 99)}
