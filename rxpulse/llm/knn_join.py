@@ -3,8 +3,8 @@
 Every vector belongs to the cell of its nearest pivot.  Cells are summarised in rings of distance to
 the pivot.  From these summaries alone each query gets a score that its k-th best neighbour reaches at
 least, and by the Cauchy-Schwarz inequality the highest score that a ring can hold; it is sent only to
-cells with a ring that can matter.  Cells are solved in blocks of bounded size, so a crowded cell is
-shared by many tasks, and the blocks' candidates are merged.
+cells with a ring that can matter.  Cells are solved in blocks of bounded size, each for a bounded part
+of the queries at a time, so a crowded cell is shared by many tasks, and the blocks' candidates are merged.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ RING = 8
 
 MOST_RINGS = 32
 BLOCK_ROWS = 16_384
+QUERY_ROWS = 16_384
+"""About this many queries meet a block at a time."""
 
 
 def quantised(vectors: DataFrame, scale: int = 64) -> DataFrame:
@@ -129,15 +131,19 @@ def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20) -> Data
                 copies = blocks[wanted[1]]
                 row, cell = np.repeat(wanted[0], copies), np.repeat(wanted[1], copies)
                 block = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies)
-                chosen = part.select(["vec_id", "v"]).take(pa.array(row))
+                chosen = part.take(pa.array(row))
                 columns = [*chosen.columns, pa.array(cell.astype(np.int32)), pa.array(block), pa.array(floor[row, 0])]
-                yield pa.RecordBatch.from_arrays(columns, ["vec_id", "v", "cell", "block", "floor"])
+                yield pa.RecordBatch.from_arrays(columns, ["vec_id", "v", "part", "cell", "block", "floor"])
 
-    queries = cells.where(F.col("vec_id") % every == 0).select("vec_id", "v").mapInArrow(
-        routed, "vec_id bigint, v array<bigint>, cell int, block bigint, floor double"
+    asking = cells.where(F.col("vec_id") % every == 0).select("vec_id", "v")
+    parts = max(-(-asking.count() // QUERY_ROWS), 1)
+    asking = asking.withColumn("part", F.monotonically_increasing_id() % parts)
+    queries = asking.mapInArrow(
+        routed, "vec_id bigint, v array<bigint>, part bigint, cell int, block bigint, floor double"
     )
     sizes = F.array(*(F.lit(int(b)) for b in blocks))
     data = cells.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.get(sizes, F.col("cell")).cast("bigint")))
+    data = data.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))))
 
     def solved(asked: pa.Table, held: pa.Table) -> pa.Table:
         parts = []
@@ -163,8 +169,8 @@ def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20) -> Data
         return pa.concat_tables([*parts, empty])
 
     candidates = (
-        queries.groupBy("cell", "block")
-        .cogroup(data.select("vec_id", "v", "cell", "block").groupBy("cell", "block"))
+        queries.groupBy("cell", "block", "part")
+        .cogroup(data.select("vec_id", "v", "cell", "block", "part").groupBy("cell", "block", "part"))
         .applyInArrow(solved, "query_id bigint, vec_id bigint, score bigint")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -17,9 +17,10 @@ import pytest
 import sentencepiece
 import tiktoken
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from tokenizers import Tokenizer
 
-from rxpulse.llm import byte_bpe, packing, token_counts
+from rxpulse.llm import byte_bpe, knn_join, packing, token_counts
 from rxpulse.llm.components import connected_components
 from rxpulse.llm.compression_classifier import fit_compression_model, score_quality
 from rxpulse.llm.knn_join import nearest_neighbours, quantised
@@ -193,6 +194,24 @@ def test_neighbours_equal_brute_force(spark):
     assert nearest_neighbours(quantised(rows.where("vec_id < 3"))).count() == 2
 
 
+def test_neighbours_are_searched_in_bounded_groups(spark, monkeypatch):
+    x = np.random.default_rng(3).normal(size=(600, 4)).tolist()
+    rows = quantised(spark.createDataFrame(list(enumerate(x)), "vec_id bigint, embedding array<float>"))
+    want = sorted(map(tuple, nearest_neighbours(rows, every=2).collect()))
+    apply = PandasCogroupedOps.applyInArrow
+
+    def limited(self, solve, schema):
+        def checked(asked, held):
+            assert len(asked) <= 60 and len(held) <= 60
+            return solve(asked, held)
+
+        return apply(self, checked, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", limited)
+    monkeypatch.setattr(knn_join, "QUERY_ROWS", 30, raising=False)
+    assert sorted(map(tuple, nearest_neighbours(rows, every=2).collect())) == want
+
+
 def test_shards_are_even_and_stable(spark):
     shards = [f"s{i}" for i in range(7)]
     owner = claim_slots(shards, 1009)
