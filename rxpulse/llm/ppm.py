@@ -4,14 +4,13 @@ A text is modelled as its words, A-Z lower-cased, each closed by a space, and an
 predicted from the longest known context among the up to six bytes before it, back to the space that
 opens the word.  A byte that its context has never been followed by costs an escape to the next shorter
 context, in which the bytes already ruled out are excluded (escape method D: half a count for each
-follower seen).  Contexts stop at the
-word, so a word's probability is the same everywhere and is computed once for each distinct word.
+follower seen).
 
 The model also adapts to the text at hand: each word's probability is mixed with its share among the
 words before it, which counts the more the longer the text has gone on.
 
-Counts come from all training texts.  The trie that is sent to the executors is bounded: contexts and
-followers below a count that depends on the corpus are left out, and their bytes escape instead.
+Counts come from all training texts, and every context with its next byte stays in a stored table.  Texts are
+scored in blocks: the distinct contexts and bytes of a block are joined with that table.
 """
 
 from __future__ import annotations
@@ -25,105 +24,61 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
+from pyspark.sql.window import Window
 
 from rxpulse.llm.segments import SegmentMemo
 from rxpulse.llm.storage import stored
-from rxpulse.llm.words import LOWER_ASCII, span_hashes, text_blocks
+from rxpulse.llm.words import LOWER_ASCII, Texts, span_hashes, text_blocks
 
 ORDER = 6
 DISCOUNT = 0.5
 SPACE, END = 0x20, 0xFF
 ADAPTATION = 300
-"""After this many words, a text's own words and the trie count alike."""
+"""After this many words, a text's own words and the trained counts weigh alike."""
 
-MOST_FOLLOWERS = 1 << 20
-"""Most (context, next byte) pairs in the trie."""
+BLOCK_BYTES = 8 << 20
+"""About this many bytes of text are scored at a time; their distinct contexts are looked up once."""
 
 MOST_COMMON = 1 << 18
 """Most words whose counts are broadcast; the others' counts are joined."""
 
 
-def _contexts(words: list[bytes]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
-    """The bytes to predict in some words, packed contexts of each order, longest order, and the word of each byte.
+def _contexts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte to predict its key, which is its longest context and itself, and the number of its word.
 
-    An empty word stands for the end of a text.
+    Words are numbered through all texts, with one more number after each text's words for its end.  A key holds
+    the length of the context in its highest byte, then up to six bytes of context, and the byte in its lowest.
     """
-    stream = b"".join(b" " + (w + b" " if w else bytes([END])) for w in words)
-    data = np.frombuffer(stream, dtype=np.uint8).astype(np.uint64)
-    size = np.array([len(w) + 2 for w in words])
-    first = np.cumsum(size) - size
-    within = np.arange(len(data)) - np.repeat(first, size)
-    at = np.flatnonzero(within > 0)
-    packed = [np.zeros(len(at), dtype=np.uint64)]
+    starts, ends, first = texts.word_spans()
+    length, n_words = ends - starts, np.diff(first)
+    doc = np.repeat(np.arange(len(texts)), n_words)
+    closed = np.concatenate([[0], np.cumsum(length + 1)])
+    opening = closed[:-1] + 2 * doc  # the space before each word
+    stream = np.full(int(closed[-1]) + 2 * len(texts), SPACE, dtype=np.uint8)
+    within = np.arange(int(length.sum())) - np.repeat(np.cumsum(length) - length, length)
+    stream[np.repeat(opening + 1, length) + within] = LOWER_ASCII[texts.data[np.repeat(starts, length) + within]]
+    last = closed[first[1:]] + 2 * np.arange(len(texts)) + 1
+    stream[last] = END
+    begin = closed[first[:-1]] + 2 * np.arange(len(texts))
+
+    unit = np.zeros(len(stream), dtype=np.int64)
+    unit[opening + 1] = 1
+    unit[last] = 1
+    unit = np.cumsum(unit) - 1
+    origin = np.empty(len(texts) + len(starts), dtype=np.int64)
+    origin[np.arange(len(starts)) + doc] = opening
+    origin[first[1:] + np.arange(len(texts))] = last - 1
+    predicted = np.ones(len(stream), dtype=bool)
+    predicted[begin] = False
+    at = np.flatnonzero(predicted)
+    unit = unit[at]
+    longest = np.minimum(at - origin[unit], ORDER)
+    key = stream[at].astype(np.uint64) | (longest.astype(np.uint64) << np.uint64(56))
     for k in range(1, ORDER + 1):
-        earlier = data[np.maximum(at - k, 0)]
-        packed.append(packed[-1] | (earlier << np.uint64(8 * (k - 1))))
-    return data[at], packed, np.minimum(within[at], ORDER), np.repeat(np.arange(len(words)), size)[at]
-
-
-def _key(context: np.ndarray, order: int) -> np.ndarray:
-    return context | np.uint64(order << 48)
-
-
-@dataclass
-class Trie:
-    """Sorted (context, byte) keys with counts; per context its totals, and what its bytes hold in the parent."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-    contexts: np.ndarray
-    total: np.ndarray
-    distinct: np.ndarray
-    excluded: np.ndarray
-
-    @classmethod
-    def of(cls, keys: np.ndarray, counts: np.ndarray) -> Trie:
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order].astype(np.float64)
-        contexts, first = np.unique(keys >> np.uint64(8), return_index=True)
-        if not len(keys):
-            return cls(keys, counts, contexts, counts, counts, counts)
-        distinct = np.diff(np.append(first, len(keys)))
-        level = keys >> np.uint64(56)
-        shorter = np.maximum(level, np.uint64(1)) - np.uint64(1)
-        parent = (keys & ((np.uint64(1) << (shorter * np.uint64(8) + np.uint64(8))) - np.uint64(1))) | (
-            shorter << np.uint64(56)
-        )
-        at = np.minimum(np.searchsorted(keys, parent), len(keys) - 1)
-        held = np.where((level > 0) & (keys[at] == parent), counts[at], 0)
-        return cls(keys, counts, contexts, np.add.reduceat(counts, first), distinct, np.add.reduceat(held, first))
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of each word with the space that closes it; of the text's end for an empty word."""
-        symbol, packed, longest, word = _contexts(words)
-        score = np.zeros(len(symbol))
-        escaped_from = np.full(len(symbol), -1)
-        todo = np.arange(len(symbol))
-        for k in range(ORDER, -1, -1):
-            if not len(todo) or not len(self.keys):
-                break
-            here = todo[longest[todo] >= k]
-            context = _key(packed[k][here], k)
-            at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
-            known = self.contexts[at] == context
-            here, context, at = here[known], context[known], at[known]
-            child = escaped_from[here]
-            total = self.total[at] - np.where(child >= 0, self.excluded[child], 0)
-            distinct = self.distinct[at] - np.where(child >= 0, self.distinct[child], 0)
-            key = (context << np.uint64(8)) | symbol[here]
-            follower = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            seen = self.keys[follower] == key
-            found = here[seen]
-            score[found] += np.log10((self.counts[follower[seen]] - DISCOUNT) / total[seen])
-            more = ~seen & (distinct > 0)
-            score[here[more]] += np.log10(DISCOUNT * distinct[more] / total[more])
-            escaped_from[here[~seen]] = at[~seen]
-            done = np.zeros(len(symbol), dtype=bool)
-            done[found] = True
-            todo = todo[~done[todo]]
-        known_bytes = int(self.distinct[0]) if len(self.keys) and self.contexts[0] == 0 else 0
-        score[todo] -= np.log10(max(256 - known_bytes, 1))  # a byte never seen in training
-        return np.bincount(word, score, len(words))
+        earlier = np.where(longest >= k, stream[np.maximum(at - k, 0)], 0).astype(np.uint64)
+        key |= earlier << np.uint64(8 * k)
+    return key.view(np.int64), unit
 
 
 def _bounded(table: DataFrame, count: str, most: int) -> DataFrame:
@@ -168,25 +123,102 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return found.groupBy("hash", "word").agg(F.sum("n").alias("n")).where("n > 0")
 
 
-def fit_trie(words: DataFrame) -> Trie:
-    """The trie of a ``word_counts`` table."""
+def _shorter(key: str, order: str) -> str:
+    """SQL for the key with its context cut to its last ``order`` bytes."""
+    return f"(shiftleft(cast({order} as bigint), 56) | ({key} & (shiftleft(1L, 8 * {order} + 8) - 1)))"
 
-    def followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def fit_pairs(texts: DataFrame) -> DataFrame:
+    """``key`` and count ``n`` of every context of up to six bytes with a byte that follows it, in a text column."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(0), BLOCK_BYTES):
+                keys, n = np.unique(_contexts(block)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+
+    longest = texts.mapInArrow(counted, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    orders = longest.withColumn("k", F.explode(F.expr("sequence(0, cast(shiftright(key, 56) as int))")))
+    return stored(orders.groupBy(F.expr(_shorter("key", "k")).alias("key")).agg(F.sum("n").alias("n")))
+
+
+def byte_scores(asked: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``key`` and log10 probability ``score`` of its byte after its context, for each distinct ``key`` asked for."""
+    context = F.shiftright("key", 8).alias("context")
+    contexts = stored(pairs.groupBy(context).agg(F.sum("n").alias("total"), F.count("*").alias("followers")))
+    found = asked.join(pairs, "key", "left").withColumn("context", context)
+    found = stored(found.join(contexts.select("context", "total"), "context", "left").drop("context"))
+    seen = found.where("n is not null").select("key", F.expr(f"log10((n - {DISCOUNT}) / total)").alias("score"))
+
+    # The others escape to shorter contexts, without the bytes that followed the longer one.
+    levels = found.where("n is null").select("key", F.explode(F.expr("sequence(0, cast(shiftright(key, 56) as int))")).alias("k"))
+    levels = levels.select(F.col("key").alias("asked"), "k", F.expr(_shorter("key", "k")).alias("key"))
+    levels = levels.join(pairs, "key", "left").withColumn("context", context)
+    levels = stored(levels.join(contexts, "context", "left"))
+    escaped = levels.where("k > 0 and total is not null").select("context").distinct()
+    ruled_out = pairs.withColumn("context", context).join(escaped, "context")
+    ruled_out = ruled_out.select("context", F.expr(_shorter("key", "(cast(shiftright(key, 56) as int) - 1)")).alias("key"))
+    ruled_out = ruled_out.join(pairs, "key").groupBy("context").agg(F.sum("n").alias("excluded"))
+    by_length = Window.partitionBy("asked").orderBy("k")
+    steps = levels.join(ruled_out, "context", "left").withColumns(
+        {
+            "left_total": F.lag("total").over(by_length) - F.col("excluded"),
+            "left_followers": F.lag("followers").over(by_length) - F.col("followers"),
+            "hit": F.max(F.expr("if(n is null, -1, k)")).over(Window.partitionBy("asked")),
+            "known": F.max(F.expr("if(total is null, -1, k)")).over(Window.partitionBy("asked")),
+            "shorter_n": F.lag("n").over(by_length),
+        }
+    )
+    # A row has the cost at its own context if that is the longest known, and the cost at the next shorter one.
+    own = f"""case when k <> known then 0 when hit = known then log10((n - {DISCOUNT}) / total)
+        else log10({DISCOUNT} * followers / total) end"""
+    shorter = f"""case when k > known or k <= hit or k = 0 then 0
+        when k = hit + 1 then log10((shorter_n - {DISCOUNT}) / left_total)
+        when left_followers > 0 then log10({DISCOUNT} * left_followers / left_total) else 0 end"""
+    never = "if(k = 0 and hit < 0, -log10(greatest(256 - coalesce(followers, 0), 1)), 0)"
+    rest = steps.groupBy(F.col("asked").alias("key")).agg(F.sum(F.expr(f"{own} + {shorter} + {never}")).alias("score"))
+    return seen.unionAll(rest)
+
+
+def text_scores(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``_row`` and ``score`` of stored rows with ``_row``, ``_block`` and ``_text``."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, n = batch.column(0).to_pylist(), batch.column(1).to_numpy()
-            for begin in range(0, len(texts), 20_000):
-                symbol, packed, longest, word = _contexts(texts[begin : begin + 20_000])
-                weight = n[begin : begin + 20_000][word]
-                keys = [(_key(packed[k], k) << np.uint64(8) | symbol)[longest >= k] for k in range(ORDER + 1)]
-                weights = np.concatenate([weight[longest >= k] for k in range(ORDER + 1)])
-                distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-                total = np.bincount(which, weights, len(distinct)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(total)], ["key", "n"])
-
-    pairs = words.select("word", "n").mapInArrow(followers, "key bigint, n bigint")
-    pairs = stored(pairs.groupBy("key").agg(F.sum("n").alias("n")))
-    kept = _bounded(pairs, "n", MOST_FOLLOWERS).toArrow()
-    return Trie.of(kept["key"].to_numpy().view(np.uint64), kept["n"].to_numpy())
+            blocks = batch.column(0).to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+            for begin, end in zip(edges[:-1], edges[1:], strict=True):
+                for texts in text_blocks(batch.column(1).slice(begin, end - begin), BLOCK_BYTES):
+                    keys = np.unique(_contexts(texts)[0])
+                    arrays = [pa.array(np.full(len(keys), blocks[begin])), pa.array(keys)]
+                    yield pa.RecordBatch.from_arrays(arrays, ["_block", "key"])
+
+    def summed(texts: pa.Table, scores: pa.Table) -> pa.Table:
+        keys, value = scores["key"].to_numpy(), scores["score"].to_numpy()
+        order = np.argsort(keys)
+        keys, value, parts = keys[order], value[order], [np.zeros(0)]
+        for block in text_blocks(texts["_text"]):
+            key, unit = _contexts(block)
+            starts, ends, first = block.word_spans()
+            score = np.bincount(unit, value[np.searchsorted(keys, key)])
+            end = first[1:] + np.arange(len(block))
+            _, which = np.unique(span_hashes(LOWER_ASCII[block.data], starts, ends), return_inverse=True)
+            words = adapted(np.delete(score, end), which, first)
+            doc = np.repeat(np.arange(len(block)), np.diff(first))
+            parts.append(np.bincount(doc, words, len(block)) + score[end])
+        return pa.table({"_row": texts["_row"], "score": np.concatenate(parts)})
+
+    asked = stored(rows.select("_block", "_text").mapInArrow(distinct, "_block bigint, key bigint"))
+    scores = asked.join(byte_scores(asked.select("key").distinct(), pairs), "key")
+    texts = rows.select("_block", "_row", "_text").groupBy("_block")
+    return texts.cogroup(scores.groupBy("_block")).applyInArrow(summed, "_row bigint, score double")
+
+
+@F.arrow_udf(LongType())
+def _block_numbers(column: pa.Array) -> pa.Array:
+    """A random number for each block of consecutive texts."""
+    sizes = [len(block) for block in text_blocks(column, BLOCK_BYTES)]
+    return pa.array(np.repeat(np.random.default_rng().integers(0, 2**63, len(sizes)), sizes).astype(np.int64))
 
 
 def adapted(score: np.ndarray, which: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -218,10 +250,10 @@ class Common:
 
 @lru_cache(maxsize=1)
 def _memo(model: Broadcast) -> SegmentMemo:
-    trie, common = model.value
+    common = model.value
 
-    def score(words: list[bytes]) -> list[tuple[float, float, int]]:
-        """Log10 probability, count (-1 if it isn't a common word) and hash of each word."""
+    def look_up(words: list[bytes]) -> list[tuple[float, int]]:
+        """Count (-1 if it isn't a common word) and hash of each word."""
         size = np.array([len(w) for w in words])
         end = np.cumsum(size)
         hashes = span_hashes(np.frombuffer(b"".join(words), dtype=np.uint8), end - size, end)
@@ -229,12 +261,12 @@ def _memo(model: Broadcast) -> SegmentMemo:
         if len(common.hashes):
             at = np.minimum(np.searchsorted(common.hashes, hashes), len(common.hashes) - 1)
             count = np.where(common.hashes[at] == hashes, common.counts[at], -1.0)
-        return list(zip(trie.log10(words).tolist(), count.tolist(), hashes.view(np.int64).tolist(), strict=True))
+        return list(zip(count.tolist(), hashes.view(np.int64).tolist(), strict=True))
 
-    return SegmentMemo(score, most=500_000)
+    return SegmentMemo(look_up, most=500_000)
 
 
-SCORES = "struct<n_words: bigint, n_common: bigint, common_score: double, score: double, others: array<bigint>>"
+SCORES = "struct<n_words: bigint, n_common: bigint, common_score: double, others: array<bigint>>"
 
 
 def score_likelihood(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
@@ -251,37 +283,40 @@ def score_likelihood(docs: DataFrame, training: DataFrame, text: str = "text") -
     total = total or 0
     scale = total + 0.5 * (known + 1)
     ends = words.where("hash = 0").agg(F.sum("n")).first()[0] or 0
-    trie = fit_trie(words)
+    pairs = fit_pairs(training.select(F.col(text).cast("string")))
     often = _bounded(words.where("hash <> 0").select("hash", "n"), "n", MOST_COMMON).toArrow()
     hashes = often["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     common = Common(hashes[order], often["n"].to_numpy()[order].astype(np.float64))
-    model = spark.sparkContext.broadcast((trie, common))
-    end_score = float(trie.log10([b""])[0])
+    model = spark.sparkContext.broadcast(common)
 
     @F.arrow_udf(SCORES)
     def scored(column: pa.Array) -> pa.Array:
-        memo, parts, others, sizes = _memo(model), [np.zeros((4, 0))], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+        memo, parts, others, sizes = _memo(model), [np.zeros((3, 0))], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
         for block in text_blocks(column):
             starts, stops, first = block.word_spans()
             at, which = memo.distinct(LOWER_ASCII[block.data], starts, stops)
-            found = np.array([memo.values[k][:2] for k in at.tolist()]).reshape(len(at), 2)[which]
-            hashes = np.array([memo.values[k][2] for k in at.tolist()], dtype=np.int64)[which]
-            doc, is_common = np.repeat(np.arange(len(block)), np.diff(first)), found[:, 1] >= 0
-            base = np.log10((np.maximum(found[:, 1], 0) + 0.5) / scale) * is_common
-            sums = [np.bincount(doc, x, len(block)) for x in (is_common, base, adapted(found[:, 0], which, first))]
+            count = np.array([memo.values[k][0] for k in at.tolist()], dtype=np.float64)[which]
+            hashes = np.array([memo.values[k][1] for k in at.tolist()], dtype=np.int64)[which]
+            doc, is_common = np.repeat(np.arange(len(block)), np.diff(first)), count >= 0
+            base = np.log10((np.maximum(count, 0) + 0.5) / scale) * is_common
+            sums = [np.bincount(doc, x, len(block)) for x in (is_common, base)]
             parts.append(np.stack([np.diff(first), *sums]))
             others.append(hashes[~is_common])
             sizes.append(np.bincount(doc[~is_common], minlength=len(block)))
-        n, n_common, base, score = np.concatenate(parts, axis=1)
+        n, n_common, base = np.concatenate(parts, axis=1)
         edges = pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32))
-        arrays = [pa.array(n.astype(np.int64)), pa.array(n_common.astype(np.int64)), pa.array(base), pa.array(score)]
+        arrays = [pa.array(n.astype(np.int64)), pa.array(n_common.astype(np.int64)), pa.array(base)]
         arrays.append(pa.ListArray.from_arrays(edges, pa.array(np.concatenate(others))))
-        return pa.StructArray.from_arrays(arrays, ["n_words", "n_common", "common_score", "score", "others"])
+        return pa.StructArray.from_arrays(arrays, ["n_words", "n_common", "common_score", "others"])
 
     results = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    rows = docs.drop("_row", "_s", *results).withColumn("_s", scored.asNondeterministic()(F.col(text).cast("string")))
+    content = F.col(text).cast("string")
+    rows = docs.drop("_row", "_s", "_text", "_block", *results).withColumns(
+        {"_s": scored.asNondeterministic()(content), "_block": _block_numbers.asNondeterministic()(content), "_text": content}
+    )
     rows = stored(rows.drop(text).withColumn("_row", F.monotonically_increasing_id()))
+    scores = text_scores(rows, pairs)
     rare = rows.select("_row", F.explode("_s.others").alias("hash")).join(words.select("hash", "n"), "hash", "left")
     rare = rare.groupBy("_row").agg(
         F.count("n").alias("_known"),
@@ -289,14 +324,15 @@ def score_likelihood(docs: DataFrame, training: DataFrame, text: str = "text") -
     )
     end_base = float(np.log10((ends + 0.5) / scale))
     return (
-        rows.join(rare, "_row", "left")
+        rows.drop("_text", "_block")
+        .join(scores, "_row")
+        .join(rare, "_row", "left")
         .withColumns(
             {
                 "n_tokens": F.col("_s.n_words") + 1,
                 "n_known": F.col("_s.n_common") + F.coalesce("_known", F.lit(0)) + int(ends > 0),
                 "train_tokens": F.lit(total).cast("bigint"),
                 "base_score": F.col("_s.common_score") + F.coalesce("_base", F.lit(0.0)) + end_base,
-                "score": F.col("_s.score") + end_score,
             }
         )
         .drop("_row", "_s", "_known", "_base")

@@ -180,6 +180,54 @@ def test_base_score_and_probabilities(spark, docs):
     assert held.count() and score_likelihood(docs, training.limit(0)).count() == docs.count()
 
 
+def _byte_model_score(text, training):
+    """The score from plain dictionaries."""
+
+    def steps(text):
+        for word in [*(w.lower() + b" " for w in _words(text)), b"\xff"]:
+            before = b" "
+            yield word, [((before + word[:i])[-6:], word[i]) for i in range(len(word))]
+
+    followers = {}
+    for _, pairs in itertools.chain.from_iterable(map(steps, training)):
+        for context, byte in pairs:
+            for k in range(len(context) + 1):
+                seen = followers.setdefault(context[len(context) - k :], {})
+                seen[byte] = seen.get(byte, 0) + 1
+
+    def byte_score(context, byte):
+        score, out = 0, {}
+        for k in range(len(context), -1, -1):
+            seen = followers.get(context[len(context) - k :], {})
+            left = {b: n for b, n in seen.items() if b not in out}
+            if byte in left:
+                return score + np.log10((left[byte] - 0.5) / sum(left.values()))
+            if left:
+                score += np.log10(0.5 * len(left) / sum(left.values()))
+            out = seen or out
+        return score - np.log10(max(256 - len(out), 1))
+
+    total, earlier = 0, []
+    for word, pairs in steps(text):
+        score = sum(byte_score(*pair) for pair in pairs)
+        if word != b"\xff":
+            score = np.log10((300 * 10**score + earlier.count(word)) / (300 + len(earlier)))
+            earlier.append(word)
+        total += score
+    return total
+
+
+def test_scores_use_every_context_seen(spark):
+    rng = random.Random(4)
+    rare = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(50_000)]
+    training = [" ".join(rare[i::40]) for i in range(40)] + ["the cat sat on the mat", "The dog sat"]
+    texts = ["the cat sat", "sat the cat", "", None, " ".join(rare[:9]), "the \u65e5 Dog  dog\nzzqx", rare[7] + "s mat 1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    learnt = spark.createDataFrame([(t,) for t in training], "text string")
+    found = {r.doc_id: r.score for r in score_likelihood(docs, learnt).collect()}
+    assert found == pytest.approx({i: _byte_model_score(t, training) for i, t in enumerate(texts)})
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     x = [*np.round(rng.normal(size=(300, 8)), 1).tolist(), None, [], [None] + [1.0] * 7, [float("nan")] * 8, [float("inf")] * 8]
