@@ -1,10 +1,10 @@
 """Language-model scoring by prediction by partial matching over byte contexts.
 
-A text is modelled as its words, A-Z lower-cased, each closed by a space, and an end mark.  A byte is
-predicted from the longest known context among the up to six bytes before it, back to the space that
-opens the word.  A byte that its context has never been followed by costs an escape to the next shorter
-context, in which the bytes already ruled out are excluded (escape method D: half a count for each
-follower seen).
+A text is modelled as a space, its words, A-Z lower-cased, each closed by a space, and an end mark.  A byte
+is predicted from the longest known context among the up to six bytes before it, which may reach into earlier
+words, so the order of words counts.  A byte that its context has never been followed by costs an escape to
+the next shorter context, in which the bytes already ruled out are excluded (escape method D: half a count for
+each follower seen).
 
 The model also adapts to the text at hand: each word's probability is mixed with its share among the
 words before it, which counts the more the longer the text has gone on.
@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 
 from rxpulse.llm.segments import SegmentMemo
 from rxpulse.llm.storage import stored
-from rxpulse.llm.words import LOWER_ASCII, Texts, span_hashes, text_blocks
+from rxpulse.llm.words import IS_SPACE, LOWER_ASCII, Texts, span_hashes, text_blocks
 
 ORDER = 6
 DISCOUNT = 0.5
@@ -45,40 +45,37 @@ MOST_COMMON = 1 << 18
 
 
 def _contexts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte to predict its key, which is its longest context and itself, and the number of its word.
+    """For every byte to predict its key, which is its longest context and itself, and where each word begins.
 
-    Words are numbered through all texts, with one more number after each text's words for its end.  A key holds
-    the length of the context in its highest byte, then up to six bytes of context, and the byte in its lowest.
+    After each text's words comes one more for its end.  A key holds the length of the context in its highest
+    byte, then up to six bytes of context, and the byte in its lowest.
     """
     starts, ends, first = texts.word_spans()
-    length, n_words = ends - starts, np.diff(first)
-    doc = np.repeat(np.arange(len(texts)), n_words)
-    closed = np.concatenate([[0], np.cumsum(length + 1)])
+    closed = np.concatenate([[0], np.cumsum(ends - starts + 1)])
+    doc = np.repeat(np.arange(len(texts)), np.diff(first))
     opening = closed[:-1] + 2 * doc  # the space before each word
-    stream = np.full(int(closed[-1]) + 2 * len(texts), SPACE, dtype=np.uint8)
-    within = np.arange(int(length.sum())) - np.repeat(np.cumsum(length) - length, length)
-    stream[np.repeat(opening + 1, length) + within] = LOWER_ASCII[texts.data[np.repeat(starts, length) + within]]
+    begin = closed[first[:-1]] + 2 * np.arange(len(texts))
     last = closed[first[1:]] + 2 * np.arange(len(texts)) + 1
+    stream = np.full(int(closed[-1]) + 2 * len(texts), SPACE, dtype=np.uint8)
+    edge = np.zeros(len(stream), dtype=np.int8)
+    edge[opening + 1] = 1
+    edge[opening + 1 + ends - starts] = -1
+    stream[np.cumsum(edge, dtype=np.int8).view(bool)] = LOWER_ASCII[texts.data[~IS_SPACE[texts.data]]]
     stream[last] = END
-    begin = closed[first[:-1]] + 2 * np.arange(len(texts))
 
-    unit = np.zeros(len(stream), dtype=np.int64)
-    unit[opening + 1] = 1
-    unit[last] = 1
-    unit = np.cumsum(unit) - 1
-    origin = np.empty(len(texts) + len(starts), dtype=np.int64)
-    origin[np.arange(len(starts)) + doc] = opening
-    origin[first[1:] + np.arange(len(texts))] = last - 1
+    key = np.zeros((len(stream), 8), dtype=np.uint8)
+    key[:, 0], key[:, 7] = stream, ORDER
+    for k in range(1, ORDER + 1):
+        key[k:, k] = stream[:-k]
+    for k in range(ORDER - 1, 0, -1):  # the first bytes of a text have shorter contexts
+        at = begin[begin + k <= last] + k
+        key[at, k + 1 : 7], key[at, 7] = 0, k
     predicted = np.ones(len(stream), dtype=bool)
     predicted[begin] = False
-    at = np.flatnonzero(predicted)
-    unit = unit[at]
-    longest = np.minimum(at - origin[unit], ORDER)
-    key = stream[at].astype(np.uint64) | (longest.astype(np.uint64) << np.uint64(56))
-    for k in range(1, ORDER + 1):
-        earlier = np.where(longest >= k, stream[np.maximum(at - k, 0)], 0).astype(np.uint64)
-        key |= earlier << np.uint64(8 * k)
-    return key.view(np.int64), unit
+    words = np.empty(len(starts) + len(texts), dtype=np.int64)
+    words[np.arange(len(starts)) + doc] = opening - doc
+    words[first[1:] + np.arange(len(texts))] = last - np.arange(len(texts)) - 1
+    return key.view("<i8")[predicted, 0], words
 
 
 def _bounded(table: DataFrame, count: str, most: int) -> DataFrame:
@@ -143,15 +140,15 @@ def fit_pairs(texts: DataFrame) -> DataFrame:
 
 
 def byte_scores(asked: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``key`` and log10 probability ``score`` of its byte after its context, for each distinct ``key`` asked for."""
+    """``key`` and log10 probability ``score`` of its byte after its context: all pairs, and the others ``asked`` for."""
     context = F.shiftright("key", 8).alias("context")
     contexts = stored(pairs.groupBy(context).agg(F.sum("n").alias("total"), F.count("*").alias("followers")))
-    found = asked.join(pairs, "key", "left").withColumn("context", context)
-    found = stored(found.join(contexts.select("context", "total"), "context", "left").drop("context"))
-    seen = found.where("n is not null").select("key", F.expr(f"log10((n - {DISCOUNT}) / total)").alias("score"))
+    seen = pairs.withColumn("context", context).join(contexts, "context")
+    seen = seen.select("key", F.expr(f"log10((n - {DISCOUNT}) / total)").alias("score"))
 
     # The others escape to shorter contexts, without the bytes that followed the longer one.
-    levels = found.where("n is null").select("key", F.explode(F.expr("sequence(0, cast(shiftright(key, 56) as int))")).alias("k"))
+    levels = asked.join(pairs, "key", "left_anti").distinct()
+    levels = levels.withColumn("k", F.explode(F.expr("sequence(0, cast(shiftright(key, 56) as int))")))
     levels = levels.select(F.col("key").alias("asked"), "k", F.expr(_shorter("key", "k")).alias("key"))
     levels = levels.join(pairs, "key", "left").withColumn("context", context)
     levels = stored(levels.join(contexts, "context", "left"))
@@ -198,9 +195,9 @@ def text_scores(rows: DataFrame, pairs: DataFrame) -> DataFrame:
         order = np.argsort(keys)
         keys, value, parts = keys[order], value[order], [np.zeros(0)]
         for block in text_blocks(texts["_text"]):
-            key, unit = _contexts(block)
+            key, begin = _contexts(block)
             starts, ends, first = block.word_spans()
-            score = np.bincount(unit, value[np.searchsorted(keys, key)])
+            score = np.add.reduceat(value[np.searchsorted(keys, key)], begin)
             end = first[1:] + np.arange(len(block))
             _, which = np.unique(span_hashes(LOWER_ASCII[block.data], starts, ends), return_inverse=True)
             words = adapted(np.delete(score, end), which, first)
@@ -208,8 +205,8 @@ def text_scores(rows: DataFrame, pairs: DataFrame) -> DataFrame:
             parts.append(np.bincount(doc, words, len(block)) + score[end])
         return pa.table({"_row": texts["_row"], "score": np.concatenate(parts)})
 
-    asked = stored(rows.select("_block", "_text").mapInArrow(distinct, "_block bigint, key bigint"))
-    scores = asked.join(byte_scores(asked.select("key").distinct(), pairs), "key")
+    asked = rows.select("_block", "_text").mapInArrow(distinct, "_block bigint, key bigint")
+    scores = asked.join(byte_scores(asked.select("key"), pairs), "key")
     texts = rows.select("_block", "_row", "_text").groupBy("_block")
     return texts.cogroup(scores.groupBy("_block")).applyInArrow(summed, "_row bigint, score double")
 

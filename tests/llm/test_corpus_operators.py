@@ -184,9 +184,10 @@ def _byte_model_score(text, training):
     """The score from plain dictionaries."""
 
     def steps(text):
+        before = b" "
         for word in [*(w.lower() + b" " for w in _words(text)), b"\xff"]:
-            before = b" "
             yield word, [((before + word[:i])[-6:], word[i]) for i in range(len(word))]
+            before += word
 
     followers = {}
     for _, pairs in itertools.chain.from_iterable(map(steps, training)):
@@ -226,6 +227,7 @@ def test_scores_use_every_context_seen(spark):
     learnt = spark.createDataFrame([(t,) for t in training], "text string")
     found = {r.doc_id: r.score for r in score_likelihood(docs, learnt).collect()}
     assert found == pytest.approx({i: _byte_model_score(t, training) for i, t in enumerate(texts)})
+    assert found[0] > found[1] + 1  # the same words in another order
 
 
 def test_neighbours_equal_brute_force(spark):
