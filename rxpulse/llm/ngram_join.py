@@ -152,7 +152,7 @@ def _overlaps(known: DataFrame, low: int, high: int, percent: int) -> DataFrame:
     return pairs.where("shared > 0").groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
 
 
-def _likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+def likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """``rows`` whose key may be in ``wanted``: all that are, and few others.
 
     A bit set of at most 2**24 bits is broadcast, so that most rows needn't be shuffled for the exact join.
@@ -244,7 +244,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", size: int = 5, percent:
         if not pairs.isEmpty():
             wanted = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
             wanted = stored(wanted.join(owners, "node"))
-            sets = _likely(texts, "doc_id", wanted).join(wanted, "doc_id")
+            sets = likely(texts, "doc_id", wanted).join(wanted, "doc_id")
             sets = sets.select("node", _shingle_arrays(size)("text").alias("shingles")).dropDuplicates(["node"])
             sets = stored(sets)
             found = _similar_pairs(pairs, sets, -(-sets.count() // BLOCK_ROWS), percent)

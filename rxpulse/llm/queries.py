@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from rxpulse.llm.byte_bpe import round_trip
 from rxpulse.llm.compression_classifier import CompressionModel, fit_compression_model, score_quality
+from rxpulse.llm.fill_middle import fill_in_middle, restored
 from rxpulse.llm.knn_join import nearest_neighbours, quantised
+from rxpulse.llm.minhash import minhash_duplicates
 from rxpulse.llm.ngram_join import near_duplicates
 from rxpulse.llm.packing import cut_pieces, pack
 from rxpulse.llm.ppm import score_likelihood
 from rxpulse.llm.quality_rules import LineModel, apply_quality_rules, fit_line_model
 from rxpulse.llm.samples import fold, labelled_texts
 from rxpulse.llm.sharding import place_on_shards
+from rxpulse.llm.source_divergence import source_divergence
 from rxpulse.llm.storage import stored
 from rxpulse.llm.token_counts import count_tokens
 
@@ -106,3 +109,27 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 best neighbours by inner product of every twentieth vector."""
     return nearest_neighbours(quantised(table(spark, sf_dir, "embeddings")))
+
+
+def fill_in_middle_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-middle training, with digests of the output and of its inverse."""
+    moved = fill_in_middle(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def source_vocabulary_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distance between the sources of each language by vocabulary, and the terms that set each source apart."""
+    return source_divergence(table(spark, sf_dir, "documents").select("lang", "source", "text"))
+
+
+def minhash_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate group of every document by four-word shingles, and whether the document is the one to keep."""
+    return minhash_duplicates(table(spark, sf_dir, "documents").select("doc_id", "text"))
