@@ -27,8 +27,8 @@ ACTIVITY_SOURCE_COLUMNS = [
 ]
 
 
-def clean_sales_rows(raw: DataFrame) -> DataFrame:
-    """Row-wise part of sales cleaning (steps 2-4), for rows already deduplicated."""
+def clean_sales_rows(raw: DataFrame, *others: str) -> DataFrame:
+    """Row-wise part of sales cleaning (steps 2-4), for rows already deduplicated; ``others`` are kept as they are."""
     return (
         raw.filter(F.col("drug_name").isNotNull() & F.col("revenue").isNotNull())
         .withColumn("sale_date", iso_date("sale_date"))
@@ -40,6 +40,7 @@ def clean_sales_rows(raw: DataFrame) -> DataFrame:
             clip_low("units_sold", 0, "int").alias("units_sold"),
             "unit_price",
             clip_low("revenue", 0, "decimal(14,2)").alias("revenue"),
+            *others,
         )
     )
 

@@ -282,3 +282,49 @@ def forecast_measures(territory_fc: DataFrame, demand_fc: DataFrame) -> DataFram
         territory_fc["total_forecasted_units"].cast("bigint").alias("forecasted_units"),
         F.coalesce("_var", F.lit(0)).cast("bigint").alias("variance_to_actuals"),
     )
+
+
+def territory_page_totals(
+    territories: DataFrame, hcps: DataFrame, sales: DataFrame, rx: DataFrame, activity: DataFrame
+) -> DataFrame:
+    """The territory page with its total rows: each territory (level 2), each region (1) and everything (0).
+
+    Every fact is summed to its territory first; the sums and the pairs of territory and touched prescriber
+    are then stacked and grouped once per level, so a prescriber touched in two territories of a region counts
+    once there.  Facts without a known territory or prescriber enter level 0 alone.
+    """
+    per_hcp = rx.groupBy("hcp_id").agg(F.sum("total_value").alias("rx_value"), F.count("*").alias("rx_count"))
+    places = hcps.select("hcp_id", "territory_id")
+    facts = [
+        territories.select("territory_id"),
+        sales.groupBy("territory_id").agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units")),
+        per_hcp.join(places, "hcp_id", "left").groupBy("territory_id").agg(F.sum("rx_value").alias("rx_value"), F.sum("rx_count").alias("rx_count")),
+        hcps.groupBy("territory_id").agg(F.count("*").alias("hcps")),
+        activity.where(F.col("hcp_id").isNotNull()).select("territory_id", "hcp_id").distinct(),
+    ]
+    stacked = facts[0]
+    for fact in facts[1:]:
+        stacked = stacked.unionByName(fact, allowMissingColumns=True)
+    known = territories.select("territory_id", "region", F.lit(True).alias("_known"))
+    level = F.explode(F.when(F.col("_known"), F.array(F.lit(0), F.lit(1), F.lit(2))).otherwise(F.array(F.lit(0))))
+    rows = stacked.join(known, "territory_id", "left").withColumn("level", level)
+    out = rows.groupBy(
+        "level",
+        F.when(F.col("level") > 0, F.col("region")).alias("region"),
+        F.when(F.col("level") > 1, F.col("territory_id")).alias("territory_id"),
+    ).agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in [("revenue", MONEY), ("units", "bigint"), ("rx_value", MONEY), ("rx_count", "bigint"), ("hcps", "bigint")]),
+        F.countDistinct("hcp_id").alias("touched"),
+    )
+    return out.select(
+        "level",
+        "region",
+        "territory_id",
+        F.col("revenue").alias("total_revenue"),
+        F.col("units").alias("total_units_sold"),
+        F.col("rx_value").alias("total_rx_value"),
+        F.col("rx_count").alias("total_prescription_count"),
+        F.col("hcps").alias("hcp_count"),
+        div_or_zero("rx_value", "hcps").alias("rx_value_per_hcp"),
+        div_or_zero("touched", "hcps").alias("target_penetration"),
+    )

@@ -4,9 +4,11 @@ DataFrame (lazy unless the job must write tables on the way)."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rxpulse.operators import cleaning, executive, features, kpis, measures, quality, reps, rollups, segmentation
+from rxpulse.operators import arrivals, cleaning, executive, features, kpis, measures, quality, reps, response, rollups, segmentation
 from rxpulse.plans import batch, models
 from rxpulse.sources import wide_sales
 from rxpulse.plans.context import CleanTables
@@ -60,6 +62,11 @@ def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.monthly_growth(CleanTables(spark, data_dir).pharma_sales)
 
 
+def late_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of each month by the month it was delivered in, and the share known by then."""
+    return arrivals.late_sales_restatement(RawTables(spark, data_dir).pharma_sales)
+
+
 def brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, share and rank of every brand as stored."""
     return kpis.brand_share(CleanTables(spark, data_dir).pharma_sales)
@@ -118,6 +125,12 @@ def rep_hcp_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.rep_hcp_coverage(t.rep_activity, t.hcp_master)
 
 
+def contact_prescription_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescriptions of touched prescribers in the 30 days before and after rep contacts, per rep and activity type."""
+    t = CleanTables(spark, data_dir)
+    return response.contact_prescription_response(t.rep_activity, t.prescriptions)
+
+
 def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before/after prescriptions and revenue, lift and ROI per campaign."""
     return kpis.campaign_lift(CleanTables(spark, data_dir).promotion_campaigns)
@@ -384,6 +397,12 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(run.out_dir + "/segment_summary")
 
 
+def territory_page_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The territory dashboard page with a row per territory, per region and overall."""
+    t = CleanTables(spark, data_dir)
+    return measures.territory_page_totals(t.territories, t.hcp_master, t.pharma_sales, t.prescriptions, t.rep_activity)
+
+
 def segment_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard segment measures over the written segment table."""
     return measures.segment_measures(models.run_segmentation(spark, data_dir).hcp_segments)
@@ -428,6 +447,12 @@ def forecast_demand_time_holdout(spark: SparkSession, data_dir: str) -> DataFram
     return models.run_forecast(spark, data_dir, "time").demand_forecasts
 
 
+def forecast_next_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue of every drug and territory for the three months after the last one with sales."""
+    sales = CleanTables(spark, data_dir).pharma_sales
+    return batch.forecast_next_months(spark, sales, run_dir(spark, "forecast_next_months"))
+
+
 def forecast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasted revenue and units per territory and the holdout variance to actuals."""
     run = models.run_forecast(spark, data_dir, "series")
@@ -463,6 +488,53 @@ def clean_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.clean_raw_tables(spark, data_dir, run_dir(spark, "clean_raw_tables"))
 
 
+def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the raw rows that cleaning drops, with their reason; rejected rows per table and reason."""
+    return batch.quarantine_rejected_rows(spark, data_dir, run_dir(spark, "quarantine_rejected_rows"))
+
+
+def publish_analytics_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads feature, model and KPI tables into a new warehouse after the base tables; rows and status per table."""
+    out = run_dir(spark, "publish_analytics_tables")
+    batch.load_warehouse(spark, data_dir, out + "/warehouse")
+    return batch.publish_analytics(spark, data_dir, analytics_tables(spark, data_dir, out), out + "/warehouse")
+
+
+def analytics_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, Callable[[], DataFrame]]:
+    """The tables derived from the base tables, each as written by the job that makes it."""
+
+    def kpi_table(name: str) -> DataFrame:
+        batch.compute_kpi_tables(spark, CleanTables(spark, data_dir), out_dir + "/kpis")
+        return spark.read.parquet(f"{out_dir}/kpis/{name}")
+
+    return {
+        "demand_features": lambda: build_demand_features(spark, data_dir),
+        "hcp_rfm_features": lambda: build_hcp_rfm_features(spark, data_dir),
+        "rep_features": lambda: build_rep_features(spark, data_dir),
+        "demand_forecasts": lambda: forecast_demand(spark, data_dir),
+        "territory_forecasts": lambda: territory_forecasts(spark, data_dir),
+        "hcp_segments": lambda: models.run_segmentation(spark, data_dir).hcp_segments,
+        "segment_summary": lambda: segment_summary(spark, data_dir),
+        "public_feature_importance": lambda: feature_importance(spark, data_dir),
+        "rep_scorecard": lambda: score_sales_reps(spark, data_dir),
+        "territory_kpis": lambda: kpi_table("territory_kpis"),
+        "promotion_kpis": lambda: kpi_table("promotion_kpis"),
+    }
+
+
+def export_dashboard_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the cleaned tables and the dashboard's model outputs as CSV and checks that they read back unchanged."""
+    out = run_dir(spark, "export_dashboard_csv")
+    batch.clean_raw_tables(spark, data_dir, out + "/clean")
+    tables = batch.StoredTables(spark, out + "/clean")
+    sources = {name: getattr(tables, name) for name in BASE_TABLES if tables.exists(name)}
+    forecasts = models.run_forecast(spark, data_dir)
+    sources["hcp_segments"] = models.run_segmentation(spark, data_dir).hcp_segments
+    sources["demand_forecasts"] = forecasts.demand_forecasts
+    sources["territory_forecasts"] = forecasts.territory_forecasts
+    return batch.export_csv(spark, sources, out + "/csv")
+
+
 def compute_kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the executive, territory and promotion KPI tables; returns the executive row."""
     return batch.compute_kpi_tables(spark, CleanTables(spark, data_dir), run_dir(spark, "compute_kpi_tables"))

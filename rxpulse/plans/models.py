@@ -1,10 +1,10 @@
 """Model jobs: prescriber segmentation and demand forecasting, with their
 written outputs (tables, metrics, saved models).
 
-Several reports read the outputs of one model run.  Within a Spark
-application, a finished run is reused by every report that asks for the
-same data folder and settings while the input files are unchanged (same
-names, sizes and modification times); otherwise the model is fitted again.
+Several reports read the outputs of one model run.  Its folder is named after
+the input files (names, sizes, modification times) and the settings, so a
+report finds a finished run there and fits the model only if there is none.
+Giving ``out_dir`` always fits anew.
 """
 
 from __future__ import annotations
@@ -16,48 +16,20 @@ from pyspark.sql import functions as F
 
 from rxpulse.operators import features, forecasting, segmentation
 from rxpulse.plans.context import CleanTables
+from rxpulse.sources.files import read_metrics, write_metrics
 from rxpulse.sources.tables import table_path
-from rxpulse.storage import ensure_checkpoint_dir, materialize, run_dir
+from rxpulse.storage import ensure_checkpoint_dir, input_run_dir, is_complete, materialize, run_dir
 
 # Each run writes this output last, so a run that has it has all the others.
 LAST_SEGMENTATION_OUTPUT = "scaling_stats"
 LAST_FORECAST_OUTPUT = "territory_forecasts"
 
-# (application id, job, data folder, settings, input fingerprint) -> finished run folder
-_FINISHED: dict[tuple, str] = {}
+SEGMENTATION_OUTPUTS = ["hcp_rfm_features", "hcp_segments", "segment_summary", "metrics", LAST_SEGMENTATION_OUTPUT]
+FORECAST_OUTPUTS = ["demand_forecasts", "metrics", "feature_importance", LAST_FORECAST_OUTPUT]
 
 
-def _fingerprint(spark: SparkSession, data_dir: str, tables: list[str]) -> tuple:
-    """Names, sizes and modification times of the input tables' files."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for t in tables:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, t))
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            out.append((t, None))
-            continue
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            f = files.next()
-            out.append((t, f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return tuple(sorted(out, key=str))
-
-
-def _still_there(spark: SparkSession, out_dir: str, outputs: list[str]) -> bool:
-    """True while every named output of a finished run is still complete on storage."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for name in outputs:
-        marker = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{name}/_SUCCESS")
-        if not marker.getFileSystem(conf).exists(marker):
-            return False
-    return True
-
-
-def _run_key(spark: SparkSession, job: str, data_dir: str, settings, tables: list[str]) -> tuple:
-    return (spark.sparkContext.applicationId, job, data_dir, repr(settings), _fingerprint(spark, data_dir, tables))
+def _finished(spark: SparkSession, out_dir: str, outputs: list[str]) -> bool:
+    return all(is_complete(spark, f"{out_dir}/{name}") for name in outputs)
 
 
 @dataclass
@@ -84,12 +56,10 @@ def run_segmentation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rfm: DataFrame | None = None
 ) -> SegmentationRun:
     """Cluster prescribers and write hcp_segments, segment_summary, metrics, model and scaling stats."""
-    key = None
     if out_dir is None and rfm is None:
-        key = _run_key(spark, "segmentation", data_dir, None, ["prescriptions", "hcp_master"])
-        stored = ["hcp_rfm_features", "scaling_stats", "hcp_segments", "segment_summary", "metrics"]
-        if key in _FINISHED and _still_there(spark, _FINISHED[key], stored):
-            return _stored_segmentation(spark, _FINISHED[key])
+        out_dir = input_run_dir(spark, "segment_prescribers", [table_path(data_dir, t) for t in ("prescriptions", "hcp_master")])
+        if _finished(spark, out_dir, SEGMENTATION_OUTPUTS):
+            return _stored_segmentation(spark, out_dir)
     out_dir = out_dir or run_dir(spark, "segment_prescribers")
     if rfm is None:
         t = CleanTables(spark, data_dir)
@@ -99,12 +69,10 @@ def run_segmentation(
     hcp_segments = materialize(seg.segments.select(*keep), out_dir + "/hcp_segments")
     segmentation.segment_summary(hcp_segments).write.mode("overwrite").parquet(out_dir + "/segment_summary")
     metrics = segmentation.segment_metrics(seg)
-    metrics.write.mode("overwrite").json(out_dir + "/metrics")
+    write_metrics(metrics, out_dir + "/metrics")
     seg.fit.model.write().overwrite().save(out_dir + "/kmeans_model")
     seg.stats.write.mode("overwrite").parquet(f"{out_dir}/{LAST_SEGMENTATION_OUTPUT}")
     seg.scaled.unpersist()
-    if key is not None:
-        _FINISHED[key] = out_dir
     return SegmentationRun(out_dir, seg, hcp_segments)
 
 
@@ -126,20 +94,18 @@ def run_forecast(
 ) -> ForecastRun:
     """Train on all but the holdout, score it, write forecasts, metrics, importances,
     territory forecasts and the model."""
-    key = None
+    job = "forecast_demand" if order == "series" else "forecast_demand_time_holdout"
     if out_dir is None and demand is None:
-        key = _run_key(spark, f"forecast-{order}", data_dir, settings, ["pharma_sales"])
-        stored = ["demand_forecasts", "territory_forecasts", "metrics", "feature_importance"]
-        if key in _FINISHED and _still_there(spark, _FINISHED[key], stored):
-            done = _FINISHED[key]
+        out_dir = input_run_dir(spark, job, [table_path(data_dir, "pharma_sales")], settings)
+        if _finished(spark, out_dir, FORECAST_OUTPUTS):
             return ForecastRun(
-                done,
-                spark.read.parquet(done + "/demand_forecasts"),
-                spark.read.parquet(done + "/territory_forecasts"),
-                spark.read.schema(forecasting.METRICS_SCHEMA).json(done + "/metrics"),
+                out_dir,
+                spark.read.parquet(out_dir + "/demand_forecasts"),
+                spark.read.parquet(out_dir + "/territory_forecasts"),
+                read_metrics(spark, out_dir + "/metrics", forecasting.METRICS_SCHEMA),
             )
     ensure_checkpoint_dir(spark)
-    out_dir = out_dir or run_dir(spark, "forecast_demand" if order == "series" else "forecast_demand_time_holdout")
+    out_dir = out_dir or run_dir(spark, job)
     if demand is None:
         demand = materialize(
             features.demand_features(CleanTables(spark, data_dir).pharma_sales), out_dir + "/demand_features"
@@ -156,10 +122,8 @@ def run_forecast(
     demand_fc = scored.drop("_clipped")
     demand_fc.write.mode("overwrite").parquet(out_dir + "/demand_forecasts")
     metrics = forecasting.forecast_metrics(scored, train_mean)
-    metrics.write.mode("overwrite").json(out_dir + "/metrics")
+    write_metrics(metrics, out_dir + "/metrics")
     forecasting.feature_importance(spark, model).write.mode("overwrite").parquet(out_dir + "/feature_importance")
     model.write().overwrite().save(out_dir + "/model")
     terr = materialize(forecasting.territory_forecasts(model, matrix), f"{out_dir}/{LAST_FORECAST_OUTPUT}")
-    if key is not None:
-        _FINISHED[key] = out_dir
     return ForecastRun(out_dir, spark.read.parquet(out_dir + "/demand_forecasts"), terr, metrics)

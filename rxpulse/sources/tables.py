@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from rxpulse.schemas import raw_schema
+from rxpulse.storage import exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,10 +21,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
     """True when the table's path exists on whatever file system holds it."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+    return exists(spark, table_path(data_dir, name))
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
