@@ -9,6 +9,8 @@ remaining row unchanged.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,11 +58,26 @@ def sales_measures(sales: DataFrame, by=("year_month", "territory_id")) -> DataF
     )
 
 
-def revenue_mom(sales: DataFrame) -> DataFrame:
-    """Revenue change against the previous calendar month, for every calendar month."""
-    cal = monthly_revenue_calendar(sales)
-    prev = F.coalesce(F.lag("revenue").over(Window.orderBy("year_month")), F.lit(0)).cast(MONEY)
-    return cal.select("year_month", "revenue", prev.alias("previous_revenue")).select(
+def revenue_mom(sales: DataFrame, by=()) -> DataFrame:
+    """Revenue change against the previous calendar month, for every calendar month of the sales.
+
+    With ``by``, every group has its own series over all these months.
+    """
+    by = list(by)
+    if not by:
+        cal = monthly_revenue_calendar(sales)
+    else:
+        months = monthly_revenue_calendar(sales).select("year_month")
+        sold = sales.groupBy(*by, F.trunc("sale_date", "month").alias("_m")).agg(F.sum("revenue").alias("_r"))
+        # A group's months travel as one short map, so the calendar meets each group once.
+        series = sold.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("_m", "_r"))).alias("_sold"))
+        calendar = months.agg(F.sort_array(F.collect_list("year_month")).alias("_months"))
+        cal = attach_row(series, calendar).select(*by, "_sold", F.explode("_months").alias("year_month"))
+        cal = cal.select(*by, "year_month", F.coalesce(F.expr("_sold[year_month]"), F.lit(0)).cast(MONEY).alias("revenue"))
+    order = Window.partitionBy(*by).orderBy("year_month")
+    prev = F.coalesce(F.lag("revenue").over(order), F.lit(0)).cast(MONEY)
+    return cal.select(*by, "year_month", "revenue", prev.alias("previous_revenue")).select(
+        *by,
         "year_month",
         "revenue",
         "previous_revenue",
@@ -76,11 +93,7 @@ def brand_share_measure(sales: DataFrame, by=("territory_id",)) -> DataFrame:
     terr = per.groupBy(*[F.col(c).alias(f"_by_{c}") for c in by]).agg(
         F.sum("revenue").cast(MONEY).alias("territory_revenue")
     )
-    cond = None
-    for c in by:
-        e = F.col(c).eqNullSafe(F.col(f"_by_{c}"))
-        cond = e if cond is None else cond & e
-    return per.join(terr, cond).select(
+    return per.join(terr, _same_group(by)).select(
         *by,
         "drug_name",
         "revenue",
@@ -89,26 +102,37 @@ def brand_share_measure(sales: DataFrame, by=("territory_id",)) -> DataFrame:
     )
 
 
-def territory_measures(territories: DataFrame, hcps: DataFrame, rx: DataFrame, activity: DataFrame) -> DataFrame:
-    """Per territory: Rx value and count, master HCPs, value per HCP, engaged / master HCPs."""
-    h = hcps.groupBy("territory_id").agg(F.countDistinct("hcp_id").alias("hcp_count"))
-    r = rx_by_territory(rx, hcps)
-    e = activity.groupBy("territory_id").agg(F.countDistinct("hcp_id").alias("_engaged"))
-    j = (
-        territories.select("territory_id")
-        .join(r, "territory_id", "left")
-        .join(h, "territory_id", "left")
-        .join(e, "territory_id", "left")
-    )
-    value = F.coalesce("rx_value", F.lit(0)).cast(MONEY)
-    hc = F.coalesce("hcp_count", F.lit(0)).cast("bigint")
-    return j.select(
-        "territory_id",
-        value.alias("total_rx_value"),
-        F.coalesce("rx_count", F.lit(0)).cast("bigint").alias("total_prescription_count"),
-        hc.alias("hcp_count"),
-        div_or_zero(value, hc).alias("rx_value_per_hcp"),
-        div_or_zero(F.coalesce("_engaged", F.lit(0)), hc).alias("target_penetration"),
+def _same_group(by: list[str]) -> F.Column:
+    """Condition that the columns ``by`` equal their copies named ``_by_<column>``, NULL equal to NULL."""
+    return reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in by), F.lit(True))
+
+
+def territory_measures(
+    territories: DataFrame, hcps: DataFrame, rx: DataFrame, activity: DataFrame, by=("territory_id",)
+) -> DataFrame:
+    """Rx value and count, master HCPs, value per HCP and engaged / master HCPs, per territory or ``by`` any of
+    its columns, such as region; an HCP engaged in two territories of a group counts once there."""
+    by = list(by)
+    places = territories.select(*dict.fromkeys(["territory_id", *by]))
+
+    def placed(facts: DataFrame) -> DataFrame:
+        return facts.join(places, "territory_id")
+
+    stacked = places.select(*by).distinct()
+    for part in (
+        placed(rx_by_territory(rx, hcps)).groupBy(*by).agg(F.sum("rx_value").alias("_value"), F.sum("rx_count").alias("_count")),
+        placed(hcps).groupBy(*by).agg(F.countDistinct("hcp_id").alias("_hcps")),
+        placed(activity.select("territory_id", "hcp_id").distinct()).groupBy(*by).agg(F.countDistinct("hcp_id").alias("_engaged")),
+    ):
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    sums = stacked.groupBy(*by).agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_value", "_count", "_hcps", "_engaged")))
+    return sums.select(
+        *by,
+        F.col("_value").cast(MONEY).alias("total_rx_value"),
+        F.col("_count").cast("bigint").alias("total_prescription_count"),
+        F.col("_hcps").cast("bigint").alias("hcp_count"),
+        div_or_zero("_value", "_hcps").alias("rx_value_per_hcp"),
+        div_or_zero("_engaged", "_hcps").alias("target_penetration"),
     )
 
 
@@ -133,10 +157,11 @@ def segment_measures(segments: DataFrame, by=("segment",)) -> DataFrame:
     )
 
 
-def segment_spotlight(segments: DataFrame) -> DataFrame:
-    """Per territory: Champions and At Risk counts, Champion share of all revenue, At Risk HCP share."""
+def segment_spotlight(segments: DataFrame, by=("territory_id",)) -> DataFrame:
+    """Per ``by`` group (territory by default): Champions and At Risk counts, the Champions' share of the revenue
+    of all groups, and the At Risk share of the group's HCPs."""
     seg = F.col("segment")
-    per = segments.groupBy("territory_id").agg(
+    per = segments.groupBy(*by).agg(
         F.countDistinct(F.when(seg == "Champions", F.col("hcp_id"))).alias("champions_count"),
         F.countDistinct(F.when(seg == "At Risk", F.col("hcp_id"))).alias("at_risk_count"),
         F.sum(F.when(seg == "Champions", F.col("monetary"))).alias("_champ"),
@@ -144,7 +169,7 @@ def segment_spotlight(segments: DataFrame) -> DataFrame:
     )
     total = segments.agg(F.sum("monetary").alias("_all"))
     return attach_row(per, total).select(
-        "territory_id",
+        *by,
         "champions_count",
         "at_risk_count",
         div_or_zero(F.coalesce("_champ", F.lit(0)), "_all").alias("champion_revenue_share"),
@@ -233,19 +258,19 @@ def sample_measures(activity: DataFrame, by=("rep_id",)) -> DataFrame:
     )
 
 
-def coverage_measure(activity: DataFrame, hcps: DataFrame) -> DataFrame:
-    """Per (rep, territory): distinct HCPs touched over all master HCP rows of that territory."""
-    touched = activity.groupBy("rep_id", "territory_id").agg(F.countDistinct("hcp_id").alias("hcps_touched"))
-    rows = hcps.groupBy("territory_id").agg(F.count(F.lit(1)).alias("_rows"))
-    j = touched.join(rows, "territory_id", "left")
+def coverage_measure(activity: DataFrame, hcps: DataFrame, by=("rep_id", "territory_id")) -> DataFrame:
+    """Distinct HCPs touched per ``by`` group over the master HCP rows of its territory.
+
+    Without ``territory_id`` in ``by``, the divisor is every master HCP row.
+    """
+    by = list(by)
+    touched = activity.groupBy(*by).agg(F.countDistinct("hcp_id").alias("hcps_touched"))
+    if "territory_id" in by:
+        j = touched.join(hcps.groupBy("territory_id").agg(F.count(F.lit(1)).alias("_rows")), "territory_id", "left")
+    else:
+        j = attach_row(touched, hcps.agg(F.count(F.lit(1)).alias("_rows")))
     n = F.coalesce("_rows", F.lit(0)).cast("bigint")
-    return j.select(
-        "rep_id",
-        "territory_id",
-        "hcps_touched",
-        n.alias("territory_hcp_rows"),
-        div_or_zero("hcps_touched", n).alias("hcp_coverage"),
-    )
+    return j.select(*by, "hcps_touched", n.alias("territory_hcp_rows"), div_or_zero("hcps_touched", n).alias("hcp_coverage"))
 
 
 def promotion_measures(promos: DataFrame, by=("channel",)) -> DataFrame:
@@ -271,16 +296,21 @@ def promotion_measures(promos: DataFrame, by=("channel",)) -> DataFrame:
     )
 
 
-def forecast_measures(territory_fc: DataFrame, demand_fc: DataFrame) -> DataFrame:
-    """Per forecast territory: forecasted revenue and units, and Σ predicted − Σ actual on the holdout."""
-    var = demand_fc.groupBy("territory_id").agg(
-        (F.sum("predicted") - F.sum("actual")).cast("bigint").alias("_var")
-    )
-    return territory_fc.join(var, territory_fc["territory_id"].eqNullSafe(var["territory_id"]), "left").select(
-        territory_fc["territory_id"],
-        territory_fc["total_forecasted_revenue"].cast(MONEY).alias("forecasted_revenue"),
-        territory_fc["total_forecasted_units"].cast("bigint").alias("forecasted_units"),
-        F.coalesce("_var", F.lit(0)).cast("bigint").alias("variance_to_actuals"),
+def forecast_measures(territory_fc: DataFrame, demand_fc: DataFrame, territories: DataFrame | None = None, by=("territory_id",)) -> DataFrame:
+    """Forecasted revenue and units, and Σ predicted − Σ actual on the holdout, per forecast territory.
+
+    ``by`` may name other columns of ``territories``, such as region; only territories with a forecast count.
+    """
+    by = list(by)
+    var = demand_fc.groupBy("territory_id").agg((F.sum("predicted") - F.sum("actual")).alias("_var"))
+    var = var.withColumnRenamed("territory_id", "_by_territory_id")
+    per = territory_fc.join(var, _same_group(["territory_id"]), "left")
+    if territories is not None:
+        per = per.join(territories.select(*dict.fromkeys(["territory_id", *by])), "territory_id", "left")
+    return per.groupBy(*by).agg(
+        F.sum("total_forecasted_revenue").cast(MONEY).alias("forecasted_revenue"),
+        F.sum("total_forecasted_units").cast("bigint").alias("forecasted_units"),
+        F.coalesce(F.sum("_var"), F.lit(0)).cast("bigint").alias("variance_to_actuals"),
     )
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxpulse.functions import attach_row, dec_mean, div_or_null
+from rxpulse.functions.ranking import medians
+from rxpulse.storage import materialize, run_dir
 
 MONEY = "decimal(38,2)"
 
@@ -294,10 +296,11 @@ def rep_variation(activity: DataFrame) -> DataFrame:
         F.countDistinct("hcp_id").cast("double").alias("unique_hcps"),
         (F.count(F.when(F.col("outcome") == "Positive", 1)) / F.count(F.lit(1))).alias("positive_rate"),
     )
+    per = materialize(per, run_dir(activity.sparkSession, "rep_variation"))
     long = per.unpivot("rep_id", ["activities", "unique_hcps", "positive_rate"], "metric", "v")
-    return long.groupBy("metric").agg(
-        F.min("v").alias("min_value"), F.median("v").alias("median_value"), F.max("v").alias("max_value")
-    )
+    bounds = long.groupBy("metric").agg(F.min("v").alias("min_value"), F.max("v").alias("max_value"))
+    middle = medians(long, "metric", "v", "median_value")
+    return bounds.join(middle, "metric", "left").select("metric", "min_value", "median_value", "max_value")
 
 
 def hcp_penetration(activity: DataFrame, hcps: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rxpulse.functions import dec_ratio, pct
 from rxpulse.operators.cleaning import ACTIVITY_SOURCE_COLUMNS, clean_activity_rows
-from rxpulse.streaming.common import latest_per_key, run_until_drained, use_rocksdb_state, write_batch_partition
+from rxpulse.streaming.common import latest_per_key, run_until_drained, use_rocksdb_state, write_updates
 
 REP_KEY = ["rep_id", "rep_name", "territory_id"]
 PAIR_KEY = REP_KEY + ["hcp_id"]
@@ -47,7 +47,7 @@ def start_rep_counts(raw_stream: DataFrame, result_dir: str, checkpoint_dir: str
     updates = os.path.join(result_dir, "updates")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, updates, batch_id)
+        write_updates(batch, updates, batch_id, PAIR_KEY)
 
     return (
         pair_state(raw_stream)

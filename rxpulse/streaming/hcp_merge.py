@@ -1,6 +1,6 @@
 """Merge arriving prescriber rows into the HCP dimension, keyed by hcp_id.
 
-The dimension is stored as one folder per merged batch.  A batch inserts a
+The dimension is stored as one folder per checkpoint and merged batch.  A batch inserts a
 cleaned row for every id it brings that the dimension does not already hold
 with an earlier line_no; reading resolves each id to its lowest line_no.
 First wins whatever the batch split, order or replay: a replayed batch id
@@ -10,29 +10,33 @@ its ids present and inserts nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxpulse.functions import first_by_order
 from rxpulse.operators.cleaning import clean_hcp_rows
-from rxpulse.streaming.common import run_until_drained, write_batch_partition
+from rxpulse.streaming.common import run_folder, run_until_drained, write_batch_partition
+from rxpulse.storage import subfolders
 
 
-def _existing(spark: SparkSession, dim_dir: str, batch_id: int) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(dim_dir)
-    except AnalysisException:
+def _existing(spark: SparkSession, dim_dir: str, run: str, batch_id: int) -> DataFrame | None:
+    """Ids and line numbers stored by all other batches, None if there are none."""
+    if not subfolders(spark, dim_dir):
         return None
-    return stored.where(F.col("batch_id") != batch_id).select("hcp_id", F.col("line_no").alias("_stored_line"))
+    stored = spark.read.parquet(dim_dir)
+    own = (F.col("run") == run) & (F.col("batch_id") == batch_id)
+    return stored.where(~own).select("hcp_id", F.col("line_no").alias("_stored_line"))
 
 
 def merge_batch(batch: DataFrame, dim_dir: str, batch_id: int) -> None:
     """Upsert one batch of raw prescriber rows: insert new ids, keep stored ones."""
     spark = batch.sparkSession
+    folder = run_folder(spark, dim_dir)
     candidates = clean_hcp_rows(first_by_order(batch, "hcp_id"))
-    existing = _existing(spark, dim_dir, batch_id)
+    existing = _existing(spark, dim_dir, os.path.basename(folder).removeprefix("run="), batch_id)
     if existing is not None:
         relevant = existing.join(candidates.select("hcp_id"), "hcp_id", "left_semi")
         candidates = candidates.join(
@@ -40,7 +44,7 @@ def merge_batch(batch: DataFrame, dim_dir: str, batch_id: int) -> None:
             (candidates["hcp_id"] == relevant["hcp_id"]) & (relevant["_stored_line"] <= candidates["line_no"]),
             "left_anti",
         )
-    write_batch_partition(candidates, dim_dir, batch_id)
+    write_batch_partition(candidates, folder, batch_id)
 
 
 def start_hcp_merge(raw_stream: DataFrame, dim_dir: str, checkpoint_dir: str) -> StreamingQuery:
@@ -54,7 +58,7 @@ def start_hcp_merge(raw_stream: DataFrame, dim_dir: str, checkpoint_dir: str) ->
 
 def read_dimension(spark: SparkSession, dim_dir: str) -> DataFrame:
     """The merged dimension: one row per hcp_id, its earliest stored row."""
-    stored = spark.read.parquet(dim_dir).drop("batch_id")
+    stored = spark.read.parquet(dim_dir).drop("run", "batch_id")
     return first_by_order(stored, "hcp_id").drop("line_no")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rxpulse.functions import plain_mean
 from rxpulse.operators.cleaning import SALES_SOURCE_COLUMNS, clean_sales_rows
-from rxpulse.streaming.common import latest_per_key, run_until_drained, use_rocksdb_state, write_batch_partition
+from rxpulse.streaming.common import latest_per_key, run_until_drained, use_rocksdb_state, write_updates
 
 DEMAND_KEYS = ["year_month", "drug_name", "territory_id"]
 
@@ -75,7 +75,7 @@ def start_monthly_demand(raw_stream: DataFrame, result_dir: str, checkpoint_dir:
     updates = os.path.join(result_dir, "updates")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, updates, batch_id)
+        write_updates(batch, updates, batch_id, DEMAND_KEYS)
 
     return (
         demand_state(raw_stream)

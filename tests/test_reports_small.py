@@ -188,3 +188,50 @@ def test_territory_kpis_floor_and_untapped(spark):
     assert out["T1"].quota_attainment == 2.0 and out["T1"].untapped_potential == D("0.00")
     assert out["T2"].untapped_potential == D("400.00") and out["T2"].total_units == 0 and out["T2"].rank == 1
     assert out["T9"].annual_quota is None and out["T9"].quota_attainment is None and out["T9"].rank == 2
+
+
+def test_measures_by_region(spark):
+    # made-up territories, prescribers, prescriptions and contacts; H1 is touched in both territories of North
+    t = territories(spark, [(f"T{i}", "n", region, None, 1, 10, D("1")) for i, region in enumerate(["North", "North", "South"])])
+    h = spark.createDataFrame(
+        [(f"H{i}", None, None, "x", "Tier 1", 1, None, None, None, f"T{i}", None) for i in range(3)], clean_schema("hcp_master")
+    )
+    day = dt.date(2024, 1, 1)
+    rx = spark.createDataFrame([(f"R{i}", f"H{i}", "A", "c", day, 1, D("4"), D(4 + i)) for i in range(2)], clean_schema("prescriptions"))
+    rows = [("R", None, place, hcp, "Visit", day, 1, 0, None, 1) for place, hcp in [("T0", "H1"), ("T1", "H1"), ("T2", "H2"), ("T9", "H0")]]
+    activity = spark.createDataFrame(rows, clean_schema("rep_activity"))
+    by_region = {r.region: r for r in measures.territory_measures(t, h, rx, activity, by=["region"]).collect()}
+    assert by_region["North"][1:] == (D("9.00"), 2, 2, 4.5, 0.5)
+    assert by_region["South"][1:] == (D("0.00"), 0, 1, 0.0, 1.0)
+    # A filter on the territories leaves the other groups as they were.
+    north = measures.territory_measures(t.where("region = 'North'"), h, rx, activity, by=["region"]).collect()
+    assert north == [by_region["North"]]
+    coverage = {r.rep_id: r for r in measures.coverage_measure(activity, h, by=["rep_id"]).collect()}
+    assert coverage["R"][1:] == (3, 3, 1.0)
+    territory_fc = spark.createDataFrame([(f"T{i}", 10, D("5.00")) for i in range(3)], "territory_id string, total_forecasted_units bigint, total_forecasted_revenue decimal(38,2)")
+    demand_fc = spark.createDataFrame([("T0", 3, 1), ("T1", 1, 4)], "territory_id string, predicted bigint, actual bigint")
+    forecast = {r.region: r[1:] for r in measures.forecast_measures(territory_fc, demand_fc, t, by=["region"]).collect()}
+    assert forecast == {"North": (D("10.00"), 20, -1), "South": (D("5.00"), 10, 0)}
+
+
+def test_revenue_change_by_drug_covers_all_months(spark):
+    days = [(dt.date(2024, 1, 5), "A", 100), (dt.date(2024, 3, 5), "A", 50), (dt.date(2024, 2, 5), "B", 10)]
+    s = clean_sales(spark, [(d, drug, "T", 1, D("1"), D(r)) for d, drug, r in days])
+    found = measures.revenue_mom(s, by=["drug_name"]).orderBy("drug_name", "year_month").collect()
+    assert [(r.drug_name, r.year_month.month, int(r.revenue), r.revenue_mom) for r in found] == [
+        ("A", 1, 100, 0.0), ("A", 2, 0, -1.0), ("A", 3, 50, 0.0), ("B", 1, 0, 0.0), ("B", 2, 10, 0.0), ("B", 3, 0, -1.0)
+    ]
+    assert measures.revenue_mom(s.where("drug_name = 'A'"), by=["drug_name"]).where("month(year_month) = 3").first() == found[2]
+
+
+def test_segment_measures_by_specialty_and_drilldown(spark):
+    # made-up segments of four prescribers
+    rows = [("H1", "Champions", "T0", "Onco", D("60")), ("H2", "At Risk", "T0", "Onco", D("20")), ("H3", "At Risk", "T1", "Cardio", D("20")), ("H4", "Loyal HCPs", "T1", "Onco", D("0"))]
+    segments = spark.createDataFrame(rows, "hcp_id string, segment string, territory_id string, specialty string, monetary decimal(38,2)")
+    found = {r.specialty: r[1:] for r in measures.segment_spotlight(segments, by=["specialty"]).collect()}
+    assert found == {"Onco": (1, 1, 0.6, 1 / 3), "Cardio": (0, 1, 0.0, 1.0)}
+    day = dt.date(2024, 1, 1)
+    sold = [("H2", "A", D("3")), ("H3", "A", D("5")), ("H3", "A", None), ("H1", "B", D("2")), ("H9", "B", D("7"))]
+    rx = spark.createDataFrame([(f"R{i}", h, drug, "c", day, 1, None, v) for i, (h, drug, v) in enumerate(sold)], clean_schema("prescriptions"))
+    drilled = {(r.segment, r.drug_name): r[2:] for r in measures.segment_rx_drilldown(segments, rx).collect()}
+    assert drilled == {("At Risk", "A"): (D("8.00"), 3, 4.0), ("Champions", "B"): (D("2.00"), 1, 2.0)}

@@ -8,7 +8,7 @@ import tempfile
 
 from rxpulse.operators import cleaning, features, kpis
 from rxpulse.sources.tables import read_raw
-from rxpulse.streaming import activity, hcp_merge, sales
+from rxpulse.streaming import activity, common, hcp_merge, sales
 from rxpulse.streaming.common import file_stream
 
 
@@ -66,3 +66,29 @@ def test_hcp_merge_first_wins_under_replay(spark, odd):
     hcp_merge.merge_batch(halves[1], dim, 2)
     hcp_merge.merge_batch(halves[0], dim, 1)
     assert _same(hcp_merge.read_dimension(spark, dim), cleaning.clean_hcps(raw))
+
+
+def test_hcp_merge_goes_on_after_a_lost_checkpoint(spark, odd):
+    raw = read_raw(spark, odd, "hcp_master")
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    dim = os.path.join(base, "dim")
+    for i, half in enumerate(raw.randomSplit([0.5, 0.5], seed=3)):
+        _stage(half, f"{base}/landing{i}", "line_no", 2)
+        merged = hcp_merge.hcp_master_merge(file_stream(spark, f"{base}/landing{i}", "hcp_master", 1), dim, f"{base}/checkpoint{i}")
+    assert _same(merged, cleaning.clean_hcps(raw))
+
+
+def test_demand_log_starts_anew_with_its_checkpoint_and_is_compacted(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(common, "SNAPSHOT_EVERY", 2)
+    raw = read_raw(spark, sf0001, "pharma_sales").where("crc32(drug_name) % 7 = 0")
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = os.path.join(base, "out")
+    _stage(raw, f"{base}/all", "loaded_at", 5)
+    sales.sales_stream_monthly_demand(file_stream(spark, f"{base}/all", "pharma_sales", 1), out, f"{base}/first")
+    (run,) = os.listdir(out + "/updates")
+    assert {"snapshot=1", "snapshot=3"} <= set(os.listdir(f"{out}/updates/{run}"))
+    assert _same(sales.read_monthly_demand(spark, out), features.monthly_demand(cleaning.clean_sales(raw)))
+    fewer = spark.read.parquet(sorted(f"{base}/all/{f}" for f in os.listdir(f"{base}/all") if f.endswith(".parquet"))[0])
+    _stage(fewer, f"{base}/fewer", "loaded_at", 1)
+    again = sales.sales_stream_monthly_demand(file_stream(spark, f"{base}/fewer", "pharma_sales", 1), out, f"{base}/second")
+    assert _same(again, features.monthly_demand(cleaning.clean_sales(fewer)))
