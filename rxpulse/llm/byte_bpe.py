@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -20,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxpulse.llm.segments import SegmentMemo, spaced_segments
+from rxpulse.llm.segments import SegmentMemo, spaced_segments, worker_memo
 from rxpulse.llm.words import Texts, text_blocks
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -165,7 +164,6 @@ class ByteBpe:
         return out
 
 
-@lru_cache(maxsize=1)
 def _codec(path: str) -> tuple[ByteBpe, SegmentMemo]:
     codec = ByteBpe(path)
     return codec, SegmentMemo(codec.encode_segments, most=800_000)
@@ -189,7 +187,7 @@ RESULT = "struct<n_tokens: bigint, ids: string, decoded: binary>"
 
 def encode_and_decode(column: pa.Array, path: str, digest: bool) -> pa.Array:
     """Number of ids, ids as comma-separated text and decoded bytes of every text; with ``digest`` SHA-256 of both."""
-    _, memo = _codec(path)
+    _, memo = worker_memo(("byte BPE", path), lambda: _codec(path))
     counts: list[int] = []
     ids: list[str] = []
     decoded: list[bytes] = []

@@ -9,14 +9,13 @@ and the chunk that a cut falls into; only that chunk is looked at again.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from rxpulse.llm.segments import worker_memo
 from rxpulse.llm.words import IS_SPACE, Texts, text_blocks
 
 WINDOW = 16
@@ -94,11 +93,6 @@ class ChunkCache:
         return self.summary[:, at]
 
 
-@lru_cache(maxsize=1)
-def _cache() -> ChunkCache:
-    return ChunkCache()
-
-
 def unit_cuts(texts: Texts, draws: np.ndarray, cache: ChunkCache) -> np.ndarray:
     """Per text its number ``n`` of units, and the bytes before the cuts that two random ``draws`` choose.
 
@@ -144,7 +138,7 @@ CUTS = StructType([StructField(name, LongType()) for name in ("n", "first", "sec
 def _cuts(column: pa.Array, one: pa.Array, two: pa.Array) -> pa.Array:
     draws, parts = np.stack([one.to_numpy(), two.to_numpy()]), [np.zeros((3, 0), dtype=np.int64)]
     for block in text_blocks(column):
-        parts.append(unit_cuts(block, draws[:, block.first_row : block.first_row + len(block)], _cache()))
+        parts.append(unit_cuts(block, draws[:, block.first_row : block.first_row + len(block)], worker_memo("chunks", ChunkCache)))
     return pa.StructArray.from_arrays([pa.array(v) for v in np.concatenate(parts, axis=1)], CUTS.names)
 
 

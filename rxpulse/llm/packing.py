@@ -14,7 +14,6 @@ import os
 import zlib
 from array import array
 from bisect import bisect_left, insort
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from rxpulse.llm.segments import SegmentMemo
+from rxpulse.llm.segments import SegmentMemo, worker_memo
 from rxpulse.llm.words import LOWER_ASCII, text_blocks
 
 TOKENIZER = "word_bpe_49k.json"
@@ -120,7 +119,6 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[in
     return full + [x for groups in open_groups.values() for x in groups]
 
 
-@lru_cache(maxsize=1)
 def _memo(path: str) -> SegmentMemo:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
@@ -139,7 +137,7 @@ PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids_crc32: big
 
 def _cut(column: pa.Array, path: str, capacity: int) -> pa.Array:
     """The pieces of every text: its ids and one end id, cut every ``capacity`` ids."""
-    memo = _memo(path)
+    memo = worker_memo(("packing", path), lambda: _memo(path))
     sizes, rows = [0], []
     for block in text_blocks(column):
         starts, ends, first = block.word_spans()

@@ -97,7 +97,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> pa.RecordBatch:
             words = pa.array([*memo.values, b""], pa.binary())
-            hashes = np.append(np.fromiter(memo.number, dtype=np.uint64, count=len(memo.number)), np.uint64(0))
+            hashes = np.zeros(len(memo.values) + 1, dtype=np.uint64)
+            hashes[memo.number] = memo.hashes
             totals = np.append(count[: len(memo.values)], n_texts)
             arrays = [pa.array(hashes.view(np.int64)), words, pa.array(totals)]
             return pa.RecordBatch.from_arrays(arrays, ["hash", "word", "n"])

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxpulse.llm.segments import drop_memos
 from rxpulse.llm.words import Texts, mix, span_hashes, text_blocks, windows
 
 SYMBOLS = b"#*$%&|<>"
@@ -246,6 +247,7 @@ def apply_quality_rules(
 
     @F.arrow_udf(RESULT)
     def counted(column: pa.Array) -> pa.Array:
+        drop_memos()
         parts = []
         for block in text_blocks(column):
             counts, lines = measure(block)

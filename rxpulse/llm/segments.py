@@ -7,11 +7,14 @@ A ``SegmentMemo`` keeps what was computed for each distinct word that a worker h
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import TypeVar
 
 import numpy as np
 
 from rxpulse.llm.words import IS_SPACE, Texts, span_hashes
 
+T = TypeVar("T")
+
 
 class SegmentMemo:
     """Numbers the distinct segments it meets and keeps, by number, what ``compute`` says about each.
@@ -22,7 +25,11 @@ class SegmentMemo:
 
     def __init__(self, compute: Callable[[list[bytes]], list], most: int = 600_000) -> None:
         self.compute, self.most = compute, most
-        self.number: dict[int, int] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        # Hashes in order, each with its segment's number: a tenth of the memory of a dictionary.
+        self.hashes, self.number = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int32)
         self.values: list = []
 
     def numbers(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -33,23 +40,44 @@ class SegmentMemo:
     def distinct(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Indexes into ``values`` of the distinct spans of ``data``, and for each span its place among these."""
         if len(self.values) > self.most:
-            self.number, self.values = {}, []
+            self._forget()
         if not len(starts):
             return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         distinct, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        known, keys = self.number, distinct.tolist()
-        at = np.fromiter((known.get(k, -1) for k in keys), dtype=np.int64, count=len(keys))
-        fresh = np.flatnonzero(at < 0)
+        place = np.searchsorted(self.hashes, distinct)
+        known = np.zeros(len(distinct), dtype=bool)
+        inside = place < len(self.hashes)
+        known[inside] = self.hashes[place[inside]] == distinct[inside]
+        at = np.empty(len(distinct), dtype=np.int64)
+        at[known] = self.number[place[known]]
+        fresh = np.flatnonzero(~known)
         if len(fresh):
             content = data.tobytes()
             spans = zip(starts[first[fresh]].tolist(), ends[first[fresh]].tolist(), strict=True)
             new = self.compute([content[a:b] for a, b in spans])
             at[fresh] = np.arange(len(self.values), len(self.values) + len(new))
-            known.update(zip((keys[i] for i in fresh.tolist()), at[fresh].tolist(), strict=True))
+            self.hashes = np.insert(self.hashes, place[fresh], distinct[fresh])
+            self.number = np.insert(self.number, place[fresh], at[fresh].astype(np.int32))
             self.values.extend(new)
         return at, which
 
 
+_held: dict[object, object] = {}
+
+
+def worker_memo(key: object, make: Callable[[], T]) -> T:
+    """What ``make`` returned for ``key`` in this worker.  Workers outlive a job, so what another one left is dropped."""
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
+
+
+def drop_memos() -> None:
+    """Free what earlier jobs keep in this worker, before work that needs the memory."""
+    _held.clear()
+
+
 def spaced_segments(texts: Texts, spaces: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut every text before each run of spaces that follows something else.
 

@@ -9,7 +9,6 @@ or the tokens of any word prefix read off, without encoding anything again.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxpulse.llm.segments import SegmentMemo, spaced_segments
+from rxpulse.llm.segments import SegmentMemo, spaced_segments, worker_memo
 from rxpulse.llm.words import Texts, text_blocks
 
 MODEL = "piece_bpe_32k.model"
@@ -29,7 +28,6 @@ def model_path(model: str | None = None) -> str:
     return model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 
 
-@lru_cache(maxsize=2)
 def _memo(path: str) -> SegmentMemo:
     pieces = sentencepiece.SentencePieceProcessor(model_file=path)
     for i in range(pieces.get_piece_size()):
@@ -41,7 +39,8 @@ def _memo(path: str) -> SegmentMemo:
 def prefix_table(texts: Texts, model: str | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For all word prefixes of all texts: their end (byte of the block), their tokens, and each text's first prefix."""
     starts, ends, first = spaced_segments(texts, _SPACE)
-    memo = _memo(model_path(model))
+    path = model_path(model)
+    memo = worker_memo(("token counts", path), lambda: _memo(path))
     # The library puts one space before a text by itself, so later words are looked up without theirs.
     opens_text = np.zeros(len(starts), dtype=bool)
     opens_text[first[:-1][np.diff(first) > 0]] = True
