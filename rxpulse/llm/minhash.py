@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxpulse.llm.components import connected_components
-from rxpulse.llm.ngram_join import likely
+from rxpulse.llm.set_links import CELL_ROWS, Groups, component_ids, in_cells, set_hash, similar_components
 from rxpulse.llm.storage import stored
 from rxpulse.llm.words import mix, powers, shingle_sets, text_blocks
 
@@ -34,25 +34,14 @@ LOW_BITS = 2
 DEVIATIONS = 6
 """Texts are compared in full unless their estimate lies this many standard deviations below the threshold."""
 
-CELL_ROWS = 4_000
-"""Members of a bucket, or half the weight of a cluster, that one comparison takes; more are dealt out in parts."""
-
 BIN_ROWS = 150_000
 """About this many members are compared in one task."""
 
-SHINGLES_PER_ROW = 400
-"""In clusters, a text weighs one row and one more for every 400 shingles."""
-
 _FACTORS = np.random.default_rng(20_250_907).integers(0, 2**31, PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 SIGNATURE = "struct<n: bigint, node: bigint, bands: array<bigint>, bits: array<bigint>>"
 
 
-def set_hash(shingles: np.ndarray) -> int:
-    """One number for a whole set."""
-    return int(mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
-
-
 def minima(sets: list[np.ndarray]) -> np.ndarray:
     """The least hash of each non-empty set by each permutation."""
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
@@ -116,36 +105,6 @@ def _signatures(size: int):
     return signature.asNondeterministic()
 
 
-class Groups:
-    """Groups of the numbers below ``n``, joined link by link."""
-
-    def __init__(self, n: int) -> None:
-        self.root = np.arange(n)
-        self.links: list[tuple[int, int]] = []
-
-    def join(self, a: np.ndarray, b: np.ndarray) -> None:
-        """Connect the pairs ``a``-``b`` and remember those that joined two groups."""
-        parent = self.root.tolist()
-
-        def top(x: int) -> int:
-            while parent[x] != x:
-                parent[x] = x = parent[parent[x]]
-            return x
-
-        for one, two in zip(a.tolist(), b.tolist(), strict=True):
-            x, y = top(one), top(two)
-            if x != y:
-                parent[max(x, y)] = min(x, y)
-                self.links.append((one, two))
-        self.root = np.array(parent, dtype=np.int64)
-        while (higher := self.root[self.root]).tobytes() != self.root.tobytes():
-            self.root = higher
-
-    def named(self, nodes: np.ndarray) -> pa.Table:
-        at = np.array(self.links, dtype=np.int64).reshape(len(self.links), 2)
-        return pa.table({"a": nodes[at[:, 0]], "b": nodes[at[:, 1]]})
-
-
 def _likely_links(least: float):
     """Links between members of common cells whose signatures may belong to similar sets."""
 
@@ -175,64 +134,6 @@ def _likely_links(least: float):
     return compared
 
 
-def _true_links(percent: int):
-    """Links between similar sets of common cells."""
-
-    def compared(table: pa.Table) -> pa.Table:
-        cell, nodes = table["cell"].to_numpy(), table["node"].to_numpy()
-        shingles = table["shingles"].combine_chunks()
-        edges = shingles.offsets.to_numpy().astype(np.int64)
-        values, size = shingles.values.to_numpy(), np.diff(edges)
-        order = np.argsort(cell, kind="stable")
-        groups = Groups(len(nodes))
-        for own in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
-            distinct, code = np.unique(np.concatenate([values[edges[i] : edges[i + 1]] for i in own]), return_inverse=True)
-            begin = np.concatenate([[0], np.cumsum(size[own])])
-            in_row = np.zeros(len(distinct), dtype=bool)
-            for i in range(len(own) - 1):
-                others = np.arange(i + 1, len(own))
-                others = others[groups.root[own[others]] != groups.root[own[i]]]
-                n, m = size[own[i]], size[own[others]]
-                others = others[100 * np.minimum(n, m) >= percent * np.maximum(n, m)]
-                if not len(others):
-                    continue
-                row = code[begin[i] : begin[i + 1]]
-                in_row[row] = True
-                m = size[own[others]]
-                first = np.cumsum(m) - m
-                at = np.arange(int(m.sum())) + np.repeat(begin[others] - first, m)
-                both = np.add.reduceat(in_row[code[at]], first, dtype=np.int64)
-                in_row[row] = False
-                linked = own[others[100 * both >= percent * (n + m - both)]]
-                groups.join(np.full(len(linked), own[i]), linked)
-        return groups.named(nodes)
-
-    return compared
-
-
-def _in_cells(members: DataFrame, key: str, parts: str, bins: int) -> DataFrame:
-    """``members`` with a ``cell`` where they meet the others with their ``key``, and its ``bin``.
-
-    A key with several ``parts`` has a cell for each two of them, so each member is sent to as many cells.
-    """
-    own = f"cast(pmod(xxhash64(node), {parts}) as int)"
-    spread = members.withColumn("other", F.explode(F.expr(f"sequence(0, cast({parts} as int) - 1)")))
-    cell = F.xxhash64(key, F.least(F.expr(own), "other"), F.greatest(F.expr(own), "other"))
-    return spread.withColumn("cell", cell).withColumn("bin", F.pmod("cell", F.lit(bins)))
-
-
-def _shingles(size: int):
-    @F.arrow_udf("struct<node: bigint, shingles: array<bigint>>")
-    def shingles(column: pa.Array) -> pa.Array:
-        sets = [s for block in text_blocks(column) for s in shingle_sets(block, size)]
-        edges = pa.array(np.cumsum([0, *map(len, sets)]).astype(np.int32))
-        values = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
-        nodes = pa.array([set_hash(s) for s in sets], pa.int64())
-        return pa.StructArray.from_arrays([nodes, pa.ListArray.from_arrays(edges, pa.array(values))], ["node", "shingles"])
-
-    return shingles.asNondeterministic()
-
-
 def likely_clusters(rows: DataFrame, percent: int) -> DataFrame | None:
     """``node`` and ``root`` of every text that may be similar to others; ``rows`` has each node once."""
     placed = rows.select("node", F.explode("bands").alias("key"))
@@ -241,7 +142,7 @@ def likely_clusters(rows: DataFrame, percent: int) -> DataFrame | None:
     total = buckets.agg(F.sum(F.expr(f"m * {parts}"))).first()[0]
     if not total:
         return None
-    cells = _in_cells(placed.join(buckets, "key"), "key", parts, -(-total // BIN_ROWS)).select("node", "cell", "bin")
+    cells = in_cells(placed.join(buckets, "key"), "key", parts, -(-total // BIN_ROWS)).select("node", "cell", "bin")
     cells = cells.join(rows.select("node", "bits"), "node")
     links = cells.groupBy("bin").applyInArrow(_likely_links(least_estimate(percent)), "a bigint, b bigint")
     return stored(connected_components(links))
@@ -262,21 +163,8 @@ def minhash_duplicates(docs: DataFrame, text: str = "text", size: int = 4, perce
     rows = stored(named.dropDuplicates(["node"]).select("node", "n", "bands", "bits"))
     owners = named.groupBy("node").agg(F.min("doc_id").alias("least"))
     clusters = likely_clusters(rows, percent)
+    roots = None
     if clusters is not None and not clusters.isEmpty():
-        weighed = clusters.join(rows.select("node", F.expr(f"1 + n div {SHINGLES_PER_ROW}").alias("weight")), "node")
-        sizes = stored(weighed.groupBy("root").agg(F.sum("weight").alias("size")))
-        parts = f"ceil(size / {CELL_ROWS})"
-        total = sizes.agg(F.sum(F.expr(f"size * {parts}"))).first()[0]
-        members = stored(clusters.join(sizes, "root").join(owners, "node"))
-        wanted = members.select(F.col("least").alias("doc_id"))
-        sets = likely(texts, "doc_id", wanted).select(_shingles(size)("text").alias("s")).select("s.*")
-        placed = _in_cells(members, "root", parts, -(-total // CELL_ROWS)).select("node", "cell", "bin")
-        links = placed.join(sets.dropDuplicates(["node"]), "node").groupBy("bin").applyInArrow(_true_links(percent), "a bigint, b bigint")
-        roots = connected_components(links)
-        least = roots.join(owners, "node").groupBy("root").agg(F.min("least").alias("joint"))
-        owners = owners.join(roots.join(least, "root").select("node", "joint"), "node", "left")
-        owners = owners.select("node", F.coalesce("joint", "least").alias("least"))
-    groups = signed.select("doc_id", F.col("n").alias("n_shingles"), "node").join(owners, "node", "left")
-    own = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("least")).otherwise(F.col("doc_id"))
-    found = groups.select("doc_id", "n_shingles", own.alias("component_id"))
+        roots = similar_components(clusters, rows, owners, texts, size, percent)
+    found = component_ids(signed, owners, roots)
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

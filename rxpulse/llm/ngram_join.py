@@ -1,16 +1,14 @@
 """Near-duplicate documents by an n-gram Jaccard join.
 
-The overlaps of all documents are the product of the sparse document-by-shingle matrix with its
-transpose.  It is taken in blocks, so that almost none of it is ever computed:
+The overlaps of all documents are the product of the sparse document-by-shingle matrix with its transpose.  It is
+taken in blocks, so that almost none of it is ever computed:
 
-* Columns run from rare to frequent shingles.  The first column block holds each document's rarest
-  ones, just enough that two similar documents must share several there.  Overlaps are counted in this
-  block, and pairs below the bound that their sizes imply are discarded.
-* Rows of the left factor enter in growing blocks.  Documents already known to be connected aren't
-  compared, so a large family of copies costs about as much as its size, not its square.
-* Only the pairs left accumulate their overlap over all columns, which decides.
+* Columns run from rare to frequent shingles.  The first column block holds each document's rarest ones, just
+  enough that two similar documents must share some there.  Only documents that share a column are multiplied, and
+  pairs below the overlap that their sizes imply for this block are discarded.
+* Only for documents left with a partner are overlaps accumulated over all columns, which decides.
 
-Documents with equal shingle sets count as one row throughout.
+Blocks of rows are multiplied inside tasks of bounded size, and documents with equal shingle sets count as one row.
 """
 
 from __future__ import annotations
@@ -24,20 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rxpulse.llm.components import connected_components
+from rxpulse.llm.set_links import CELL_ROWS, component_ids, in_cells, likely, overlap_links, set_hash, similar_components
 from rxpulse.llm.storage import stored
 from rxpulse.llm.words import mix, shingle_sets, text_blocks
 
 SLOT_BITS = 20
 """Shingle frequencies are estimated in 2**20 slots; the estimate only orders columns and never changes results."""
 
-BLOCK_ROWS = 2_000
-"""About this many documents are in a block of rows when overlaps are accumulated over all columns."""
+BIN_ROWS = 20_000
+"""About this many rows of the first column block are multiplied in one task."""
 
-PART_ROWS = 2_000
-"""Rows of the left factor that one task multiplies with a family of columns."""
-
-FIRST_BLOCK = 16
-GROWTH = 256
+SURPLUS = 20
+"""The first column block has a twentieth of a document's shingles beyond those that make similar documents meet."""
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -53,21 +49,28 @@ def _frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
             for block in text_blocks(batch.column(0)):
                 sets = [*shingle_sets(block, size), np.zeros(0, dtype=np.uint64)]
                 total += np.bincount(_slots(np.concatenate(sets)), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
-
-    counts = stored(texts.mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")))
-    mean = max((counts.agg(F.sum("n")).first()[0] or 0) / (1 << SLOT_BITS), 1)
-    loaded = counts.where(F.col("n") >= 2 * mean).toArrow()
+        # Slots near the mean say nothing about the order.
+        used = np.flatnonzero(total > max(1.0, 2 * total.mean()))
+        slots, n = np.append(used, -1), np.append(total[used], total.sum())  # slot -1 has the sum of all
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(n)], ["slot", "n"])
+
+    counts = texts.mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
+    counts = stored(counts.where("n > 0"))
+    mean = max((counts.where("slot < 0").agg(F.sum("n")).first()[0] or 0) / (1 << SLOT_BITS), 1)
+    loaded = counts.where((F.col("slot") >= 0) & (F.col("n") >= 2 * mean)).toArrow()
     levels = np.zeros(1 << SLOT_BITS, dtype=np.uint8)
     levels[loaded["slot"].to_numpy()] = np.log2(loaded["n"].to_numpy() / mean)
     return levels
 
 
-# A document of n shingles has n // 20 + 1 more of them in the first column block than would make it share one with
-# every similar document, so it shares that many.  Its n // 60 most frequent ones there are then passed over, since
-# they make most pairs; the bound on the shared ones falls by as many for either document.
-SURPLUS, PASSED_OVER = 20, 60
+def _meeting(n, percent: int):
+    """How many of its first columns a document of ``n`` shingles must show to share one with every similar document."""
+    return n - -(-percent * n // 100) + 1
+
+
+def _first_block(n, percent: int):
+    """Columns of a document of ``n`` shingles in the first column block."""
+    return np.minimum(n, _meeting(n, percent) + n // SURPLUS)
 
 
 SIGNATURE = "struct<n: bigint, node: bigint, rare: array<bigint>>"
@@ -81,132 +84,55 @@ def _signatures(levels: np.ndarray, size: int, percent: int):
             for shingles in shingle_sets(block, size):
                 n = len(shingles)
                 sizes.append(n)
-                nodes.append(int(mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(n)]))[0]))
+                nodes.append(set_hash(shingles))
                 # ascending order is from rare to frequent
                 ordered = (levels[_slots(shingles)].astype(np.uint64) << np.uint64(58)) | (mix(shingles) >> np.uint64(6))
-                first = min(n, n - -(-percent * n // 100) + n // SURPLUS + 1)
-                rare.append(np.partition(ordered, first - 1)[:first] if n else ordered)
+                first = int(_first_block(n, percent))
+                rare.append(np.sort(np.partition(ordered, first - 1)[:first]) if n else ordered)
         edges = np.cumsum([len(r) for r in rare])
         lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.concatenate(rare).view(np.int64)))
-        nodes_array = pa.array(np.array(nodes, dtype=np.uint64).view(np.int64))
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), nodes_array, lists], ["n", "node", "rare"])
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), lists], ["n", "node", "rare"])
 
     return signature.asNondeterministic()
 
 
-def _shingle_arrays(size: int):
-    @F.arrow_udf("array<bigint>")
-    def shingles(column: pa.Array) -> pa.Array:
-        sets = [np.zeros(0, dtype=np.uint64), *(s for block in text_blocks(column) for s in shingle_sets(block, size))]
-        edges = np.cumsum([len(s) for s in sets])
-        return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))
-
-    return shingles.asNondeterministic()
+def _members(signed: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``family`` of documents that may have a similar one, by shared columns of the first block.
 
-
-def _members(rows: DataFrame) -> DataFrame:
-    """The first column block by families of columns: ``family``, ``node``, ``n``, its ``keys`` there, ``longest``.
-
-    Columns with the same first and last document form a family.  Copies of a text share most of their columns
-    in a few families, so that an overlap is added up from a few products, not one per shingle.
+    Columns with the same first and last document form a family; copies share most of theirs in a few families.
+    Two similar documents share more than a twentieth of the smaller one's shingles in this block.  So either may
+    leave its smallest families, with its part of these shingles, and they still meet in another.  That rids
+    passages that many documents quote of nearly all their members.
     """
-    rare = rows.select("node", "n", F.explode("rare").alias("key"))
-    lists = rare.groupBy("key").agg(F.count("*").alias("m"), F.xxhash64(F.min("node"), F.max("node")).alias("family"))
-    frequent_first = Window.partitionBy("node").orderBy(F.desc("m"), "key")
-    placed = rare.join(lists.where("m > 1"), "key").withColumn("place", F.row_number().over(frequent_first))
-    used = placed.where(F.col("place") > F.floor(F.col("n") / PASSED_OVER))
-    return used.groupBy("node", "n", "family").agg(F.collect_list("key").alias("keys"), F.max("m").alias("longest"))
-
-
-def _overlaps(known: DataFrame, low: int, high: int, percent: int) -> DataFrame:
-    """Number of ``shared`` columns of the first block for documents ``a`` < ``b`` of fitting size, ``a`` in a range.
-
-    Pairs with one ``label`` are connected and left out.  In a family, only pairs with a document outside its
-    most frequent label are formed; many such documents are spread over parts.
-    """
-    sizes = known.groupBy("family", "label").agg(F.count("*").alias("size"))
-    mixed = sizes.groupBy("family").agg(F.max_by("label", F.struct("size", "label")).alias("main"), F.count("*").alias("labels"))
-    known = known.join(mixed.where("labels > 1").drop("labels"), "family").withColumn("outside", F.expr("label <> main"))
-    left = known.where(F.col("node") >= low)
-    if high < 2**63:
-        left = left.where(F.col("node") < high)
-    parts = left.groupBy("family", "outside").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
-    left = left.join(parts, ["family", "outside"]).select(
-        "family",
-        F.col("outside").alias("all"),
-        F.expr("cast(pmod(xxhash64(node), parts) as int)").alias("part"),
-        *(F.col(name).alias(f"{name}_a") for name in ("node", "n", "label", "keys")),
-    )
-    # Documents outside the main label meet all others, those inside only the ones outside.
-    right = known.withColumn("all", F.explode(F.expr("if(outside, array(true, false), array(true))"))).drop("outside")
-    right = right.join(parts.withColumnRenamed("outside", "all"), ["family", "all"])
-    right = right.withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
-    fits = f"node_a < node and label_a <> label and 100 * least(n_a, n) >= {percent} * greatest(n_a, n)"
-    pairs = left.join(right, ["family", "all", "part"]).where(fits).select(
-        F.col("node_a").alias("a"),
-        F.col("node").alias("b"),
-        "n_a",
-        F.col("n").alias("n_b"),
-        F.size(F.array_intersect("keys_a", "keys")).alias("shared"),
-    )
-    return pairs.where("shared > 0").groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
-
-
-def likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """``rows`` whose key may be in ``wanted``: all that are, and few others.
-
-    A bit set of at most 2**24 bits is broadcast, so that most rows needn't be shuffled for the exact join.
-    """
-    slot = F.pmod(F.xxhash64(key), F.lit(1 << 24))
-    bits = wanted.select(slot.alias("_s")).groupBy(F.shiftright("_s", 5).alias("_word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(_s & 31 as int))")).alias("_bits")
-    )
-    marked = rows.withColumn("_slot", slot).withColumn("_word", F.shiftright("_slot", 5))
-    hit = F.expr("(_bits & shiftleft(1L, cast(_slot & 31 as int))) <> 0")
-    return marked.join(F.broadcast(bits), "_word").where(hit).drop("_word", "_slot", "_bits")
-
-
-def _similar_pairs(pairs: DataFrame, sets: DataFrame, blocks: int, percent: int) -> DataFrame:
-    """Links ``a``-``b`` that connect all similar ``pairs``, from products of blocks of rows.
-
-    A block pair gets each of its documents once, however many pairs it is in, and compares no two
-    documents that it has found connected.
-    """
-    block = {side: F.pmod(F.col(side), F.lit(blocks)) for side in ("a", "b")}
-    placed = pairs.withColumns({"block_a": block["a"], "block_b": block["b"]})
-    names = ("row_block", "column_block", "node")
-    rows_in, columns_in = (placed.select("block_a", "block_b", side).distinct().toDF(*names) for side in ("a", "b"))
-    needed = rows_in.unionAll(columns_in).distinct()
-
-    def product(asked: pa.Table, rows: pa.Table) -> pa.Table:
-        shingles = rows["shingles"].combine_chunks()
-        edges = shingles.offsets.to_numpy().astype(np.int64)
-        values = shingles.values.to_numpy().view(np.uint64)
-        place = {node: i for i, node in enumerate(rows["node"].to_pylist())}
-        left = np.array([place[x] for x in asked["a"].to_pylist()])
-        right = np.array([place[x] for x in asked["b"].to_pylist()])
-        group, size = np.arange(len(rows)), np.diff(edges)
-        order = np.argsort(left, kind="stable")
-        links = []
-        for others in np.split(order, np.flatnonzero(np.diff(left[order])) + 1):
-            one = left[others[0]]
-            others = right[others]
-            others = others[group[others] != group[one]]
-            if not len(others):
-                continue
-            row = values[edges[one] : edges[one + 1]]
-            many = np.concatenate([values[edges[o] : edges[o + 1]] for o in others])
-            hit = row[np.minimum(np.searchsorted(row, many), len(row) - 1)] == many
-            overlap = np.add.reduceat(hit.astype(np.int64), np.cumsum(size[others]) - size[others])
-            for other in others[100 * overlap >= percent * (len(row) + size[others] - overlap)].tolist():
-                if group[other] != group[one]:
-                    group[group == group[other]] = group[one]
-                    links.append((one, other))
-        at = np.array(links, dtype=np.int64).reshape(len(links), 2)
-        return pa.table({"a": rows["node"].take(pa.array(at[:, 0])), "b": rows["node"].take(pa.array(at[:, 1]))})
-
-    held = needed.join(sets, "node").groupBy("row_block", "column_block")
-    return placed.groupBy("block_a", "block_b").cogroup(held).applyInArrow(product, "a bigint, b bigint")
+    its_part = f"n * {percent} div {SURPLUS * (100 + percent)}"
+    columns = signed.select("node", "n", F.explode("rare").alias("key")).repartition("key")
+    shared = columns.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
+    placed = columns.join(shared, "key").select("node", "n", F.xxhash64("first", "last").alias("family"), "key")
+    held = placed.groupBy("node", "n", "family").agg(F.count("*").alias("keys"))
+    upward = Window.partitionBy("node").orderBy("keys", "family")
+    return held.withColumn("left", F.sum("keys").over(upward)).where(f"left > {its_part}").select("node", "family")
+
+
+def _possible_clusters(signed: DataFrame, owners: DataFrame, percent: int) -> DataFrame | None:
+    """``node`` and ``root`` of documents whose overlap in the first column block allows similar ones."""
+    members = stored(_members(signed, percent))
+    sizes = members.groupBy("family").agg(F.count("*").alias("m")).where("m > 1")
+    parts = f"ceil(m / {CELL_ROWS})"
+    total = sizes.agg(F.sum(F.expr(f"m * {parts}"))).first()[0]
+    if not total:
+        return None
+    members = stored(members.join(sizes, "family").join(owners.select("node", "least"), "node"))
+    cells = in_cells(members, "family", parts, -(-total // BIN_ROWS)).select("node", "cell", "bin")
+    rows = likely(signed, "doc_id", members.select(F.col("least").alias("doc_id")))
+    rows = rows.select("node", "n", "rare").dropDuplicates(["node"])
+
+    def possible(n: int, m: np.ndarray, both: np.ndarray) -> np.ndarray:
+        # Similar documents share ``least`` columns; outside the first block they have at most the rest of one of them.
+        least = -(-percent * (n + m) // (100 + percent))
+        return both >= least - np.maximum(n - _first_block(n, percent), m - _first_block(m, percent))
+
+    links = cells.join(rows, "node").groupBy("bin").applyInArrow(overlap_links("rare", possible, percent), "a bigint, b bigint")
+    return stored(connected_components(links))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -215,51 +141,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", size: int = 5, percent:
     Two documents link if their shingle sets (``size`` words, A-Z lower-cased) have a Jaccard similarity of
     at least ``percent`` percent; ``component_id`` is the smallest id that a document reaches over links.
     Texts of fewer words have their whole word sequence as one shingle; texts without words, or NULL,
-    have none and stay alone.  Repeated rows are returned each; a NULL id is never the smallest.
+    have none and stay alone.  Repeated rows are returned each; rows without an id are compared with none.
     """
     texts = docs.select("doc_id", F.col(text).cast("string").alias("text"))
     levels = _frequency_levels(texts.select("text"), size)
-    signed = texts.select("doc_id", _signatures(levels, size, percent)("text").alias("s")).select("doc_id", "s.*")
-    signed = stored(signed)
-    rows = signed.where("n > 0 and doc_id is not null").dropDuplicates(["node"])
-    members = stored(_members(rows))
-    longest = members.agg(F.max("longest")).first()[0] or 0
-    owners = signed.where("n > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-
+    signed = stored(texts.select("doc_id", _signatures(levels, size, percent)("text").alias("s")).select("doc_id", "s.*"))
+    named = signed.where("n > 0 and doc_id is not null")
+    owners = named.groupBy("node").agg(F.min("doc_id").alias("least"), F.min("n").alias("n"))
+    clusters = _possible_clusters(named, owners, percent)
     roots = None
-    done, block = 0.0, float(FIRST_BLOCK)
-    while longest and done < longest:
-        # Nodes are random numbers, so this range holds about ``block - done`` members of the longest list.
-        low = int(-(2**63) + 2**64 * min(done / longest, 1))
-        high = int(-(2**63) + 2**64 * min(block / longest, 1))
-        known = members
-        if roots is None:
-            known = known.withColumn("label", F.col("node"))
-        else:
-            known = known.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
-        shared = _overlaps(known, low, high, percent)
-        bound = F.floor(F.least("n_a", "n_b") / SURPLUS) + 1
-        bound = bound - F.floor(F.col("n_a") / PASSED_OVER) - F.floor(F.col("n_b") / PASSED_OVER)
-        pairs = stored(shared.where(F.col("shared") >= bound).select("a", "b"))
-        if not pairs.isEmpty():
-            wanted = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
-            wanted = stored(wanted.join(owners, "node"))
-            sets = likely(texts, "doc_id", wanted).join(wanted, "doc_id")
-            sets = sets.select("node", _shingle_arrays(size)("text").alias("shingles")).dropDuplicates(["node"])
-            sets = stored(sets)
-            found = _similar_pairs(pairs, sets, -(-sets.count() // BLOCK_ROWS), percent)
-            # Earlier components enter as stars around their roots.
-            roots = stored(connected_components(found if roots is None else found.unionAll(roots)))
-        done, block = block, block * GROWTH
-
-    groups = signed.select("doc_id", F.col("n").alias("n_shingles"), "node")
-    if roots is None:
-        groups = groups.withColumn("root", F.col("node"))
-    else:
-        groups = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = groups.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
-    own = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
-    return groups.join(least, "root", "left").select("doc_id", "n_shingles", own.alias("component_id"))
+    if clusters is not None and not clusters.isEmpty():
+        roots = similar_components(clusters, owners, owners.drop("n"), texts, size, percent)
+    return component_ids(signed, owners.drop("n"), roots)
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:

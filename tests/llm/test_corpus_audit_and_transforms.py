@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rxpulse.llm import fill_middle, minhash, source_divergence
+from rxpulse.llm import fill_middle, minhash, set_links, source_divergence
 from rxpulse.llm.fill_middle import fill_in_middle, restored
 from rxpulse.llm.minhash import minhash_duplicates
 from rxpulse.llm.words import text_blocks
@@ -68,6 +68,7 @@ def test_minhash_groups_equal_brute_force(docs, monkeypatch):
     want = _groups([(r.doc_id, r.text) for r in docs.collect()], 4)
     for cell, most in ((4_000, 150_000), (3, 20)):  # the second pair deals every larger bucket and cluster out in parts
         monkeypatch.setattr(minhash, "CELL_ROWS", cell)
+        monkeypatch.setattr(set_links, "CELL_ROWS", cell)
         monkeypatch.setattr(minhash, "BIN_ROWS", most)
         found = minhash_duplicates(docs).collect()
         assert len(found) == docs.count()
