@@ -28,6 +28,7 @@ from rxpulse.llm.words import LOWER_ASCII, text_blocks
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 0
 ROWS_PER_RANGE = 200_000
+WORDS_AT_ONCE = 5_000
 
 
 class _Available:
@@ -126,8 +127,11 @@ def _memo(path: str) -> SegmentMemo:
     tokenizer.no_padding()
 
     def ids(words: list[bytes]) -> list[bytes]:
-        coded = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in coded]
+        found: list[bytes] = []
+        for at in range(0, len(words), WORDS_AT_ONCE):  # an encoding takes far more memory than its ids
+            part = [w.decode() for w in words[at : at + WORDS_AT_ONCE]]
+            found += [array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        return found
 
     return SegmentMemo(ids, most=1_500_000)
 

@@ -6,6 +6,7 @@ A ``SegmentMemo`` keeps what was computed for each distinct word that a worker h
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -68,14 +69,20 @@ _held: dict[object, object] = {}
 def worker_memo(key: object, make: Callable[[], T]) -> T:
     """What ``make`` returned for ``key`` in this worker.  Workers outlive a job, so what another one left is dropped."""
     if key not in _held:
-        _held.clear()
+        drop_memos()
         _held[key] = make()
     return _held[key]
 
 
 def drop_memos() -> None:
     """Free what earlier jobs keep in this worker, before work that needs the memory."""
+    if not _held:
+        return
     _held.clear()
+    # Freed memory stays with the process unless the C library is told to hand it back.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def spaced_segments(texts: Texts, spaces: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
