@@ -8,9 +8,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxpulse.operators import arrivals, cleaning, executive, features, kpis, measures, quality, reps, response, rollups, segmentation
+from rxpulse.operators import (
+    arrivals,
+    attribution,
+    cleaning,
+    executive,
+    features,
+    kpis,
+    market,
+    measures,
+    quality,
+    reps,
+    response,
+    rollups,
+    segmentation,
+)
 from rxpulse.plans import batch, models
-from rxpulse.sources import wide_sales
+from rxpulse.sources import labels, wide_sales
 from rxpulse.plans.context import CleanTables
 from rxpulse.schemas import BASE_TABLES
 from rxpulse.sources.tables import RawTables
@@ -625,3 +639,32 @@ def hcp_engagement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per territory, the top prescribers by value that reps have not touched in 90 days."""
     t = CleanTables(spark, data_dir)
     return kpis.hcp_engagement_gaps(t.prescriptions, t.rep_activity, t.hcp_master)
+
+
+def manufacturer_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of every manufacturer, with its share and rank within the drug class."""
+    t = CleanTables(spark, data_dir)
+    return market.manufacturer_market_share(t.pharma_sales, labels.label_candidates(t.raw.drug_label_pages))
+
+
+def explain_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of each territory and month against a year earlier, split into volume, price and assortment."""
+    return market.explain_revenue_change(CleanTables(spark, data_dir).pharma_sales)
+
+
+def underperforming_territories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Territories that miss their annual quota although their reps are more active than most."""
+    t = CleanTables(spark, data_dir)
+    return market.underperforming_territories(t.territories, t.pharma_sales, t.rep_activity)
+
+
+def attribute_campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales divided equally among the campaigns that ran for the drug on the day."""
+    t = CleanTables(spark, data_dir)
+    return attribution.attribute_campaign_revenue(t.pharma_sales, t.promotion_campaigns)
+
+
+def rep_tenure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly activities and positive rate of every rep by months since hire."""
+    t = CleanTables(spark, data_dir)
+    return reps.rep_tenure_trend(t.rep_activity, t.raw.sales_reps)

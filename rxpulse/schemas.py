@@ -31,6 +31,7 @@ RAW_DDL = {
         "activity_date string, duration_minutes int, samples_left int, outcome string, "
         "loaded_at timestamp_ntz, line_no bigint"
     ),
+    "sales_reps": "rep_id string, role string, hire_date string, line_no bigint",
     "promotion_campaigns": (
         "campaign_id string, campaign_name string, drug_name string, channel string, "
         "start_date string, end_date string, budget decimal(14,2), hcps_targeted int, "

@@ -18,6 +18,7 @@ RAW_TABLES = [
     "promotion_campaigns",
     "drug_label_pages",
     "atc_sales_wide",
+    "sales_reps",
 ]
 
 
