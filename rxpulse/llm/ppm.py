@@ -9,12 +9,14 @@ each follower seen).
 The model also adapts to the text at hand: each word's probability is mixed with its share among the
 words before it, which counts the more the longer the text has gone on.
 
-Counts come from all training texts, and every context with its next byte stays in a stored table.  Texts are
-scored in blocks: the distinct contexts and bytes of a block are joined with that table.
+Counts come from all training texts, and every context with its next byte stays in a stored table, which is
+split by the last two bytes of the context.  Texts are scored in blocks: each block asks the parts of that table
+for its distinct contexts and bytes, and a part answers without any other.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -25,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
-from pyspark.sql.window import Window
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from rxpulse.llm.segments import SegmentMemo
 from rxpulse.llm.storage import stored
@@ -40,6 +42,17 @@ ADAPTATION = 300
 BLOCK_BYTES = 8 << 20
 """About this many bytes of text are scored at a time; their distinct contexts are looked up once."""
 
+PART_BYTES = 128 << 20
+"""The contexts are split into a part for this much training text, within ``PARTS``."""
+
+PARTS = 64, 1024
+
+COPY_BYTES = 16 << 30
+"""Blocks of this much text ask one copy of a part."""
+
+MERGE_KEYS = 4 << 20
+"""Counts of several blocks are added up once they have this many keys."""
+
 MOST_COMMON = 1 << 18
 """Most words whose counts are broadcast; the others' counts are joined."""
 
@@ -121,84 +134,200 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return found.groupBy("hash", "word").agg(F.sum("n").alias("n")).where("n > 0")
 
 
-def _shorter(key: str, order: str) -> str:
-    """SQL for the key with its context cut to its last ``order`` bytes."""
-    return f"(shiftleft(cast({order} as bigint), 56) | ({key} & (shiftleft(1L, 8 * {order} + 8) - 1)))"
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers compressed byte place by byte place, which leaves about one byte of each sorted key."""
+    return ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    places = np.frombuffer(ZstdDecompressor().decompress(data), dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(places.T).view(kind)[:, 0]
+
+
+def _by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part that ``keys`` fall into, with their places; the last two bytes of a context decide on its part."""
+    part = (((keys >> 8 & 0xFFFF) * 40503 & 0xFFFF) * parts >> 16).astype(np.uint16)
+    order = np.argsort(part, kind="stable")
+    edges = np.searchsorted(part[order], np.arange(parts + 1))
+    for k in np.flatnonzero(np.diff(edges)).tolist():
+        yield k, order[edges[k] : edges[k + 1]]
+
+
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, their total counts, and for each given key its place among them."""
+    distinct, place = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(place, n, len(distinct)).astype(np.int64), place
 
 
-def fit_pairs(texts: DataFrame) -> DataFrame:
-    """``key`` and count ``n`` of every context of up to six bytes with a byte that follows it, in a text column."""
+def _shorter(keys: np.ndarray, order: int) -> np.ndarray:
+    """The keys with their contexts cut to the last ``order`` bytes."""
+    return keys & ((1 << 8 * order + 8) - 1) | order << 56
+
+
+def fit_contexts(texts: DataFrame, parts: int) -> DataFrame:
+    """``part``, ``keys`` and counts ``n`` (both packed) of every context with a byte that follows it, in a text column.
+
+    Contexts that end alike share a part, so a part has all that is needed to escape down to two bytes.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(0), BLOCK_BYTES):
                 keys, n = np.unique(_contexts(block)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
-
-    longest = texts.mapInArrow(counted, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    orders = longest.withColumn("k", F.explode(F.expr("sequence(0, cast(shiftright(key, 56) as int))")))
-    return stored(orders.groupBy(F.expr(_shorter("key", "k")).alias("key")).agg(F.sum("n").alias("n")))
-
-
-def byte_scores(asked: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``key`` and log10 probability ``score`` of its byte after its context: all pairs, and the others ``asked`` for."""
-    context = F.shiftright("key", 8).alias("context")
-    contexts = stored(pairs.groupBy(context).agg(F.sum("n").alias("total"), F.count("*").alias("followers")))
-    seen = pairs.withColumn("context", context).join(contexts, "context")
-    seen = seen.select("key", F.expr(f"log10((n - {DISCOUNT}) / total)").alias("score"))
-
-    # The others escape to shorter contexts, without the bytes that followed the longer one.
-    levels = asked.join(pairs, "key", "left_anti").distinct()
-    levels = levels.withColumn("k", F.explode(F.expr("sequence(0, cast(shiftright(key, 56) as int))")))
-    levels = levels.select(F.col("key").alias("asked"), "k", F.expr(_shorter("key", "k")).alias("key"))
-    levels = levels.join(pairs, "key", "left").withColumn("context", context)
-    levels = stored(levels.join(contexts, "context", "left"))
-    escaped = levels.where("k > 0 and total is not null").select("context").distinct()
-    ruled_out = pairs.withColumn("context", context).join(escaped, "context")
-    ruled_out = ruled_out.select("context", F.expr(_shorter("key", "(cast(shiftright(key, 56) as int) - 1)")).alias("key"))
-    ruled_out = ruled_out.join(pairs, "key").groupBy("context").agg(F.sum("n").alias("excluded"))
-    by_length = Window.partitionBy("asked").orderBy("k")
-    steps = levels.join(ruled_out, "context", "left").withColumns(
-        {
-            "left_total": F.lag("total").over(by_length) - F.col("excluded"),
-            "left_followers": F.lag("followers").over(by_length) - F.col("followers"),
-            "hit": F.max(F.expr("if(n is null, -1, k)")).over(Window.partitionBy("asked")),
-            "known": F.max(F.expr("if(total is null, -1, k)")).over(Window.partitionBy("asked")),
-            "shorter_n": F.lag("n").over(by_length),
-        }
-    )
-    # A row has the cost at its own context if that is the longest known, and the cost at the next shorter one.
-    own = f"""case when k <> known then 0 when hit = known then log10((n - {DISCOUNT}) / total)
-        else log10({DISCOUNT} * followers / total) end"""
-    shorter = f"""case when k > known or k <= hit or k = 0 then 0
-        when k = hit + 1 then log10((shorter_n - {DISCOUNT}) / left_total)
-        when left_followers > 0 then log10({DISCOUNT} * left_followers / left_total) else 0 end"""
-    never = "if(k = 0 and hit < 0, -log10(greatest(256 - coalesce(followers, 0), 1)), 0)"
-    rest = steps.groupBy(F.col("asked").alias("key")).agg(F.sum(F.expr(f"{own} + {shorter} + {never}")).alias("score"))
-    return seen.unionAll(rest)
+                rows = [{"part": k, "keys": _packed(keys[at]), "n": _packed(n[at])} for k, at in _by_part(keys, parts)]
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def total() -> tuple[np.ndarray, np.ndarray]:
+            return _summed(np.concatenate(keys), np.concatenate(n))[:2]
+
+        def row() -> pa.RecordBatch:
+            distinct, sums = total()
+            return pa.RecordBatch.from_pylist([{"part": part, "keys": _packed(distinct), "n": _packed(sums)}], schema)
+
+        part, keys, n = None, [], []
+        for found in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+            if found["part"] != part:
+                if keys:
+                    yield row()
+                part, keys, n = found["part"], [], []
+            keys.append(_unpacked(found["keys"], np.int64))
+            n.append(_unpacked(found["n"], np.int64))
+            if sum(map(len, keys[1:])) > max(len(keys[0]), MERGE_KEYS):
+                keys, n = ([x] for x in total())
+        if keys:
+            yield row()
+
+    schema = pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("n", pa.binary())])
+    ddl = "part int, keys binary, n binary"
+    blocks = texts.mapInArrow(counted, ddl).repartition("part").sortWithinPartitions("part")
+    return stored(blocks.mapInArrow(merged, ddl))
+
+
+def byte_pairs(contexts: DataFrame) -> np.ndarray:
+    """How often each byte follows each other byte: 65,536 counts, the earlier byte first."""
 
-
-def text_scores(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``_row`` and ``score`` of stored rows with ``_row``, ``_block`` and ``_text``."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+            pair, n, _ = _summed(_unpacked(row["keys"], np.int64) & 0xFFFF, _unpacked(row["n"], np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
+
+    found = contexts.mapInArrow(counted, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(1 << 16, dtype=np.int64)
+    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return pairs
+
+
+class _Level:
+    """Contexts of one length: what followed them, and how often that follows the next shorter context."""
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray, shorter_n: np.ndarray) -> None:
+        self.keys, self.n = keys, n
+        self.contexts, first = np.unique(keys >> 8, return_index=True)
+        self.followers = np.diff(np.append(first, len(keys)))
+        self.total, self.excluded = (np.add.reduceat(x, first) if len(first) else x for x in (n, shorter_n))
+
+
+class Trie:
+    """The trained counts of one part of the contexts, from ``keys`` and ``n``, and of all contexts of up to one byte."""
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray, pairs: np.ndarray) -> None:
+        found, lengths = {}, keys >> 56
+        longer, longer_n = keys[:0], n[:0]
+        for order in range(ORDER, 1, -1):
+            own = lengths == order
+            both = np.concatenate([_shorter(longer, order), keys[own]])
+            longer, longer_n, place = _summed(both, np.concatenate([longer_n, n[own]]))
+            found[order] = longer, longer_n
+            if order < ORDER:
+                found[order + 1] += (longer_n[place[: len(found[order + 1][0])]],)
+        single = pairs.reshape(256, 256).sum(axis=0)
+        seen, alone = np.flatnonzero(pairs), np.flatnonzero(single)
+        found[2] += (pairs[found[2][0] & 0xFFFF],)
+        found[1] = seen | 1 << 56, pairs[seen], single[seen & 0xFF]
+        found[0] = alone, single[alone], np.zeros(len(alone), dtype=np.int64)
+        self.levels = {order: _Level(*level) for order, level in found.items()}
+
+    def scores(self, asked: np.ndarray) -> np.ndarray:
+        """Log10 probability of each key's byte after its context."""
+        score, pending = np.zeros(len(asked)), np.ones(len(asked), dtype=bool)
+        excluded, ruled_out = np.zeros(len(asked), dtype=np.int64), np.zeros(len(asked), dtype=np.int64)
+        for order in range(ORDER, -1, -1):
+            level = self.levels[order]
+            at = np.flatnonzero(pending & (asked >> 56 >= order))
+            keys = _shorter(asked[at], order)
+            context, known = _find(level.contexts, keys >> 8)
+            at, keys, context = at[known], keys[known], context[known]
+            row, hit = _find(level.keys, keys)
+            total = level.total[context] - excluded[at]
+            followers = level.followers[context] - ruled_out[at]
+            score[at[hit]] += np.log10((level.n[row[hit]] - DISCOUNT) / total[hit])
+            escaped = ~hit & (followers > 0)
+            score[at[escaped]] += np.log10(DISCOUNT * followers[escaped] / total[escaped])
+            excluded[at], ruled_out[at] = level.excluded[context], level.followers[context]
+            pending[at[hit]] = False
+        return score - np.where(pending, np.log10(max(256 - len(self.levels[0].keys), 1)), 0)
+
+
+def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number stands in an ascending table, and whether it is there."""
+    if not len(table):
+        return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
+    at = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
+    return at, table[at] == wanted
+
+
+def text_scores(rows: DataFrame, contexts: DataFrame, parts: int) -> DataFrame:
+    """``_row`` and ``score`` of stored rows with ``_row``, ``_block`` and ``_text``.
+
+    Each block asks every part of ``contexts`` for the scores of its distinct keys.  The blocks that ask one
+    part are spread over more tasks as the texts grow, each with a copy of the part.
+    """
+    asked_schema = pa.schema([("_block", pa.int64()), ("part", pa.int32()), ("keys", pa.binary())])
+    score_schema = pa.schema([("_block", pa.int64()), ("keys", pa.binary()), ("scores", pa.binary())])
+    pairs = rows.sparkSession.sparkContext.broadcast(byte_pairs(contexts))
+    size = rows.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
+    copies = 1 + size // COPY_BYTES
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blocks = batch.column(0).to_numpy()
             edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
-            for begin, end in zip(edges[:-1], edges[1:], strict=True):
+            for begin, end in itertools.pairwise(edges):
                 for texts in text_blocks(batch.column(1).slice(begin, end - begin), BLOCK_BYTES):
                     keys = np.unique(_contexts(texts)[0])
-                    arrays = [pa.array(np.full(len(keys), blocks[begin])), pa.array(keys)]
-                    yield pa.RecordBatch.from_arrays(arrays, ["_block", "key"])
+                    found = [{"_block": blocks[begin], "part": k, "keys": _packed(keys[at])} for k, at in _by_part(keys, parts)]
+                    yield pa.RecordBatch.from_pylist(found, asked_schema)
+
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come part by part, the trained counts of a part before the blocks that ask it."""
+        place, trie, nothing = None, None, np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                if place != (row["part"], row["copy"]):
+                    place, trie = (row["part"], row["copy"]), None
+                keys = _unpacked(row["keys"], np.int64)
+                if row["_block"] is None:
+                    trie = Trie(keys, _unpacked(row["n"], np.int64), pairs.value)
+                    continue
+                trie = trie or Trie(nothing, nothing, pairs.value)
+                scores = _packed(trie.scores(keys).astype(np.float32))
+                found.append({"_block": row["_block"], "keys": row["keys"], "scores": scores})
+            yield pa.RecordBatch.from_pylist(found, score_schema)
 
     def summed(texts: pa.Table, scores: pa.Table) -> pa.Table:
-        keys, value = scores["key"].to_numpy(), scores["score"].to_numpy()
+        keys = np.concatenate([_unpacked(x, np.int64) for x in scores["keys"].to_pylist()])
+        value = np.concatenate([_unpacked(x, np.float32) for x in scores["scores"].to_pylist()])
         order = np.argsort(keys)
         keys, value, parts = keys[order], value[order], [np.zeros(0)]
-        for block in text_blocks(texts["_text"]):
+        for block in text_blocks(texts["_text"], BLOCK_BYTES):
             key, begin = _contexts(block)
             starts, ends, first = block.word_spans()
-            score = np.add.reduceat(value[np.searchsorted(keys, key)], begin)
+            order = np.argsort(key)  # looked up in order, keys are found many times faster
+            bytewise = np.empty(len(key))
+            bytewise[order] = value[np.searchsorted(keys, key[order])]
+            score = np.add.reduceat(bytewise, begin)
             end = first[1:] + np.arange(len(block))
             _, which = np.unique(span_hashes(LOWER_ASCII[block.data], starts, ends), return_inverse=True)
             words = adapted(np.delete(score, end), which, first)
@@ -206,8 +335,12 @@ def text_scores(rows: DataFrame, pairs: DataFrame) -> DataFrame:
             parts.append(np.bincount(doc, words, len(block)) + score[end])
         return pa.table({"_row": texts["_row"], "score": np.concatenate(parts)})
 
-    asked = rows.select("_block", "_text").mapInArrow(distinct, "_block bigint, key bigint")
-    scores = asked.join(byte_scores(asked.select("key"), pairs), "key")
+    asked = rows.select("_block", "_text").mapInArrow(distinct, "_block bigint, part int, keys binary")
+    asked = asked.withColumn("copy", F.pmod("_block", F.lit(copies)))
+    trained = contexts.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(copies - 1).cast("bigint"))))
+    meeting = asked.unionByName(trained, allowMissingColumns=True).repartition("part", "copy")
+    scores = meeting.sortWithinPartitions("part", "copy", F.asc_nulls_first("_block"))
+    scores = scores.mapInArrow(answered, "_block bigint, keys binary, scores binary")
     texts = rows.select("_block", "_row", "_text").groupBy("_block")
     return texts.cogroup(scores.groupBy("_block")).applyInArrow(summed, "_row bigint, score double")
 
@@ -281,7 +414,9 @@ def score_likelihood(docs: DataFrame, training: DataFrame, text: str = "text") -
     total = total or 0
     scale = total + 0.5 * (known + 1)
     ends = words.where("hash = 0").agg(F.sum("n")).first()[0] or 0
-    pairs = fit_pairs(training.select(F.col(text).cast("string")))
+    size = words.agg(F.sum(F.col("n") * (F.length("word") + 1))).first()[0] or 0
+    parts = min(max(size // PART_BYTES, PARTS[0]), PARTS[1])
+    contexts = fit_contexts(training.select(F.col(text).cast("string")), parts)
     often = _bounded(words.where("hash <> 0").select("hash", "n"), "n", MOST_COMMON).toArrow()
     hashes = often["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
@@ -314,7 +449,7 @@ def score_likelihood(docs: DataFrame, training: DataFrame, text: str = "text") -
         {"_s": scored.asNondeterministic()(content), "_block": _block_numbers.asNondeterministic()(content), "_text": content}
     )
     rows = stored(rows.drop(text).withColumn("_row", F.monotonically_increasing_id()))
-    scores = text_scores(rows, pairs)
+    scores = text_scores(rows, contexts, parts)
     rare = rows.select("_row", F.explode("_s.others").alias("hash")).join(words.select("hash", "n"), "hash", "left")
     rare = rare.groupBy("_row").agg(
         F.count("n").alias("_known"),
