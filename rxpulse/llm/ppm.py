@@ -17,6 +17,7 @@ for its distinct contexts and bytes, and a part answers without any other.
 from __future__ import annotations
 
 import itertools
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -26,7 +27,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from rxpulse.llm.segments import SegmentMemo
@@ -61,7 +61,8 @@ def _contexts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """For every byte to predict its key, which is its longest context and itself, and where each word begins.
 
     After each text's words comes one more for its end.  A key holds the length of the context in its highest
-    byte, then up to six bytes of context, and the byte in its lowest.
+    byte, then up to six bytes of context, the latest first, and the byte to predict in its lowest.  In order,
+    contexts that end alike are neighbours.
     """
     starts, ends, first = texts.word_spans()
     closed = np.concatenate([[0], np.cumsum(ends - starts + 1)])
@@ -79,10 +80,10 @@ def _contexts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     key = np.zeros((len(stream), 8), dtype=np.uint8)
     key[:, 0], key[:, 7] = stream, ORDER
     for k in range(1, ORDER + 1):
-        key[k:, k] = stream[:-k]
+        key[k:, 7 - k] = stream[:-k]
     for k in range(ORDER - 1, 0, -1):  # the first bytes of a text have shorter contexts
         at = begin[begin + k <= last] + k
-        key[at, k + 1 : 7], key[at, 7] = 0, k
+        key[at, 1 : 7 - k], key[at, 7] = 0, k
     predicted = np.ones(len(stream), dtype=bool)
     predicted[begin] = False
     words = np.empty(len(starts) + len(texts), dtype=np.int64)
@@ -146,7 +147,7 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
 
 def _by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each part that ``keys`` fall into, with their places; the last two bytes of a context decide on its part."""
-    part = (((keys >> 8 & 0xFFFF) * 40503 & 0xFFFF) * parts >> 16).astype(np.uint16)
+    part = (((keys >> 40 & 0xFFFF) * 40503 & 0xFFFF) * parts >> 16).astype(np.uint16)
     order = np.argsort(part, kind="stable")
     edges = np.searchsorted(part[order], np.arange(parts + 1))
     for k in np.flatnonzero(np.diff(edges)).tolist():
@@ -161,7 +162,12 @@ def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
 
 def _shorter(keys: np.ndarray, order: int) -> np.ndarray:
     """The keys with their contexts cut to the last ``order`` bytes."""
-    return keys & ((1 << 8 * order + 8) - 1) | order << 56
+    return keys & ((1 << 56) - (1 << 56 - 8 * order) | 0xFF) | order << 56
+
+
+def _last_pair(keys: np.ndarray) -> np.ndarray:
+    """The last byte of the context and the one to predict, as a number."""
+    return keys >> 40 & 0xFF00 | keys & 0xFF
 
 
 def fit_contexts(texts: DataFrame, parts: int) -> DataFrame:
@@ -209,7 +215,7 @@ def byte_pairs(contexts: DataFrame) -> np.ndarray:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-            pair, n, _ = _summed(_unpacked(row["keys"], np.int64) & 0xFFFF, _unpacked(row["n"], np.int64))
+            pair, n, _ = _summed(_last_pair(_unpacked(row["keys"], np.int64)), _unpacked(row["n"], np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
 
     found = contexts.mapInArrow(counted, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
@@ -243,8 +249,8 @@ class Trie:
                 found[order + 1] += (longer_n[place[: len(found[order + 1][0])]],)
         single = pairs.reshape(256, 256).sum(axis=0)
         seen, alone = np.flatnonzero(pairs), np.flatnonzero(single)
-        found[2] += (pairs[found[2][0] & 0xFFFF],)
-        found[1] = seen | 1 << 56, pairs[seen], single[seen & 0xFF]
+        found[2] += (pairs[_last_pair(found[2][0])],)
+        found[1] = (seen >> 8) << 48 | seen & 0xFF | 1 << 56, pairs[seen], single[seen & 0xFF]
         found[0] = alone, single[alone], np.zeros(len(alone), dtype=np.int64)
         self.levels = {order: _Level(*level) for order, level in found.items()}
 
@@ -277,27 +283,49 @@ def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, table[at] == wanted
 
 
+BLOCKS = "struct<number: bigint, texts: binary, size: bigint>"
+
+
+def _blocks(column: pa.Array) -> pa.Array:
+    """A random number for each block of consecutive texts; its first row also has all its texts, compressed."""
+    rows, begin = [], 0
+    for block in text_blocks(column, BLOCK_BYTES):
+        number, end = random.SystemRandom().getrandbits(63), begin + len(block)
+        sink = pa.BufferOutputStream()
+        texts = pa.record_batch([column.slice(begin, len(block))], ["text"])
+        with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(texts)
+        rows.append({"number": number, "texts": sink.getvalue().to_pybytes(), "size": len(block.data)})
+        rows += [{"number": number}] * (len(block) - 1)
+        begin = end
+    kind = pa.struct([("number", pa.int64()), ("texts", pa.binary()), ("size", pa.int64())])
+    return pa.array(rows, kind)
+
+
+def _asked(texts: bytes, parts: int) -> tuple[list[Texts], np.ndarray, list[tuple[int, np.ndarray]]]:
+    """The texts of a block, their distinct keys, and the places of these by part."""
+    column = pa.ipc.open_stream(texts).read_all()["text"].combine_chunks()
+    blocks = list(text_blocks(column, BLOCK_BYTES))
+    keys = np.unique(np.concatenate([np.unique(_contexts(block)[0]) for block in blocks]))
+    return blocks, keys, list(_by_part(keys, parts))
+
+
 def text_scores(rows: DataFrame, contexts: DataFrame, parts: int) -> DataFrame:
-    """``_row`` and ``score`` of stored rows with ``_row``, ``_block`` and ``_text``.
+    """``_row`` and ``score`` of stored rows with ``_row`` and ``_block``.
 
     Each block asks every part of ``contexts`` for the scores of its distinct keys.  The blocks that ask one
     part are spread over more tasks as the texts grow, each with a copy of the part.
     """
     asked_schema = pa.schema([("_block", pa.int64()), ("part", pa.int32()), ("keys", pa.binary())])
-    score_schema = pa.schema([("_block", pa.int64()), ("keys", pa.binary()), ("scores", pa.binary())])
+    score_schema = pa.schema([("_block", pa.int64()), ("part", pa.int32()), ("scores", pa.binary())])
     pairs = rows.sparkSession.sparkContext.broadcast(byte_pairs(contexts))
-    size = rows.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
-    copies = 1 + size // COPY_BYTES
+    copies = 1 + (rows.agg(F.sum("_block.size")).first()[0] or 0) // COPY_BYTES
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = batch.column(0).to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
-            for begin, end in itertools.pairwise(edges):
-                for texts in text_blocks(batch.column(1).slice(begin, end - begin), BLOCK_BYTES):
-                    keys = np.unique(_contexts(texts)[0])
-                    found = [{"_block": blocks[begin], "part": k, "keys": _packed(keys[at])} for k, at in _by_part(keys, parts)]
-                    yield pa.RecordBatch.from_pylist(found, asked_schema)
+        for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+            _, keys, places = _asked(row["texts"], parts)
+            found = [{"_block": row["number"], "part": k, "keys": _packed(keys[at])} for k, at in places]
+            yield pa.RecordBatch.from_pylist(found, asked_schema)
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come part by part, the trained counts of a part before the blocks that ask it."""
@@ -313,15 +341,17 @@ def text_scores(rows: DataFrame, contexts: DataFrame, parts: int) -> DataFrame:
                     continue
                 trie = trie or Trie(nothing, nothing, pairs.value)
                 scores = _packed(trie.scores(keys).astype(np.float32))
-                found.append({"_block": row["_block"], "keys": row["keys"], "scores": scores})
+                found.append({"_block": row["_block"], "part": row["part"], "scores": scores})
             yield pa.RecordBatch.from_pylist(found, score_schema)
 
     def summed(texts: pa.Table, scores: pa.Table) -> pa.Table:
-        keys = np.concatenate([_unpacked(x, np.int64) for x in scores["keys"].to_pylist()])
-        value = np.concatenate([_unpacked(x, np.float32) for x in scores["scores"].to_pylist()])
-        order = np.argsort(keys)
-        keys, value, parts = keys[order], value[order], [np.zeros(0)]
-        for block in text_blocks(texts["_text"], BLOCK_BYTES):
+        texts = texts.sort_by("_row")  # as they stand in the block
+        blocks, keys, places = _asked(texts["texts"][0].as_py(), parts)
+        answers = dict(zip(scores["part"].to_pylist(), scores["scores"].to_pylist(), strict=True))
+        value, totals = np.empty(len(keys)), []
+        for part, at in places:
+            value[at] = _unpacked(answers[part], np.float32)
+        for block in blocks:
             key, begin = _contexts(block)
             starts, ends, first = block.word_spans()
             order = np.argsort(key)  # looked up in order, keys are found many times faster
@@ -332,26 +362,20 @@ def text_scores(rows: DataFrame, contexts: DataFrame, parts: int) -> DataFrame:
             _, which = np.unique(span_hashes(LOWER_ASCII[block.data], starts, ends), return_inverse=True)
             words = adapted(np.delete(score, end), which, first)
             doc = np.repeat(np.arange(len(block)), np.diff(first))
-            parts.append(np.bincount(doc, words, len(block)) + score[end])
-        return pa.table({"_row": texts["_row"], "score": np.concatenate(parts)})
+            totals.append(np.bincount(doc, words, len(block)) + score[end])
+        return pa.table({"_row": texts["_row"], "score": np.concatenate(totals)})
 
-    asked = rows.select("_block", "_text").mapInArrow(distinct, "_block bigint, part int, keys binary")
+    blocks = rows.select("_block.number", "_block.texts").where("texts is not null")
+    asked = blocks.mapInArrow(distinct, "_block bigint, part int, keys binary")
     asked = asked.withColumn("copy", F.pmod("_block", F.lit(copies)))
     trained = contexts.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(copies - 1).cast("bigint"))))
     meeting = asked.unionByName(trained, allowMissingColumns=True).repartition("part", "copy")
     scores = meeting.sortWithinPartitions("part", "copy", F.asc_nulls_first("_block"))
-    scores = scores.mapInArrow(answered, "_block bigint, keys binary, scores binary")
-    texts = rows.select("_block", "_row", "_text").groupBy("_block")
+    scores = scores.mapInArrow(answered, "_block bigint, part int, scores binary")
+    texts = rows.select("_row", "_block.number", "_block.texts").groupBy("number")
     return texts.cogroup(scores.groupBy("_block")).applyInArrow(summed, "_row bigint, score double")
 
 
-@F.arrow_udf(LongType())
-def _block_numbers(column: pa.Array) -> pa.Array:
-    """A random number for each block of consecutive texts."""
-    sizes = [len(block) for block in text_blocks(column, BLOCK_BYTES)]
-    return pa.array(np.repeat(np.random.default_rng().integers(0, 2**63, len(sizes)), sizes).astype(np.int64))
-
-
 def adapted(score: np.ndarray, which: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Log10 probabilities of consecutive words, mixed with the share of the same word among those before it.
 
@@ -445,8 +469,8 @@ def score_likelihood(docs: DataFrame, training: DataFrame, text: str = "text") -
 
     results = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     content = F.col(text).cast("string")
-    rows = docs.drop("_row", "_s", "_text", "_block", *results).withColumns(
-        {"_s": scored.asNondeterministic()(content), "_block": _block_numbers.asNondeterministic()(content), "_text": content}
+    rows = docs.drop("_row", "_s", "_block", *results).withColumns(
+        {"_s": scored.asNondeterministic()(content), "_block": F.arrow_udf(_blocks, BLOCKS).asNondeterministic()(content)}
     )
     rows = stored(rows.drop(text).withColumn("_row", F.monotonically_increasing_id()))
     scores = text_scores(rows, contexts, parts)
@@ -457,7 +481,8 @@ def score_likelihood(docs: DataFrame, training: DataFrame, text: str = "text") -
     )
     end_base = float(np.log10((ends + 0.5) / scale))
     return (
-        rows.drop("_text", "_block")
+        rows.drop("_block")
+        .withColumn("_s", F.col("_s").dropFields("others"))
         .join(scores, "_row")
         .join(rare, "_row", "left")
         .withColumns(
