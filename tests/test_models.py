@@ -48,6 +48,18 @@ def test_silhouette_same_for_any_block_size(spark):
     assert got == pytest.approx(_brute_silhouette(x, lab), abs=1e-9)
 
 
+def test_silhouette_of_many_points_takes_a_bounded_number_of_distances(spark):
+    rng = np.random.default_rng(5)
+    x = np.vstack([rng.normal(0, 1, (1500, 2)), rng.normal(3, 1, (1000, 2)), [[30.0, -20.0]]])
+    lab = np.array([0] * 1500 + [1] * 1000 + [2])
+    points = _points(spark, x, lab)
+    groups = segmentation.near_groups(points, ["z_a", "z_b"], ["cluster"], 300).toPandas()
+    assert 100 < len(groups) <= 330 and groups["_size"].sum() == len(x)
+    got = segmentation.silhouettes(points, ["z_a", "z_b"], ["cluster"], most=300).first()
+    assert got.n_hcps == len(x)
+    assert got.silhouette == pytest.approx(_brute_silhouette(x, lab), abs=1e-3)
+
+
 def test_kmeans_recovers_planted_clusters_and_nearest_mean(spark):
     rng = np.random.default_rng(11)
     centers = np.array([[0, 0], [10, 0], [0, 10]])
