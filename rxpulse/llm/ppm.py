@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import itertools
 import random
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -42,6 +42,9 @@ ADAPTATION = 300
 BLOCK_BYTES = 8 << 20
 """About this many bytes of text are scored at a time; their distinct contexts are looked up once."""
 
+PIECE_BYTES = 1 << 20
+"""A block's contexts are written out for about this many bytes of text at a time, as they take many times its size."""
+
 PART_BYTES = 128 << 20
 """The contexts are split into a part for this much training text, within ``PARTS``."""
 
@@ -170,6 +173,12 @@ def _last_pair(keys: np.ndarray) -> np.ndarray:
     return keys >> 40 & 0xFF00 | keys & 0xFF
 
 
+def _counted(pieces: Iterable[Texts]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of some texts and their counts."""
+    found = [np.unique(_contexts(piece)[0], return_counts=True) for piece in pieces]
+    return _summed(*(np.concatenate(x) for x in zip(*found, strict=True)))[:2]
+
+
 def fit_contexts(texts: DataFrame, parts: int) -> DataFrame:
     """``part``, ``keys`` and counts ``n`` (both packed) of every context with a byte that follows it, in a text column.
 
@@ -178,8 +187,10 @@ def fit_contexts(texts: DataFrame, parts: int) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            begin = 0
             for block in text_blocks(batch.column(0), BLOCK_BYTES):
-                keys, n = np.unique(_contexts(block)[0], return_counts=True)
+                keys, n = _counted(text_blocks(batch.column(0).slice(begin, len(block)), PIECE_BYTES))
+                begin += len(block)
                 rows = [{"part": k, "keys": _packed(keys[at]), "n": _packed(n[at])} for k, at in _by_part(keys, parts)]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
@@ -303,11 +314,11 @@ def _blocks(column: pa.Array) -> pa.Array:
 
 
 def _asked(texts: bytes, parts: int) -> tuple[list[Texts], np.ndarray, list[tuple[int, np.ndarray]]]:
-    """The texts of a block, their distinct keys, and the places of these by part."""
+    """The texts of a block in pieces, their distinct keys, and the places of these by part."""
     column = pa.ipc.open_stream(texts).read_all()["text"].combine_chunks()
-    blocks = list(text_blocks(column, BLOCK_BYTES))
-    keys = np.unique(np.concatenate([np.unique(_contexts(block)[0]) for block in blocks]))
-    return blocks, keys, list(_by_part(keys, parts))
+    pieces = list(text_blocks(column, PIECE_BYTES))
+    keys = np.unique(np.concatenate([np.unique(_contexts(piece)[0]) for piece in pieces]))
+    return pieces, keys, list(_by_part(keys, parts))
 
 
 def text_scores(rows: DataFrame, contexts: DataFrame, parts: int) -> DataFrame:
@@ -346,23 +357,23 @@ def text_scores(rows: DataFrame, contexts: DataFrame, parts: int) -> DataFrame:
 
     def summed(texts: pa.Table, scores: pa.Table) -> pa.Table:
         texts = texts.sort_by("_row")  # as they stand in the block
-        blocks, keys, places = _asked(texts["texts"][0].as_py(), parts)
+        pieces, keys, places = _asked(texts["texts"][0].as_py(), parts)
         answers = dict(zip(scores["part"].to_pylist(), scores["scores"].to_pylist(), strict=True))
         value, totals = np.empty(len(keys)), []
         for part, at in places:
             value[at] = _unpacked(answers[part], np.float32)
-        for block in blocks:
-            key, begin = _contexts(block)
-            starts, ends, first = block.word_spans()
+        for piece in pieces:
+            key, begin = _contexts(piece)
+            starts, ends, first = piece.word_spans()
             order = np.argsort(key)  # looked up in order, keys are found many times faster
             bytewise = np.empty(len(key))
             bytewise[order] = value[np.searchsorted(keys, key[order])]
             score = np.add.reduceat(bytewise, begin)
-            end = first[1:] + np.arange(len(block))
-            _, which = np.unique(span_hashes(LOWER_ASCII[block.data], starts, ends), return_inverse=True)
+            end = first[1:] + np.arange(len(piece))
+            _, which = np.unique(span_hashes(LOWER_ASCII[piece.data], starts, ends), return_inverse=True)
             words = adapted(np.delete(score, end), which, first)
-            doc = np.repeat(np.arange(len(block)), np.diff(first))
-            totals.append(np.bincount(doc, words, len(block)) + score[end])
+            doc = np.repeat(np.arange(len(piece)), np.diff(first))
+            totals.append(np.bincount(doc, words, len(piece)) + score[end])
         return pa.table({"_row": texts["_row"], "score": np.concatenate(totals)})
 
     blocks = rows.select("_block.number", "_block.texts").where("texts is not null")
