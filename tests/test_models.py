@@ -60,6 +60,17 @@ def test_silhouette_of_many_points_takes_a_bounded_number_of_distances(spark):
     assert got.silhouette == pytest.approx(_brute_silhouette(x, lab), abs=1e-3)
 
 
+def test_silhouette_is_exact_for_more_points_than_groups(spark, monkeypatch):
+    monkeypatch.setattr(segmentation, "SILHOUETTE_EXACT", 1000)
+    monkeypatch.setattr(segmentation, "SILHOUETTE_GROUPS", 300)
+    rng = np.random.default_rng(9)
+    for n, error in [(500, 1e-9), (1000, 1e-3)]:  # points of each cluster: below the limit and above it
+        x = np.vstack([rng.normal(0, 1, (n, 2)), rng.normal(3, 1, (n, 2))])
+        lab = np.array([0] * n + [1] * n)
+        got = segmentation.silhouette(_points(spark, x, lab), ["z_a", "z_b"]).first().silhouette
+        assert got == pytest.approx(_brute_silhouette(x, lab), abs=error)
+
+
 def test_kmeans_recovers_planted_clusters_and_nearest_mean(spark):
     rng = np.random.default_rng(11)
     centers = np.array([[0, 0], [10, 0], [0, 10]])
