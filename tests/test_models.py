@@ -250,3 +250,28 @@ def test_finished_runs_are_reused_while_inputs_are_unchanged(spark, sf0001):
     assert again.out_dir == other.out_dir
     os.utime(os.path.join(copy, "hcp_master.parquet"), (1, 1))  # the input changed: fit again
     assert models.run_segmentation(spark, copy).out_dir != other.out_dir
+
+
+def test_k_sweep_passes_over_the_points_do_not_grow_with_its_fits(spark):
+    rng = np.random.default_rng(4)
+    x = np.vstack([rng.normal(c, 0.2, (40, 2)) for c in ([0, 0], [5, 0], [0, 5], [5, 5])])
+    rows = [(f"H{i}", float(a), float(b)) for i, (a, b) in enumerate(x)]
+    df = spark.createDataFrame(rows, "hcp_id string, recency double, frequency double")
+    scaled = segmentation.standardize_features(df, cols=["recency", "frequency"])
+    spark.sparkContext.setJobGroup("sweep", "k sweep")
+    try:
+        segmentation.k_sweep(scaled, ks=range(2, 6), restarts=10)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("sweep")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 100  # for 40 fits
+
+
+def test_kmeans_of_fewer_distinct_points_than_clusters(spark):
+    rows = [(f"H{i}", float(i % 3), 1.0) for i in range(30)]
+    df = spark.createDataFrame(rows, "hcp_id string, recency double, frequency double")
+    scaled = segmentation.standardize_features(df, cols=["recency", "frequency"])
+    fit = segmentation.kmeans_fit(scaled, k=5, restarts=2)
+    assert fit.centers.shape == (5, 2) and fit.cost == pytest.approx(0, abs=1e-9)
+    got = segmentation.assign_clusters(fit, scaled).groupBy("recency").agg(F.countDistinct("cluster").alias("n")).collect()
+    assert [r.n for r in got] == [1, 1, 1]
